@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serialstock.functions.lineage import cut_lineage
+
 
 class ClaimChainTooLong(RuntimeError):
     pass
@@ -30,13 +32,13 @@ def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
     ``_ord`` is its unique position in application order, ``key`` a claimed
     key. Returns ``_cid, accepted`` for every request in ``claims``.
     """
-    claims = claims.select("_cid", "_ord", "key").dropDuplicates(["_cid", "key"])
+    claims = cut_lineage(claims.select("_cid", "_ord", "key").dropDuplicates(["_cid", "key"]))
     shared = (claims.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
                     .filter(F.col("_n") > 1).select("key"))
     contested = claims.join(shared, "key", "left_semi").select("_cid").distinct()
     free = (claims.select("_cid").distinct().join(contested, "_cid", "left_anti")
                   .withColumn("accepted", F.lit(True)))
-    live = claims.join(contested, "_cid", "left_semi").checkpoint()
+    live = cut_lineage(claims.join(contested, "_cid", "left_semi"))
     decided = [free]
     rounds = 0
     while not live.isEmpty():
@@ -52,12 +54,11 @@ def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
         won_keys = live.join(wins, "_cid", "left_semi").select("key").distinct()
         losers = (live.join(won_keys, "key", "left_semi").select("_cid").distinct()
                       .join(wins, "_cid", "left_anti"))
-        settled = (wins.withColumn("accepted", F.lit(True))
-                       .unionByName(losers.withColumn("accepted", F.lit(False)))
-                       .checkpoint())
+        settled = cut_lineage(wins.withColumn("accepted", F.lit(True))
+                              .unionByName(losers.withColumn("accepted", F.lit(False))))
         decided.append(settled)
-        live = live.join(settled, "_cid", "left_anti").checkpoint()
+        live = cut_lineage(live.join(settled, "_cid", "left_anti"))
     out = decided[0]
     for part in decided[1:]:
         out = out.unionByName(part)
-    return out
+    return cut_lineage(out)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from serialstock.functions.lineage import cut_lineage
 from serialstock.session import shuffle_partitions
 
 
@@ -37,9 +38,8 @@ def prefix_scan(df: DataFrame, order: list[Column], *, rank: str | None = None,
     # Range bounds come from a sample whose rows depend on upstream task
     # order, so the bucketed rows are checkpointed once: the in-range scan and
     # the per-range totals must see the same buckets, also after a task retry.
-    ranged = (staged.repartitionByRange(n, *order)
-              .withColumn("_pb", F.spark_partition_id())
-              .checkpoint())
+    ranged = cut_lineage(staged.repartitionByRange(n, *order)
+                         .withColumn("_pb", F.spark_partition_id()))
     w = Window.partitionBy("_pb").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_prn", F.row_number().over(w))
