@@ -79,3 +79,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
