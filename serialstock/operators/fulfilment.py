@@ -37,7 +37,14 @@ REJECTED_FOR_REVIEW = ("count_mismatch", "serial_not_found", "serial_sold")
 # --- single-document stages -------------------------------------------------------------
 
 def prepare_feed(feed: DataFrame, rules: Rules) -> DataFrame:
-    """Feed documents with parsed ship times, serials, lines and counts."""
+    """Feed documents with parsed ship times, serials, lines, counts and landing order.
+
+    ``landed_seq`` numbers documents in the order they were landed (file and
+    row order of the scan); it breaks ties between documents that agree on
+    ship instant, number and notes. Apply this right after reading.
+    """
+    if "landed_seq" not in feed.columns:
+        feed = feed.withColumn("landed_seq", F.monotonically_increasing_id())
     if "shipped_instant" not in feed.columns:
         feed = with_ship_times(feed, rules)
     return with_order_shape(feed, rules)
@@ -132,13 +139,13 @@ def serial_states(t: Tables, serials: DataFrame) -> DataFrame:
 # --- batch screening ----------------------------------------------------------------------
 
 def _ordered(docs: DataFrame) -> DataFrame:
-    """Number documents in application order: ship instant, number, notes."""
+    """Number documents in application order: ship instant, number, notes, landing."""
     docs = docs.withColumn("_notes", F.transform(
         F.coalesce("employee_notes", F.array().cast("array<struct<text:string>>")),
         lambda n: n["text"]))
     return global_rank(
         docs, [F.col("shipped_instant").asc_nulls_last(), F.col("number").asc_nulls_last(),
-               F.col("_notes").asc_nulls_last(), F.to_json("allocations").asc_nulls_last()],
+               F.col("_notes").asc_nulls_last(), F.col("landed_seq").asc()],
         "_ord")
 
 

@@ -70,8 +70,7 @@ def half_serial_fallback(feed: DataFrame, t: Tables, now: str | datetime) -> Dat
                 .filter((F.col("items") > 0) & (F.col("n_serials") == F.col("items"))
                         & (F.col("n_serials") != F.col("expected"))))
     eligible = global_rank(eligible, [F.col("shipped_instant").asc(), F.col("number").asc(),
-                                      F.to_json("employee_notes").asc(),
-                                      F.to_json("allocations").asc()], "_ord")
+                                      F.col("landed_seq").asc()], "_ord")
     demand = eligible.select(F.col("_ord").alias("demand_id"),
                              F.col("number").alias("order_id"),
                              F.col("items").alias("quantity"), "_ord")
