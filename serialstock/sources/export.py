@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Reading back: a bare empty field is null, a quoted empty field ("") is ''.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
+
 MONTHLY_REPORT_SCHEMA = T.StructType(
     [T.StructField("master_sku", T.StringType()), T.StructField("description", T.StringType())]
     + [T.StructField(c, T.LongType()) for c in MONTHLY_REPORT_COLUMNS[2:]])
@@ -37,8 +40,7 @@ def export_report_csv(report: DataFrame, path: str) -> DataFrame:
     (report.select(*MONTHLY_REPORT_COLUMNS).orderBy(F.col("master_sku").asc())
      .coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
     spark = report.sparkSession
-    return (spark.read.schema(MONTHLY_REPORT_SCHEMA).options(**CSV_OPTIONS)
-            .option("multiLine", "true").csv(path))
+    return spark.read.schema(MONTHLY_REPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def snapshot_folder(now: datetime) -> str:
@@ -68,7 +70,6 @@ def snapshot_export(t: Tables, root: str, now: datetime) -> DataFrame:
     for name, df in parts.items():
         path = f"{root}/{folder}/{name}"
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        written = (spark.read.schema(df.schema).options(**CSV_OPTIONS)
-                   .option("multiLine", "true").csv(path).count())
+        written = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path).count()
         counts.append((name, folder, written))
     return spark.createDataFrame(counts, "table_name string, folder string, rows bigint")
