@@ -61,4 +61,4 @@ def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
     out = decided[0]
     for part in decided[1:]:
         out = out.unionByName(part)
-    return cut_lineage(out)
+    return out

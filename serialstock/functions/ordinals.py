@@ -97,6 +97,18 @@ def with_fresh_ids(new_rows: DataFrame, order: list[Column], existing: DataFrame
                   .drop("_new_rank"))
 
 
+def with_slot_ids(new_rows: DataFrame, slot: Column, existing: DataFrame,
+                  id_col: str) -> DataFrame:
+    """Number ``new_rows`` after the largest ``id_col`` of ``existing`` by a unique positive slot.
+
+    For rows that already carry a unique position (a document's serial slot, a
+    supply position), this gives fresh ids without another ordering pass; the
+    ids are unique and increase with the slot, though not necessarily dense.
+    """
+    base = max_id(existing, id_col)
+    return new_rows.withColumn(id_col, (F.lit(base) + slot).cast("bigint"))
+
+
 def flag_first(df: DataFrame, keys: list[str], order_col: str, flag: str) -> DataFrame:
     """Flag the row with the smallest ``order_col`` of each key.
 

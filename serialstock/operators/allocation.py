@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.functions.ordinals import (
-    flag_first, global_rank, prefix_scan, with_fresh_ids,
+    flag_first, global_rank, prefix_scan, with_fresh_ids, with_slot_ids,
 )
 from serialstock.functions.joins import flag_by_key
 from serialstock.operators.stock import component_availability
@@ -79,10 +79,10 @@ def allocate_fifo(demand: DataFrame, t: Tables, ssd_id: int | None = None,
                  .withColumn("allocated", F.coalesce("allocated", F.lit(0)).cast("bigint"))
                  .withColumn("remaining", F.greatest(F.col("quantity") - F.col("allocated"),
                                                      F.lit(0)).cast("bigint")))
-    log_new = with_fresh_ids(
+    log_new = with_slot_ids(
         alloc.select(F.lit(log_sku).alias("sku"), "serial_number", "order_id", "event_time",
                      "seq"),
-        [F.col("seq")], t.inventory_log, "log_id").drop("seq")
+        F.col("seq"), t.inventory_log, "log_id").drop("seq")
     log = t.inventory_log.unionByName(log_new.select(t.inventory_log.columns))
     units = (flag_by_key(t.inventory_units, F.col("unit_id"),
                          alloc.select(F.col("unit_id").alias("_hit")), "_alloc")
@@ -197,7 +197,7 @@ def allocate_soft(demand: DataFrame, t: Tables, ssd_id: int | None = None) -> So
         soft_failure_metadata(F.lit(ssd_id), F.col("requested"), F.col("allocated"),
                               F.col("unallocated")).alias("metadata"),
         F.col("demand_id").alias("_d"))
-    reviews = with_fresh_ids(reviews, [F.col("_d")], t.manual_review, "review_id").drop("_d")
+    reviews = with_slot_ids(reviews, F.col("_d"), t.manual_review, "review_id").drop("_d")
     review_table = t.manual_review.unionByName(reviews.select(t.manual_review.columns))
     return SoftResult(spread, short, t.with_tables(untracked_serial_sales=untracked,
                                                    manual_review=review_table))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from serialstock.functions.claims import settle_claims
 from serialstock.functions.joins import flag_by_key
 from serialstock.functions.lineage import cut_lineage
-from serialstock.functions.ordinals import global_rank, with_fresh_ids
+from serialstock.functions.ordinals import prefix_scan, with_slot_ids
 from serialstock.functions.text import serial_key
 from serialstock.functions.time import day_start_instant, local_to_instant, ts_literal
 from serialstock.rules import Rules
@@ -143,10 +143,14 @@ def _ordered(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_notes", F.transform(
         F.coalesce("employee_notes", F.array().cast("array<struct<text:string>>")),
         lambda n: n["text"]))
-    return global_rank(
+    ranked = prefix_scan(
         docs, [F.col("shipped_instant").asc_nulls_last(), F.col("number").asc_nulls_last(),
                F.col("_notes").asc_nulls_last(), F.col("landed_seq").asc()],
-        "_ord")
+        rank="_ord", sums={"_slot_end": F.col("n_serials") + F.col("n_lines")})
+    # Each document owns the id slots (_slot_end - width, _slot_end]: one per serial
+    # position, then one per line, so rows it posts can be numbered without ranking.
+    return ranked.withColumn("_slot_start", F.col("_slot_end") - F.col("n_serials")
+                             - F.col("n_lines"))
 
 
 def screen_orders(candidates: DataFrame, t: Tables, number_claim_needs_serials: bool) -> DataFrame:
@@ -247,7 +251,7 @@ def order_statuses(feed: DataFrame, t: Tables, now: str | datetime) -> DataFrame
     docs = _ordered(select_shipped(prepare_feed(feed, rules), now, rules))
     logged = skip_processed(docs, t).filter("processed").select(
         "number", F.lit(True).alias("_logged"))
-    docs = cut_lineage(docs.join(logged, "number", "left"))
+    docs = docs.join(logged, "number", "left")
     kept = F.col("outcome") == F.lit("kept")
     candidates = docs.filter(kept & F.col("_logged").isNull() & ~F.col("has_null_sku")
                              & (F.col("n_serials") == F.col("expected")))
@@ -282,11 +286,11 @@ def post_sales(accepted: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
     ``shipped_local``. When a pair repeats, the SKU of its first line wins.
     """
     dealt = deal_serials(accepted.filter(F.col("n_serials") > 0),
-                         keep=["_ord", "shipped_local"])
+                         keep=["_ord", "shipped_local", "_slot_start"])
     firsts = (dealt.groupBy(F.col("serial").alias("serial_number"),
                             F.col("number").alias("order_id"))
               .agg(F.min_by(F.struct("sku_code", "shipped_local", "_ord", "line_no",
-                                     "position"),
+                                     "position", "_slot_start"),
                             F.struct("_ord", "line_no", "position")).alias("_f")))
     existing = (t.inventory_log.filter(F.col("serial_number").isNotNull()
                                        & F.col("order_id").isNotNull())
@@ -294,10 +298,8 @@ def post_sales(accepted: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
     new = (firsts.join(existing, ["serial_number", "order_id"], "left_anti")
            .select("order_id", "serial_number", F.col("_f.sku_code").alias("sku"),
                    F.col("_f.shipped_local").alias("event_time"),
-                   F.col("_f._ord").alias("_ord"), F.col("_f.line_no").alias("_line"),
-                   F.col("_f.position").alias("_pos")))
-    new = with_fresh_ids(new, [F.col("_ord"), F.col("_line"), F.col("_pos")],
-                         t.inventory_log, "log_id")
+                   (F.col("_f._slot_start") + F.col("_f.position")).alias("_slot")))
+    new = with_slot_ids(new, F.col("_slot"), t.inventory_log, "log_id")
     log_rows = new.select("log_id", "sku", "serial_number", "order_id", "event_time")
     log = t.inventory_log.unionByName(log_rows)
     units = mark_sold_by_serial(t, new.select("serial_number"))
@@ -318,17 +320,22 @@ def mark_sold_by_serial(t: Tables, serials: DataFrame) -> DataFrame:
 def enqueue_reviews(rejected: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
     """One review per distinct (order, lower-cased SKU) of rejected documents, unless present.
 
-    ``rejected`` carries ``number``, ``lines`` and ``shipped_local``; the review
-    is dated at the earliest ship time of its documents.
+    ``rejected`` carries ``number``, ``lines``, ``n_serials``, ``shipped_local``
+    and the document id slots of ``_ordered``; the review is dated at the
+    earliest ship time of its documents.
     """
-    wanted = (rejected.select("number", "shipped_local", F.explode("lines").alias("line"))
-              .select(F.col("number").alias("order_id"),
-                      F.lower(F.col("line.sku_code")).alias("sku"), "shipped_local")
-              .groupBy("order_id", "sku").agg(F.min("shipped_local").alias("created_at")))
+    lines = rejected.select("number", "shipped_local",
+                            (F.col("_slot_start") + F.col("n_serials")).alias("_base"),
+                            F.posexplode("lines").alias("_k", "line"))
+    wanted = (lines.select(F.col("number").alias("order_id"),
+                           F.lower(F.col("line.sku_code")).alias("sku"), "shipped_local",
+                           (F.col("_base") + F.col("_k") + 1).alias("_slot"))
+              .groupBy("order_id", "sku").agg(F.min("shipped_local").alias("created_at"),
+                                              F.min("_slot").alias("_slot")))
     present = t.manual_review.select("order_id", "sku").distinct()
     new = (wanted.join(present, ["order_id", "sku"], "left_anti")
            .withColumn("resolved", F.lit(False)))
-    new = with_fresh_ids(new, [F.col("order_id"), F.col("sku")], t.manual_review, "review_id")
+    new = with_slot_ids(new, F.col("_slot"), t.manual_review, "review_id")
     rows = new.select("review_id", "order_id", "sku", "created_at", "resolved",
                       F.lit(None).cast("bigint").alias("resolved_by_user_id"),
                       F.lit(None).cast("string").alias("reason"),

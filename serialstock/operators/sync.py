@@ -28,6 +28,15 @@ from serialstock.functions.ordinals import global_rank
 from serialstock.sources.tables import Tables
 
 
+FIFO_ROWS = ("demand_id long, order_id string, unit_id long, serial_number string, seq long, "
+             "event_time timestamp_ntz")
+SOFT_ROWS = "demand_id long, order_id string, product_id long, quantity long"
+
+
+def _empty(spark, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def sync_orders(feed: DataFrame, t: Tables, now: str | datetime) -> SyncResult:
     """Apply one batch of feed documents; every document gets a status."""
     statuses = cut_lineage(order_statuses(feed, t, now))
@@ -39,13 +48,23 @@ def sync_orders(feed: DataFrame, t: Tables, now: str | datetime) -> SyncResult:
               .select(F.col("_ord").alias("demand_id"), F.col("number").alias("order_id"),
                       F.col("demand").alias("quantity"), "_ord",
                       F.col("shipped_local").alias("event_time")))
-    fifo = allocate_fifo(demand, t2)
-    rest = (fifo.remaining.filter(F.col("remaining") > 0)
-            .select("demand_id", "order_id", F.col("remaining").alias("quantity"), "_ord",
-                    "event_time"))
-    soft = allocate_soft(rest, fifo.tables)
+    demand = cut_lineage(demand)
+    spark = t.spark
+    if demand.isEmpty():
+        fifo_rows, soft_rows, final = _empty(spark, FIFO_ROWS), _empty(spark, SOFT_ROWS), t2
+    else:
+        fifo = allocate_fifo(demand, t2)
+        rest = cut_lineage(fifo.remaining.filter(F.col("remaining") > 0)
+                           .select("demand_id", "order_id", F.col("remaining").alias("quantity"),
+                                   "_ord", "event_time"))
+        fifo_rows, final = fifo.allocations, fifo.tables
+        if rest.isEmpty():
+            soft_rows = _empty(spark, SOFT_ROWS)
+        else:
+            soft = allocate_soft(rest, fifo.tables)
+            soft_rows, final = soft.allocations, soft.tables
     out = statuses.select("number", "shipped_utc", "n_serials", "status")
-    return SyncResult(out, posted, reviews, fifo.allocations, soft.allocations, soft.tables)
+    return SyncResult(out, posted, reviews, fifo_rows, soft_rows, final)
 
 
 def half_serial_fallback(feed: DataFrame, t: Tables, now: str | datetime) -> DataFrame:
