@@ -315,3 +315,43 @@ SELECT m.master_sku_id, m.description,
         WHERE p.master_sku_id = m.master_sku_id) AS BIGINT) units
 FROM master_skus m
 """
+
+
+AGE_BUCKETS = ((0, 30, "d0_30"), (31, 90, "d31_90"), (91, 180, "d91_180"),
+               (181, 365, "d181_365"))
+
+
+def stock_aging(t: Tables, as_of: datetime) -> DataFrame:
+    """Unsold scanned units per product by whole days since receipt, to spot slow stock.
+
+    Buckets: 0-30, 31-90, 91-180, 181-365 and over 365 days; units without a
+    receipt time are counted apart. One aggregate pass over the units.
+    """
+    age = F.datediff(ts_literal(as_of), F.col("serial_assigned_at"))
+    measures = [F.count_if((age >= lo) & (age <= hi)).alias(name) for lo, hi, name in AGE_BUCKETS]
+    measures += [F.count_if(age > 365).alias("over_365"),
+                 F.count_if(F.col("serial_assigned_at").isNull()).alias("unknown_age"),
+                 F.min("serial_assigned_at").alias("oldest_receipt")]
+    counts = (t.inventory_units.filter(scanned_unsold(t)).groupBy("product_id").agg(*measures))
+    names = [name for _, _, name in AGE_BUCKETS] + ["over_365", "unknown_age"]
+    return (counts.join(t.products.select("product_id", "part_number"), "product_id")
+            .select("product_id", "part_number", *[F.col(n).cast("bigint").alias(n) for n in names],
+                    "oldest_receipt"))
+
+
+STOCK_AGING_SQL = """
+WITH u AS (
+  SELECT product_id, serial_assigned_at,
+         datediff('day', CAST(serial_assigned_at AS DATE), DATE '2025-07-11') AS age
+  FROM inventory_units WHERE sold = FALSE AND serial_number <> 'NOSER')
+SELECT u.product_id, p.part_number,
+  CAST(COUNT(*) FILTER (WHERE age BETWEEN 0 AND 30) AS BIGINT) AS d0_30,
+  CAST(COUNT(*) FILTER (WHERE age BETWEEN 31 AND 90) AS BIGINT) AS d31_90,
+  CAST(COUNT(*) FILTER (WHERE age BETWEEN 91 AND 180) AS BIGINT) AS d91_180,
+  CAST(COUNT(*) FILTER (WHERE age BETWEEN 181 AND 365) AS BIGINT) AS d181_365,
+  CAST(COUNT(*) FILTER (WHERE age > 365) AS BIGINT) AS over_365,
+  CAST(COUNT(*) FILTER (WHERE serial_assigned_at IS NULL) AS BIGINT) AS unknown_age,
+  MIN(serial_assigned_at) AS oldest_receipt
+FROM u JOIN products p ON p.product_id = u.product_id
+GROUP BY 1, 2
+"""

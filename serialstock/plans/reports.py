@@ -125,3 +125,8 @@ def serial_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def serial_history(spark: SparkSession, root: str) -> DataFrame:
     return lookups.serial_history(load_tables(spark, root))
+
+
+def stock_aging(spark: SparkSession, root: str,
+                as_of: datetime = defaults.DASHBOARD_NOW) -> DataFrame:
+    return stock.stock_aging(load_tables(spark, root), as_of)

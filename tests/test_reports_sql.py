@@ -29,6 +29,7 @@ CASES = {
     "serial_summary": (reports.serial_summary, lookups.SERIAL_SUMMARY_SQL),
     "serial_history": (reports.serial_history, lookups.SERIAL_HISTORY_SQL),
     "monthly_report_export": (exports.monthly_report_export, stock.MONTHLY_REPORT_SQL),
+    "stock_aging": (reports.stock_aging, stock.STOCK_AGING_SQL),
 }
 
 
