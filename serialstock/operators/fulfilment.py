@@ -63,10 +63,11 @@ def select_shipped(feed: DataFrame, now: str | datetime, rules: Rules) -> DataFr
 
 def skip_processed(feed: DataFrame, t: Tables) -> DataFrame:
     """Per distinct order number: whether the sales log already has rows for it."""
-    logged = (t.inventory_log.filter(F.col("order_id").isNotNull())
-              .select(F.col("order_id").alias("number")).distinct()
-              .withColumn("processed", F.lit(True)))
     numbers = feed.select("number").filter(F.col("number").isNotNull()).distinct()
+    # The log is cut down to the batch's numbers before de-duplication.
+    logged = (t.inventory_log.select(F.col("order_id").alias("number"))
+              .join(numbers, "number", "left_semi").distinct()
+              .withColumn("processed", F.lit(True)))
     return (numbers.join(logged, "number", "left")
             .select("number", F.coalesce("processed", F.lit(False)).alias("processed")))
 
@@ -292,8 +293,8 @@ def post_sales(accepted: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
               .agg(F.min_by(F.struct("sku_code", "shipped_local", "_ord", "line_no",
                                      "position", "_slot_start"),
                             F.struct("_ord", "line_no", "position")).alias("_f")))
-    existing = (t.inventory_log.filter(F.col("serial_number").isNotNull()
-                                       & F.col("order_id").isNotNull())
+    existing = (t.inventory_log.filter(F.col("serial_number").isNotNull())
+                .join(firsts.select("order_id").distinct(), "order_id", "left_semi")
                 .select("serial_number", "order_id").distinct())
     new = (firsts.join(existing, ["serial_number", "order_id"], "left_anti")
            .select("order_id", "serial_number", F.col("_f.sku_code").alias("sku"),
@@ -332,7 +333,9 @@ def enqueue_reviews(rejected: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
                            (F.col("_base") + F.col("_k") + 1).alias("_slot"))
               .groupBy("order_id", "sku").agg(F.min("shipped_local").alias("created_at"),
                                               F.min("_slot").alias("_slot")))
-    present = t.manual_review.select("order_id", "sku").distinct()
+    present = (t.manual_review.join(wanted.select("order_id").distinct(), "order_id",
+                                    "left_semi")
+               .select("order_id", "sku").distinct())
     new = (wanted.join(present, ["order_id", "sku"], "left_anti")
            .withColumn("resolved", F.lit(False)))
     new = with_slot_ids(new, F.col("_slot"), t.manual_review, "review_id")

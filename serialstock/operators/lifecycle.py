@@ -148,8 +148,8 @@ def _assign_checks(t: Tables, req: DataFrame) -> DataFrame:
     existing = (t.inventory_units.select(F.col("serial_number").alias("s"))
                 .join(r.select("s").distinct(), "s", "left_semi").distinct()
                 .withColumn("_exists", F.lit(True)))
-    units = t.inventory_units.select("unit_id", F.col("sn_prefix").alias("_prefix"),
-                                     F.lit(True).alias("_unit"))
+    units = (t.inventory_units.join(r.select("unit_id").distinct(), "unit_id", "left_semi")
+             .select("unit_id", F.col("sn_prefix").alias("_prefix"), F.lit(True).alias("_unit")))
     r = r.join(existing, "s", "left").join(units, "unit_id", "left")
     mismatch = (F.col("_prefix").isNotNull() & (F.col("_prefix") != F.lit(""))
                 & ~F.upper(F.col("s")).startswith(F.upper(F.col("_prefix"))))
@@ -204,6 +204,7 @@ def _return_checks(t: Tables, req: DataFrame) -> DataFrame:
     holders = serial_holders(t, r, "s").select("s", F.col("_unit_id").alias("_ret_unit"),
                                                F.col("_product_id").alias("_ret_product"))
     placeholders = (t.inventory_units
+                    .join(r.select("unit_id").distinct(), "unit_id", "left_semi")
                     .filter(F.col("serial_number") == F.lit(rules.placeholder_serial))
                     .select("unit_id", F.col("product_id").alias("_ph_product"),
                             F.lit(True).alias("_ph")))
@@ -324,7 +325,8 @@ def repair_units(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     ``req``: request_seq, unit_id, new_product_id (null or 0 keeps the product).
     Repeated requests for a unit apply in order.
     """
-    units = t.inventory_units.select("unit_id", F.col("product_id").alias("_orig"))
+    units = (t.inventory_units.join(req.select("unit_id").distinct(), "unit_id", "left_semi")
+             .select("unit_id", F.col("product_id").alias("_orig")))
     r = req.join(units, "unit_id", "left")
     move = F.when(F.col("new_product_id").isNotNull() & (F.col("new_product_id") != 0),
                   F.col("new_product_id"))
@@ -381,7 +383,8 @@ def update_unit_meta(t: Tables, req: DataFrame) -> Outcome:
     Rejected requests (``empty``, ``unit_not_found``) are in ``extra['rejects']``;
     the status frame has one row per patched unit with its final fields.
     """
-    units = t.inventory_units.select("unit_id", F.lit(True).alias("_known"))
+    units = (t.inventory_units.join(req.select("unit_id").distinct(), "unit_id", "left_semi")
+             .select("unit_id", F.lit(True).alias("_known")))
     r = (req.join(units, "unit_id", "left")
          .withColumn("status", F.when(F.col("sn_prefix").isNull() & F.col("po_number").isNull(),
                                       F.lit("empty"))
@@ -455,7 +458,9 @@ def log_sales(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     """
     holders = serial_holders(t, req).join(
         _part_numbers(t).withColumnRenamed("product_id", "_product_id"), "_product_id", "left")
-    present = (t.inventory_log.select("serial_number", "order_id").distinct()
+    present = (t.inventory_log.join(req.select("serial_number").distinct(), "serial_number",
+                                    "left_semi")
+               .select("serial_number", "order_id").distinct()
                .withColumn("_present", F.lit(True)))
     r = (req.join(holders, "serial_number", "left")
          .join(present, ["serial_number", "order_id"], "left"))
@@ -528,7 +533,8 @@ def manual_orders_serialized(t: Tables, req: DataFrame, now: datetime) -> Outcom
     logged under the requested product's part number and their units sold.
     """
     r = req.withColumn("_ord", F.col("request_seq"))
-    logged = (t.inventory_log.filter(F.col("order_id").isNotNull()).select("order_id")
+    logged = (t.inventory_log.select("order_id")
+              .join(r.select("order_id").distinct(), "order_id", "left_semi")
               .distinct().withColumn("_logged", F.lit(True)))
     exploded = r.select("_ord", F.posexplode("serials").alias("pos", "serial_number"))
     holders = serial_holders(t, exploded)
