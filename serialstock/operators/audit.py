@@ -114,3 +114,62 @@ def integrity_audit(t: Tables, tables=CORE_TABLES) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.distinct()
+
+
+def _integrity_sql() -> str:
+    """DuckDB statement of the integrity rules, written out table by table."""
+    keys = {"brands": "brand_id", "categories": "category_id", "master_skus": "master_sku_id",
+            "products": "product_id", "inventory_units": "unit_id", "inventory_log": "log_id",
+            "unit_returns": "return_id", "manual_review": "review_id",
+            "reconciled_items": "reconciled_id", "untracked_serial_sales": "id"}
+    not_null = {"brands": "brand_name IS NULL", "categories": "name IS NULL",
+                "master_skus": "description IS NULL",
+                "products": "master_sku_id IS NULL OR part_number IS NULL OR product_name IS NULL"
+                            " OR category_id IS NULL OR brand IS NULL",
+                "inventory_units": "product_id IS NULL OR serial_number IS NULL"
+                                   " OR po_number IS NULL",
+                "inventory_log": "sku IS NULL",
+                "manual_review": "order_id IS NULL OR sku IS NULL",
+                "reconciled_items": "product_id IS NULL",
+                "untracked_serial_sales": "product_id IS NULL OR order_id IS NULL"
+                                          " OR quantity IS NULL"}
+    parts = []
+    for table, key in keys.items():
+        parts.append(f"SELECT '{table}', 'pk', CAST(NULL AS VARCHAR) FROM {table} "
+                     f"WHERE {key} IS NULL")
+        parts.append(f"SELECT '{table}', 'pk', CAST({key} AS VARCHAR) FROM {table} "
+                     f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1")
+        if table in not_null:
+            parts.append(f"SELECT '{table}', 'not_null', CAST({key} AS VARCHAR) FROM {table} "
+                         f"WHERE {not_null[table]}")
+    parts += [
+        "SELECT 'products', 'fk', CAST(product_id AS VARCHAR) FROM products WHERE category_id "
+        "IS NOT NULL AND category_id NOT IN (SELECT category_id FROM categories "
+        "WHERE category_id IS NOT NULL)",
+        "SELECT 'products', 'fk', CAST(product_id AS VARCHAR) FROM products WHERE brand "
+        "IS NOT NULL AND brand NOT IN (SELECT brand_id FROM brands WHERE brand_id IS NOT NULL)",
+        "SELECT 'inventory_units', 'fk', CAST(unit_id AS VARCHAR) FROM inventory_units WHERE "
+        "product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products "
+        "WHERE product_id IS NOT NULL)",
+        "SELECT 'reconciled_items', 'fk', CAST(reconciled_id AS VARCHAR) FROM reconciled_items "
+        "WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products "
+        "WHERE product_id IS NOT NULL)",
+    ]
+    unique = {"products": ("product_id", "part_number", "TRUE"),
+              "inventory_units": ("unit_id", "serial_number", "serial_number <> 'NOSER'"),
+              "brands": ("brand_id", "brand_name", "TRUE"),
+              "categories": ("category_id", "name", "TRUE"),
+              "inventory_log": ("log_id", "serial_number, order_id", "TRUE"),
+              "untracked_serial_sales": ("id", "product_id, order_id", "TRUE")}
+    for table, (key, cols, where) in unique.items():
+        col_list = [c.strip() for c in cols.split(",")]
+        filled = " AND ".join(f"{c} IS NOT NULL" for c in col_list)
+        parts.append(
+            f"SELECT '{table}', 'unique', CAST({key} AS VARCHAR) FROM {table} WHERE {filled} "
+            f"AND {where} AND ({cols}) IN (SELECT ({cols}) FROM {table} WHERE {filled} AND "
+            f"{where} GROUP BY {cols} HAVING COUNT(*) > 1)")
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT DISTINCT * FROM (\n{body}\n) AS v(table_name, rule, row_id)"
+
+
+INTEGRITY_AUDIT_SQL = _integrity_sql()

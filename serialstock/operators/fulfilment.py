@@ -400,3 +400,91 @@ def component_demand(docs: DataFrame, t: Tables) -> DataFrame:
                 F.col("needed") - F.col("logged"), F.lit(0))).otherwise(F.lit(0))
                 .cast("bigint")))
 
+
+
+# DuckDB statements of the single-document stages, as tests of the Spark plans.
+_LINES_SQL = ("flatten(list_transform(COALESCE(allocations, []), "
+              "lambda a: COALESCE(a.line_items, [])))")
+_IS_512_SQL = ("(contains(lower(x.sellable.sku_code), '+512gb') "
+               "OR contains(lower(x.sellable.sku_code), '--512gb'))")
+_IS_1TB_SQL = ("(contains(lower(x.sellable.sku_code), '+1tb') "
+               "OR contains(lower(x.sellable.sku_code), '--1tb') "
+               "OR contains(lower(x.sellable.sku_code), 'b0d1d5j1j1'))")
+
+READ_ORDER_FEED_SQL = f"""
+WITH f AS (SELECT *, TRY_CAST(shipped_at AS TIMESTAMPTZ) AS ts FROM order_feed)
+SELECT number, timezone('UTC', ts) AS shipped_utc,
+       timezone('America/Los_Angeles', ts) AS shipped_local,
+       CAST(COALESCE(len(employee_notes), 0) AS BIGINT) AS n_notes,
+       CAST(len({_LINES_SQL}) AS BIGINT) AS n_lines,
+       ts IS NOT NULL AS usable
+FROM f
+"""
+
+SELECT_SHIPPED_SQL = """
+WITH f AS (SELECT *, TRY_CAST(shipped_at AS TIMESTAMPTZ) AS ts FROM order_feed)
+SELECT number, timezone('America/Los_Angeles', ts) AS shipped_local,
+       CASE WHEN ts IS NULL THEN 'not_shipped'
+            WHEN ts < TIMESTAMPTZ '2025-07-11 07:00:00+00' THEN 'late' ELSE 'kept' END AS outcome
+FROM f
+"""
+
+SKIP_PROCESSED_SQL = """
+SELECT DISTINCT number,
+       number IN (SELECT order_id FROM inventory_log WHERE order_id IS NOT NULL) AS processed
+FROM order_feed WHERE number IS NOT NULL
+"""
+
+CHECK_SERIAL_COUNTS_SQL = f"""
+WITH f AS (
+  SELECT number,
+    CAST(COALESCE(len(list_filter(employee_notes,
+         lambda n: n.text IS NOT NULL AND n.text <> '')), 0) AS BIGINT) AS n_serials,
+    {_LINES_SQL} AS lines
+  FROM order_feed),
+g AS (
+  SELECT number, n_serials,
+    CAST(COALESCE(list_sum(list_transform(lines, lambda x: COALESCE(x.quantity, 0)
+         * CASE WHEN {_IS_512_SQL} THEN 2 ELSE 1 END)), 0) AS BIGINT) AS expected,
+    COALESCE(list_bool_or(list_transform(lines, lambda x: x.sellable.sku_code IS NULL)), FALSE)
+      AS has_null_sku
+  FROM f)
+SELECT number, n_serials, expected, n_serials <> expected AS mismatch, has_null_sku FROM g
+"""
+
+_RETURN_ORDERS_SQL = """
+returned AS (
+  SELECT DISTINCT serial_number FROM inventory_units
+  WHERE serial_number <> 'NOSER'
+    AND unit_id IN (SELECT original_unit_id FROM unit_returns WHERE original_unit_id IS NOT NULL)),
+ret_orders AS (
+  SELECT DISTINCT order_id FROM inventory_log
+  WHERE order_id IS NOT NULL AND serial_number IN (SELECT serial_number FROM returned))"""
+
+FLAG_RETURN_ORDERS_SQL = f"""
+WITH {_RETURN_ORDERS_SQL}
+SELECT DISTINCT order_id, order_id IN (SELECT order_id FROM ret_orders) AS is_return
+FROM inventory_log WHERE order_id IS NOT NULL
+"""
+
+COMPONENT_DEMAND_SQL = f"""
+WITH {_RETURN_ORDERS_SQL},
+f AS (SELECT number, TRY_CAST(shipped_at AS TIMESTAMPTZ) AS ts, {_LINES_SQL} AS lines
+      FROM order_feed),
+w AS (
+  SELECT number,
+    CAST(COALESCE(list_sum(list_transform(list_filter(lines, lambda x: {_IS_1TB_SQL}),
+         lambda x: COALESCE(x.quantity, 0))), 0) AS BIGINT) AS needed
+  FROM f
+  WHERE ts >= TIMESTAMPTZ '2025-07-11 07:00:00+00'
+    AND len(list_filter(lines, lambda x: COALESCE({_IS_1TB_SQL}, FALSE))) > 0),
+lg AS (
+  SELECT l.order_id, COUNT(*) AS n FROM inventory_log l
+  JOIN inventory_units u ON u.serial_number = l.serial_number AND u.serial_number <> 'NOSER'
+  WHERE u.product_id IN (SELECT product_id FROM products WHERE ssd_id = 2) GROUP BY 1)
+SELECT w.number, w.needed, CAST(COALESCE(lg.n, 0) AS BIGINT) AS logged,
+       w.number IN (SELECT order_id FROM ret_orders) AS is_return,
+       CAST(CASE WHEN w.number IN (SELECT order_id FROM ret_orders) THEN 0
+                 ELSE GREATEST(w.needed - COALESCE(lg.n, 0), 0) END AS BIGINT) AS demand
+FROM w LEFT JOIN lg ON lg.order_id = w.number
+"""

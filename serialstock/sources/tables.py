@@ -148,3 +148,25 @@ def load_report(t: Tables, names=CORE_TABLES) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+LOAD_TABLES_SQL = """
+SELECT 'brands' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE brand_name IS NULL) AS BIGINT) AS null_violations FROM brands
+UNION ALL SELECT 'categories', COUNT(*), COUNT(*) FILTER (WHERE name IS NULL) FROM categories
+UNION ALL SELECT 'master_skus', COUNT(*), COUNT(*) FILTER (WHERE description IS NULL)
+  FROM master_skus
+UNION ALL SELECT 'products', COUNT(*), COUNT(*) FILTER (WHERE master_sku_id IS NULL
+  OR part_number IS NULL OR product_name IS NULL OR category_id IS NULL OR brand IS NULL)
+  FROM products
+UNION ALL SELECT 'inventory_units', COUNT(*), COUNT(*) FILTER (WHERE product_id IS NULL
+  OR serial_number IS NULL OR po_number IS NULL) FROM inventory_units
+UNION ALL SELECT 'inventory_log', COUNT(*), COUNT(*) FILTER (WHERE sku IS NULL) FROM inventory_log
+UNION ALL SELECT 'unit_returns', COUNT(*), 0 FROM unit_returns
+UNION ALL SELECT 'manual_review', COUNT(*), COUNT(*) FILTER (WHERE order_id IS NULL OR sku IS NULL)
+  FROM manual_review
+UNION ALL SELECT 'reconciled_items', COUNT(*), COUNT(*) FILTER (WHERE product_id IS NULL)
+  FROM reconciled_items
+UNION ALL SELECT 'untracked_serial_sales', COUNT(*), COUNT(*) FILTER (WHERE product_id IS NULL
+  OR order_id IS NULL OR quantity IS NULL) FROM untracked_serial_sales
+"""

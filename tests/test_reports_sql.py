@@ -4,8 +4,10 @@ import pytest
 
 from conftest import duck
 from helpers import duck_rows, spark_rows
-from serialstock.operators import audit, lookups, stock
+from serialstock.operators import audit, fulfilment, lookups, stock
 from serialstock.plans import exports, reports
+from serialstock.plans import fulfilment as feed_jobs
+from serialstock.sources.tables import LOAD_TABLES_SQL
 
 CASES = {
     "stock_on_hand": (reports.stock_on_hand, stock.STOCK_ON_HAND_SQL),
@@ -30,6 +32,14 @@ CASES = {
     "serial_history": (reports.serial_history, lookups.SERIAL_HISTORY_SQL),
     "monthly_report_export": (exports.monthly_report_export, stock.MONTHLY_REPORT_SQL),
     "stock_aging": (reports.stock_aging, stock.STOCK_AGING_SQL),
+    "integrity_audit": (reports.integrity_audit, audit.INTEGRITY_AUDIT_SQL),
+    "load_tables": (reports.load_summary, LOAD_TABLES_SQL),
+    "read_order_feed": (feed_jobs.read_feed, fulfilment.READ_ORDER_FEED_SQL),
+    "select_shipped": (feed_jobs.select_shipped, fulfilment.SELECT_SHIPPED_SQL),
+    "skip_processed": (feed_jobs.skip_processed, fulfilment.SKIP_PROCESSED_SQL),
+    "check_serial_counts": (feed_jobs.check_serial_counts, fulfilment.CHECK_SERIAL_COUNTS_SQL),
+    "flag_return_orders": (feed_jobs.flag_return_orders, fulfilment.FLAG_RETURN_ORDERS_SQL),
+    "component_demand": (feed_jobs.component_demand, fulfilment.COMPONENT_DEMAND_SQL),
 }
 
 
