@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from serialstock.session import checkpoint_root
+
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint and return the checkpointed frame."""
+    checkpoint_root(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)

@@ -10,22 +10,9 @@ from pyspark.sql import types as T
 
 from serialstock.functions.time import is_month_end, month_bounds, ts_literal
 from serialstock.operators.stock import MONTHLY_REPORT_COLUMNS
+from serialstock.sources.csv_format import CSV_OPTIONS, CSV_READ_OPTIONS
 from serialstock.sources.tables import Tables
 
-# Write CSV values exactly: quote fields holding the separator, quotes or line
-# breaks, double embedded quotes, and keep leading and trailing spaces.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
-# Reading back: a bare empty field is null, a quoted empty field ("") is ''.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
-
 MONTHLY_REPORT_SCHEMA = T.StructType(
     [T.StructField("master_sku", T.StringType()), T.StructField("description", T.StringType())]
     + [T.StructField(c, T.LongType()) for c in MONTHLY_REPORT_COLUMNS[2:]])

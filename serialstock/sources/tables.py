@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from serialstock.rules import DEFAULT_RULES, Rules
 from serialstock.session import path_exists
+from serialstock.sources.csv_format import CSV_READ_OPTIONS
 from serialstock.sources.schemas import (
     COLUMN_DEFAULTS, CORE_TABLES, NOT_NULL, TABLE_SCHEMAS,
 )
@@ -109,9 +110,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
+        header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-        raw = spark.read.schema(as_text).option("header", True).csv(path)
+        raw = spark.read.schema(as_text).options(**CSV_READ_OPTIONS).csv(path)
     elif fmt == "json":
         raw = spark.read.schema(TABLE_SCHEMAS[name]).json(path)
     else:
