@@ -75,3 +75,38 @@ def test_stage_counts_agree(spark, small):
     ready = shaped.filter(~F.col("has_null_sku") & (F.col("n_serials") == F.col("expected")))
     dealt = fulfilment.deal_serials(ready)
     assert dealt.count() == ready.agg(F.sum("n_serials")).first()[0]
+
+
+def test_allocation_conserves_demand(spark, medium):
+    from serialstock.operators import allocation
+    t = load_tables(spark, medium)
+    reviews = (t.manual_review.filter("sku = 'SSD-1TB' AND resolved = false")
+               .withColumn("quantity", F.get_json_object("metadata", "$.unallocated")
+                           .try_cast("bigint"))
+               .filter("quantity > 0")
+               .select(F.col("review_id").alias("demand_id"), "order_id", "quantity",
+                       F.col("review_id").alias("_ord"), F.col("created_at").alias("event_time")))
+    demanded = reviews.agg(F.sum("quantity")).first()[0]
+    fifo = allocation.allocate_fifo(reviews, t)
+    assert fifo.allocations.select("unit_id").distinct().count() == fifo.allocations.count()
+    rest = (fifo.remaining.filter("remaining > 0")
+            .select("demand_id", "order_id", F.col("remaining").alias("quantity"), "_ord",
+                    "event_time"))
+    soft = allocation.allocate_soft(rest, fifo.tables)
+    placed = soft.allocations.agg(F.sum("quantity")).first()[0] or 0
+    assert fifo.allocations.count() + placed == demanded
+
+
+def test_statuses_do_not_depend_on_partitioning(spark, small):
+    feed = read_order_feed(spark, f"{small}/order_feed.parquet")
+    results = []
+    for parts in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            statuses = fulfilment.order_statuses(feed, load_tables(spark, small),
+                                                 "2025-07-11T19:00:00Z")
+            results.append(collections.Counter((r["number"], r["status"])
+                                               for r in statuses.collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert results[0] == results[1]
