@@ -54,9 +54,11 @@ def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
         won_keys = live.join(wins, "_cid", "left_semi").select("key").distinct()
         losers = (live.join(won_keys, "key", "left_semi").select("_cid").distinct()
                       .join(wins, "_cid", "left_anti"))
-        settled = cut_lineage(wins.withColumn("accepted", F.lit(True))
-                              .unionByName(losers.withColumn("accepted", F.lit(False))))
+        settled = (wins.withColumn("accepted", F.lit(True))
+                   .unionByName(losers.withColumn("accepted", F.lit(False))))
         decided.append(settled)
+        # The round's decisions are recomputed cheaply from the checkpointed frame they
+        # came from; only what stays undecided is materialized for the next round.
         live = cut_lineage(live.join(settled, "_cid", "left_anti"))
     out = decided[0]
     for part in decided[1:]:
