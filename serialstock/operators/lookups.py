@@ -395,3 +395,40 @@ FROM u LEFT JOIN r USING (serial_number) LEFT JOIN l USING (serial_number)
 LEFT JOIN w USING (serial_number)
 """
 
+
+
+LOOKUP_SQL = """
+WITH t AS (
+  SELECT DISTINCT term FROM (
+    SELECT serial_number AS term FROM reconciled_items
+    UNION ALL SELECT po_number FROM unit_returns) x
+  WHERE term IS NOT NULL AND trim(term) <> ''),
+r AS (SELECT product_id, po_number, serial_assigned_at FROM inventory_units
+      UNION ALL SELECT product_id, po_number, serial_assigned_at FROM unit_returns),
+g AS (SELECT po_number, COUNT(*) AS n FROM (
+        SELECT DISTINCT r.po_number, p.part_number, p.product_name,
+               CAST(r.serial_assigned_at AS DATE) AS d
+        FROM r JOIN products p ON p.product_id = r.product_id
+        WHERE r.po_number IS NOT NULL) x GROUP BY 1),
+s AS (SELECT DISTINCT u.serial_number FROM inventory_units u
+      JOIN products p ON p.product_id = u.product_id WHERE u.serial_number <> 'NOSER')
+SELECT t.term,
+       CASE WHEN g.n IS NOT NULL THEN 'po' WHEN s.serial_number IS NOT NULL THEN 'serial'
+            ELSE 'not_found' END AS match_type,
+       CAST(CASE WHEN g.n IS NOT NULL THEN g.n WHEN s.serial_number IS NOT NULL THEN 1
+                 ELSE 0 END AS BIGINT) AS groups
+FROM t LEFT JOIN g ON g.po_number = t.term LEFT JOIN s ON s.serial_number = t.term
+"""
+
+SEARCH_PRODUCTS_SQL = """
+SELECT product_id, part_number, product_name,
+       part_number || ' – ' || product_name || ' (ID ' || CAST(product_id AS VARCHAR) || ')'
+         AS label
+FROM products
+WHERE contains(lower(part_number), 'c7') OR contains(lower(product_name), 'c7')
+"""
+
+SEARCH_MASTER_SKUS_SQL = """
+SELECT master_sku_id, description FROM master_skus
+WHERE contains(lower(master_sku_id), 'ssd') OR contains(lower(description), 'ssd')
+"""

@@ -32,6 +32,9 @@ CASES = {
     "serial_history": (reports.serial_history, lookups.SERIAL_HISTORY_SQL),
     "monthly_report_export": (exports.monthly_report_export, stock.MONTHLY_REPORT_SQL),
     "stock_aging": (reports.stock_aging, stock.STOCK_AGING_SQL),
+    "lookup": (reports.lookup, lookups.LOOKUP_SQL),
+    "search_products": (reports.search_products, lookups.SEARCH_PRODUCTS_SQL),
+    "search_master_skus": (reports.search_master_skus, lookups.SEARCH_MASTER_SKUS_SQL),
     "integrity_audit": (reports.integrity_audit, audit.INTEGRITY_AUDIT_SQL),
     "load_tables": (reports.load_summary, LOAD_TABLES_SQL),
     "read_order_feed": (feed_jobs.read_feed, fulfilment.READ_ORDER_FEED_SQL),
