@@ -212,3 +212,39 @@ def test_scan_intake_routes(spark, tables):
     out = lc.scan_intake(tables, scans, NOW)
     assert statuses(out) == {1: "assigned", 2: "return_not_confirmed", 3: "returned",
                              4: "returned", 5: "too_short"}
+
+
+def test_fix_missed_scans_reposts_or_records_soft_sale(spark, tables):
+    req = spark.createDataFrame(
+        [(1, "WEB-1", "a-1", 9, 1, ["AB0000001"], None),
+         (2, "WEB-5", "a-2+1tb", 9, 2, None, 3)],
+        "request_seq long, order_id string, sku string, user_id long, quantity long, "
+        "serials array<string>, product_id long")
+    out = lc.fix_missed_scans(tables, req, NOW)
+    got = {r["request_seq"]: (r["path"], r["status"], r["logged"]) for r in out.status.collect()}
+    assert got == {1: ("reposted", "resolved", 1), 2: ("soft_sale", "resolved", 0)}
+    log = {(r["order_id"], r["serial_number"]) for r in out.tables.inventory_log.collect()}
+    assert ("WEB-1", "AB0000001") in log and ("WEB-1", "AB0000002") not in log
+    units = {r["unit_id"]: r["sold"] for r in out.tables.inventory_units.collect()}
+    assert units[1] is True and units[2] is False
+    soft = {(r["product_id"], r["order_id"]): r["quantity"]
+            for r in out.tables.untracked_serial_sales.collect()}
+    assert soft[(3, "WEB-5")] == 2
+    assert out.tables.manual_review.collect()[0]["resolved"] is True
+
+
+def test_half_serial_fallback_places_one_ssd_per_item(spark, tables, tmp_path):
+    from serialstock.operators.sync import half_serial_fallback
+    # Made-up feed documents: one 512 GB bundle order scanned once per item, one normal order.
+    docs = spark.createDataFrame(
+        [("WEB-20", "2025-07-11T18:00:00Z", [("AB0000001",)], [([(1, ("A-1+512GB",))],)]),
+         ("WEB-21", "2025-07-11T18:00:00Z", [("AB0000001",)], [([(1, ("A-1",))],)])],
+        "number string, shipped_at string, employee_notes array<struct<text:string>>, "
+        "allocations array<struct<line_items:array<struct<quantity:bigint,"
+        "sellable:struct<sku_code:string>>>>>")
+    units = tables.inventory_units.unionByName(spark.createDataFrame(
+        [(20, 11, "SS0000020", None, 3, "4500000001", None, False, False)],
+        tables.inventory_units.schema))
+    out = half_serial_fallback(docs, tables.with_tables(inventory_units=units),
+                               "2025-07-11T19:00:00Z")
+    assert [tuple(r) for r in out.collect()] == [("WEB-20", 11, 1)]
