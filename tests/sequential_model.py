@@ -5,7 +5,6 @@ plain Python sets, the way a single-threaded loop would.
 """
 
 import datetime as dt
-import json
 from zoneinfo import ZoneInfo
 
 import duckdb
