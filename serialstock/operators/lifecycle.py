@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.functions.claims import settle_claims
@@ -330,14 +330,21 @@ def repair_units(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     r = req.join(units, "unit_id", "left")
     move = F.when(F.col("new_product_id").isNotNull() & (F.col("new_product_id") != 0),
                   F.col("new_product_id"))
-    w = Window.partitionBy("unit_id").orderBy("request_seq")
-    r = (r.withColumn("_move", move)
-         .withColumn("product_after", F.coalesce(
-             F.last("_move", ignorenulls=True).over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.col("_orig")))
-         .withColumn("old_product_id", F.coalesce(
-             F.last("_move", ignorenulls=True).over(
-                 w.rowsBetween(Window.unboundedPreceding, -1)), F.col("_orig")))
+    # Repeated requests for one unit chain: a forward fill over (unit, request order)
+    # carries the last move, and each request reads its predecessor by position, so a
+    # unit with very many requests is still spread over range partitions.
+    r = prefix_scan(r.withColumn("_move", move),
+                    [F.col("unit_id").asc(), F.col("request_seq").asc()], rank="_r",
+                    fills={"_last": F.when(F.col("_move").isNotNull(),
+                                           F.struct(F.col("unit_id").alias("u"),
+                                                    F.col("_move").alias("m")))})
+    r = r.withColumn("product_after", F.coalesce(
+        F.when(F.col("_last.u") == F.col("unit_id"), F.col("_last.m")), F.col("_orig")))
+    prev = r.select((F.col("_r") + 1).alias("_r"), F.col("unit_id").alias("_prev_unit"),
+                    F.col("product_after").alias("_prev_after"))
+    r = (r.join(prev, "_r", "left")
+         .withColumn("old_product_id", F.when(F.col("_prev_unit") == F.col("unit_id"),
+                                              F.col("_prev_after")).otherwise(F.col("_orig")))
          .withColumn("status", F.when(F.col("_orig").isNull(), F.lit("unit_not_found"))
                      .otherwise(F.lit("repaired"))))
     done = r.filter(F.col("status") == F.lit("repaired"))
@@ -628,12 +635,17 @@ def resolve_reviews(t: Tables, req: DataFrame, now: datetime) -> Outcome:
                              & (F.col("quantity") != 0), F.col("product_id")))
     base = (t.untracked_serial_sales.groupBy("product_id", "order_id")
             .agg(F.sum("quantity").alias("_old_total")))
-    alloc = r.filter(F.col("product_id").isNotNull())
-    w = Window.partitionBy("product_id", "order_id").orderBy("request_seq")
-    alloc = (alloc.join(base, ["product_id", "order_id"], "left")
+    # Running soft totals per (product, order): one global running sum in (product,
+    # order, request) order, less the running sum where each pair's requests begin.
+    alloc = prefix_scan(r.filter(F.col("product_id").isNotNull()),
+                        [F.col("product_id").asc(), F.col("order_id").asc(),
+                         F.col("request_seq").asc()], sums={"_cum": F.col("quantity")})
+    starts = (alloc.groupBy("product_id", "order_id")
+              .agg(F.min(F.col("_cum") - F.col("quantity")).alias("_pair_start")))
+    alloc = (alloc.join(starts, ["product_id", "order_id"])
+             .join(base, ["product_id", "order_id"], "left")
              .withColumn("_before", F.coalesce("_old_total", F.lit(0))
-                         + F.coalesce(F.sum("quantity").over(
-                             w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                         + F.col("_cum") - F.col("quantity") - F.col("_pair_start"))
              .withColumn("first_no", (F.col("_before") + 1).cast("bigint"))
              .withColumn("last_no", (F.col("_before") + F.col("quantity")).cast("bigint")))
     out = (r.join(alloc.select("request_seq", "first_no", "last_no"), "request_seq", "left")
