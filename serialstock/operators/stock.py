@@ -355,3 +355,37 @@ SELECT u.product_id, p.part_number,
 FROM u JOIN products p ON p.product_id = u.product_id
 GROUP BY 1, 2
 """
+
+
+def sales_velocity(t: Tables) -> DataFrame:
+    """Units sold per product and week (weeks start on Monday), for reorder planning.
+
+    A log row counts once per unit holding its serial, credited to that unit's
+    product, like the monthly report's sold figure; synthetic serials and rows
+    without a time count nowhere. The log is aggregated per (serial, week)
+    before meeting the units, so the join sees one row per serial and week.
+    """
+    weekly = (t.inventory_log.filter(F.col("event_time").isNotNull())
+              .select(serial_key(F.col("serial_number"), t.rules).alias("_serial"),
+                      F.to_date(F.date_trunc("week", "event_time")).alias("week_start"))
+              .filter(F.col("_serial").isNotNull())
+              .groupBy("_serial", "week_start").agg(F.count(F.lit(1)).alias("n")))
+    units = (t.inventory_units
+             .select(serial_key(F.col("serial_number"), t.rules).alias("_serial"), "product_id")
+             .filter(F.col("_serial").isNotNull()))
+    sold = (weekly.join(units, "_serial").groupBy("product_id", "week_start")
+            .agg(F.sum("n").cast("bigint").alias("units_sold")))
+    return (sold.join(t.products.select("product_id", "part_number"), "product_id")
+            .select("product_id", "part_number", "week_start", "units_sold"))
+
+
+SALES_VELOCITY_SQL = """
+WITH s AS (
+  SELECT u.product_id, CAST(date_trunc('week', l.event_time) AS DATE) AS week_start,
+         COUNT(*) AS n
+  FROM inventory_log l
+  JOIN inventory_units u ON u.serial_number = l.serial_number AND u.serial_number <> 'NOSER'
+  WHERE l.event_time IS NOT NULL GROUP BY 1, 2)
+SELECT s.product_id, p.part_number, s.week_start, CAST(s.n AS BIGINT) AS units_sold
+FROM s JOIN products p ON p.product_id = s.product_id
+"""

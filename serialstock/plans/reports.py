@@ -130,3 +130,7 @@ def serial_history(spark: SparkSession, root: str) -> DataFrame:
 def stock_aging(spark: SparkSession, root: str,
                 as_of: datetime = defaults.DASHBOARD_NOW) -> DataFrame:
     return stock.stock_aging(load_tables(spark, root), as_of)
+
+
+def sales_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return stock.sales_velocity(load_tables(spark, root))

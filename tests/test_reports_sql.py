@@ -32,6 +32,7 @@ CASES = {
     "serial_history": (reports.serial_history, lookups.SERIAL_HISTORY_SQL),
     "monthly_report_export": (exports.monthly_report_export, stock.MONTHLY_REPORT_SQL),
     "stock_aging": (reports.stock_aging, stock.STOCK_AGING_SQL),
+    "sales_velocity": (reports.sales_velocity, stock.SALES_VELOCITY_SQL),
     "lookup": (reports.lookup, lookups.LOOKUP_SQL),
     "search_products": (reports.search_products, lookups.SEARCH_PRODUCTS_SQL),
     "search_master_skus": (reports.search_master_skus, lookups.SEARCH_MASTER_SKUS_SQL),
