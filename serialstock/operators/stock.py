@@ -178,15 +178,17 @@ def monthly_report(t: Tables, cutoff: datetime) -> DataFrame:
                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("recv_returns")))
     reconciled = (t.reconciled_items.groupBy("product_id")
                   .agg(F.count(F.lit(1)).alias("reconciled")))
+    # Log rows are counted per serial first, so the join meets one row per serial sold.
     sold_log = (t.inventory_log.filter(in_period("event_time"))
                 .select(serial_key(F.col("serial_number"), rules).alias("_serial"))
-                .filter(F.col("_serial").isNotNull()))
+                .filter(F.col("_serial").isNotNull())
+                .groupBy("_serial").agg(F.count(F.lit(1)).alias("_rows")))
     unit_serials = (t.inventory_units
                     .select(serial_key(F.col("serial_number"), rules).alias("_serial"),
                             "product_id")
                     .filter(F.col("_serial").isNotNull()))
     sold = (sold_log.join(unit_serials, "_serial")
-            .groupBy("product_id").agg(F.count(F.lit(1)).alias("sold")))
+            .groupBy("product_id").agg(F.sum("_rows").alias("sold")))
     per_product = (
         t.products.select("product_id", "master_sku_id")
         .join(t.master_skus.select("master_sku_id", "description"), "master_sku_id")
