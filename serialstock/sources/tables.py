@@ -93,15 +93,23 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def _table_path(spark: SparkSession, root: str, name: str, fmt: str) -> str | None:
-    for candidate in (f"{root}/{name}{_EXTENSIONS[fmt]}", f"{root}/{name}"):
+    for candidate in (f"{root}/{name}{_EXTENSIONS.get(fmt, '.' + fmt)}", f"{root}/{name}"):
         if path_exists(spark, candidate):
             return candidate
     return None
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Read one table from ``root`` with its declared schema."""
+               rules: Rules = DEFAULT_RULES, options: dict | None = None) -> DataFrame:
+    """Read one table from ``root`` with its declared schema.
+
+    ``fmt`` is parquet, csv, json, any other file format Spark reads (orc, ...),
+    or ``jdbc``, where ``options`` carry the connection (url, user, ...) and the
+    table name is the stock table's name.
+    """
+    if fmt == "jdbc":
+        raw = spark.read.format("jdbc").options(**(options or {})).option("dbtable", name).load()
+        return conform(raw, name)
     path = _table_path(spark, root, name, fmt)
     if path is None:
         if name in CORE_TABLES:
@@ -114,16 +122,16 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         raw = spark.read.schema(as_text).options(**CSV_READ_OPTIONS).csv(path)
     elif fmt == "json":
-        raw = spark.read.schema(TABLE_SCHEMAS[name]).json(path)
+        raw = spark.read.schema(TABLE_SCHEMAS[name]).options(**(options or {})).json(path)
     else:
-        raise ValueError(f"unsupported format {fmt}")
+        raw = spark.read.format(fmt).options(**(options or {})).load(path)
     return conform(raw, name)
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
-                rules: Rules = DEFAULT_RULES) -> Tables:
+                rules: Rules = DEFAULT_RULES, options: dict | None = None) -> Tables:
     """All stock tables under ``root`` (one file or folder per table), read lazily."""
-    return Tables(spark, loader=lambda name: read_table(spark, root, name, fmt, rules),
+    return Tables(spark, loader=lambda name: read_table(spark, root, name, fmt, rules, options),
                   rules=rules)
 
 

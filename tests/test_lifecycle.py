@@ -248,3 +248,17 @@ def test_half_serial_fallback_places_one_ssd_per_item(spark, tables, tmp_path):
     out = half_serial_fallback(docs, tables.with_tables(inventory_units=units),
                                "2025-07-11T19:00:00Z")
     assert [tuple(r) for r in out.collect()] == [("WEB-20", 11, 1)]
+
+
+def test_soft_shortfall_becomes_a_review_with_metadata(spark, tables):
+    from serialstock.operators.allocation import allocate_soft
+    demand = spark.createDataFrame([(1, "WEB-7", 5, 1, T0)],
+                                   "demand_id long, order_id string, quantity long, _ord long, "
+                                   "event_time timestamp_ntz")
+    out = allocate_soft(demand, tables)
+    rows = {(r["product_id"], r["quantity"]) for r in out.allocations.collect()}
+    assert rows == {(10, 1), (None, 4)}
+    review = out.tables.manual_review.filter("order_id = 'WEB-7'").collect()[0]
+    assert review["sku"] == "SSD-1TB" and review["reason"] == "Soft allocation failed"
+    assert review["metadata"] == \
+        '{"ssd_id": 2, "requested": 5, "allocated": 1, "unallocated": 4}'

@@ -69,3 +69,10 @@ def test_scan_stream_equals_batch_and_restarts(spark, small, tmp_path):
     assert sorted(first.collect()) == sorted(batch.collect())
     again = scan_intake_stream.run_scan_intake_stream(spark, small, f"{folder}/*.parquet", state)
     assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_orc_loads_like_parquet(spark, small, tmp_path):
+    base = load_tables(spark, small)
+    base.products.write.orc(str(tmp_path / "products"))
+    t = load_tables(spark, str(tmp_path), "orc")
+    assert sorted(t.products.collect()) == sorted(base.products.collect())
