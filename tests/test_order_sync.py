@@ -110,3 +110,18 @@ def test_statuses_do_not_depend_on_partitioning(spark, small):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    def snapshot():
+        feed = sorted(tuple(r) for r in jobs.read_feed(spark, small).collect())
+        shipped = sorted(tuple(r) for r in jobs.select_shipped(spark, small).collect())
+        statuses = collections.Counter(tuple(r) for r in jobs.order_sync(spark, small).collect())
+        return feed, shipped, statuses
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
