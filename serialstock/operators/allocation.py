@@ -171,15 +171,39 @@ def soft_failure_metadata(ssd_id: Column, requested: Column, allocated: Column,
         ssd_id, requested, allocated, unallocated)
 
 
-def allocate_soft(demand: DataFrame, t: Tables, ssd_id: int | None = None) -> SoftResult:
+def oldest_unit_supply(t: Tables, ssd_id: int) -> DataFrame:
+    """Products of one SSD type with net stock, ranked by their oldest good unit.
+
+    Good units are unsold, undamaged and scanned; available = those units less
+    the product's soft allocations; products without net stock are skipped.
+    """
+    rules = t.rules
+    products = t.products.filter(F.col("ssd_id") == F.lit(ssd_id)).select("product_id")
+    good = (t.inventory_units.join(products, "product_id", "left_semi")
+            .filter((F.col("sold") == F.lit(False)) & (F.col("is_damaged") == F.lit(False))
+                    & (F.col("serial_number") != F.lit(rules.placeholder_serial)))
+            .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
+                                       F.min("serial_assigned_at").alias("oldest")))
+    soft = t.untracked_serial_sales.groupBy("product_id").agg(F.sum("quantity").alias("soft"))
+    supply = (good.join(soft, "product_id", "left")
+              .withColumn("available", (F.col("n") - F.coalesce("soft", F.lit(0)))
+                          .cast("bigint"))
+              .filter(F.col("available") > 0))
+    return global_rank(supply, [F.col("oldest").asc_nulls_last(), F.col("product_id").asc()],
+                       "rank").select("product_id", "available", "rank")
+
+
+def allocate_soft(demand: DataFrame, t: Tables, ssd_id: int | None = None,
+                  supply: DataFrame | None = None, review_sku: str | None = None) -> SoftResult:
     """Spread demand over products with net stock, largest first; review any shortfall.
 
     ``demand``: demand_id, order_id, quantity, _ord, event_time. Availability
-    is ranked once for the batch.
+    is ranked once for the batch; ``supply`` (product_id, available, rank)
+    replaces the default ranking by net stock.
     """
     rules = t.rules
     ssd_id = rules.ssd_1tb_id if ssd_id is None else ssd_id
-    supply = component_availability(t, ssd_id)
+    supply = component_availability(t, ssd_id) if supply is None else supply
     spread = spread_over_supply(demand, supply)
     times = demand.select("demand_id", "event_time", F.col("quantity").alias("requested"))
     placed = spread.filter(F.col("product_id").isNotNull()).join(times, "demand_id")
@@ -189,8 +213,9 @@ def allocate_soft(demand: DataFrame, t: Tables, ssd_id: int | None = None) -> So
              .join(times, "demand_id")
              .join(demand.select("demand_id", "order_id"), "demand_id")
              .withColumn("allocated", F.col("requested") - F.col("unallocated")))
+    review_sku = review_sku or rules.ssd_log_sku
     reviews = short.select(
-        "order_id", F.lit(rules.ssd_log_sku).alias("sku"),
+        "order_id", F.lit(review_sku).alias("sku"),
         F.col("event_time").alias("created_at"), F.lit(False).alias("resolved"),
         F.lit(None).cast("bigint").alias("resolved_by_user_id"),
         F.lit(rules.soft_failure_reason).alias("reason"),

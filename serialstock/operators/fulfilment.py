@@ -246,10 +246,18 @@ class SyncResult:
         return {name: self.tables[name] for name in names}
 
 
-def order_statuses(feed: DataFrame, t: Tables, now: str | datetime) -> DataFrame:
-    """Status of every feed document (copies included), with ``_ord`` and shape columns."""
+def order_statuses(feed: DataFrame, t: Tables, now: str | datetime,
+                   reshape=None) -> DataFrame:
+    """Status of every feed document (copies included), with ``_ord`` and shape columns.
+
+    ``reshape`` may adjust the prepared documents (their lines and expected
+    serial counts) before screening.
+    """
     rules = t.rules
-    docs = _ordered(select_shipped(prepare_feed(feed, rules), now, rules))
+    docs = select_shipped(prepare_feed(feed, rules), now, rules)
+    if reshape is not None:
+        docs = reshape(docs)
+    docs = _ordered(docs)
     logged = skip_processed(docs, t).filter("processed").select(
         "number", F.lit(True).alias("_logged"))
     docs = docs.join(logged, "number", "left")

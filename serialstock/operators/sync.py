@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.operators.allocation import (
-    allocate_fifo, allocate_soft, spread_over_supply,
+    allocate_fifo, allocate_soft, oldest_unit_supply, spread_over_supply,
 )
 from serialstock.operators.fulfilment import (
     REJECTED_FOR_REVIEW, SyncResult, component_demand, enqueue_reviews, order_statuses,
@@ -37,9 +37,16 @@ def _empty(spark, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def sync_orders(feed: DataFrame, t: Tables, now: str | datetime) -> SyncResult:
-    """Apply one batch of feed documents; every document gets a status."""
-    statuses = cut_lineage(order_statuses(feed, t, now))
+def sync_orders(feed: DataFrame, t: Tables, now: str | datetime,
+                half_serial: bool = False) -> SyncResult:
+    """Apply one batch of feed documents; every document gets a status.
+
+    With ``half_serial``, 512 GB bundle orders scanned once per item (see
+    ``mark_half_serial``) are validated and posted with that count, and each
+    accepted one gets one 512 GB SSD per item as a soft allocation afterwards.
+    """
+    shape = mark_half_serial if half_serial else None
+    statuses = cut_lineage(order_statuses(feed, t, now, shape))
     accepted = statuses.filter(F.col("status") == F.lit("accepted"))
     posted, t1 = post_sales(accepted, t)
     rejected = statuses.filter(F.col("status").isin(*REJECTED_FOR_REVIEW))
@@ -63,48 +70,59 @@ def sync_orders(feed: DataFrame, t: Tables, now: str | datetime) -> SyncResult:
         else:
             soft = allocate_soft(rest, fifo.tables)
             soft_rows, final = soft.allocations, soft.tables
+    if half_serial:
+        halves = (accepted.filter(F.col("half_serial"))
+                  .select(F.col("_ord").alias("demand_id"), F.col("number").alias("order_id"),
+                          F.col("expected").alias("quantity"), "_ord",
+                          F.col("shipped_local").alias("event_time")))
+        if not halves.isEmpty():
+            ssd_512 = t.rules.ssd_512_id
+            label = dict(t.rules.ssd_labels)[ssd_512]
+            extra = allocate_soft(halves, final, ssd_512, oldest_unit_supply(final, ssd_512),
+                                  review_sku=f"SSD-{label}")
+            soft_rows, final = soft_rows.unionByName(extra.allocations), extra.tables
     out = statuses.select("number", "shipped_utc", "n_serials", "status")
     return SyncResult(out, posted, reviews, fifo_rows, soft_rows, final)
 
 
+def mark_half_serial(docs: DataFrame) -> DataFrame:
+    """Flag 512 GB bundle orders scanned with one serial per item and expect that many.
+
+    Eligible: at least one line, every line a 512 GB bundle, a positive item
+    count equal to the serial count, where the usual count (two per item)
+    would not match. Their lines then expect their quantity, not twice it.
+    """
+    items = F.aggregate("lines", F.lit(0).cast("bigint"), lambda acc, x: acc + x["quantity"])
+    half = ((F.size("lines") > 0) & F.forall("lines", lambda x: x["is_512"])
+            & (items > 0) & (F.col("n_serials") == items)
+            & (F.col("n_serials") != F.col("expected")))
+    return (docs.withColumn("half_serial", F.coalesce(half, F.lit(False)))
+            .withColumn("lines", F.when(F.col("half_serial"), F.transform(
+                "lines", lambda x: x.withField("expected", x["quantity"])))
+                .otherwise(F.col("lines")))
+            .withColumn("expected", F.when(F.col("half_serial"), items)
+                        .otherwise(F.col("expected"))))
+
+
 def half_serial_fallback(feed: DataFrame, t: Tables, now: str | datetime) -> DataFrame:
     """Opt-in rescue of 512 GB bundle orders scanned with one serial per item.
 
-    Eligible: kept, unprocessed, well-formed documents whose lines are all
-    512 GB bundles with positive total quantity, whose serial count equals
-    that quantity (half the usual count). Each item gets one 512 GB SSD as a
-    soft allocation, taken from products ordered by their oldest good unit
-    (unsold, undamaged, scanned), skipping products without net stock.
-    Returns number, product_id (null for a shortfall), quantity.
+    Eligible documents (see ``mark_half_serial``) among the kept, unprocessed,
+    well-formed ones get one 512 GB SSD per item as a soft allocation, taken
+    from products ordered by their oldest good unit, skipping products without
+    net stock. Returns number, product_id (null for a shortfall), quantity.
+    ``sync_orders(..., half_serial=True)`` applies the same rule inside a batch.
     """
     rules = t.rules
-    docs = select_shipped(prepare_feed(feed, rules), now, rules)
+    docs = mark_half_serial(select_shipped(prepare_feed(feed, rules), now, rules))
     logged = skip_processed(docs, t).filter("processed").select("number")
-    items = F.aggregate("lines", F.lit(0).cast("bigint"), lambda acc, x: acc + x["quantity"])
-    eligible = (docs.filter(F.col("outcome") == F.lit("kept"))
-                .join(logged, "number", "left_anti")
-                .filter(~F.col("has_null_sku") & (F.size("lines") > 0)
-                        & F.forall("lines", lambda x: x["is_512"]))
-                .withColumn("items", items)
-                .filter((F.col("items") > 0) & (F.col("n_serials") == F.col("items"))
-                        & (F.col("n_serials") != F.col("expected"))))
+    eligible = (docs.filter((F.col("outcome") == F.lit("kept")) & F.col("half_serial")
+                            & ~F.col("has_null_sku"))
+                .join(logged, "number", "left_anti"))
     eligible = global_rank(eligible, [F.col("shipped_instant").asc(), F.col("number").asc(),
                                       F.col("landed_seq").asc()], "_ord")
     demand = eligible.select(F.col("_ord").alias("demand_id"),
                              F.col("number").alias("order_id"),
-                             F.col("items").alias("quantity"), "_ord")
-    products = t.products.filter(F.col("ssd_id") == F.lit(rules.ssd_512_id)).select("product_id")
-    good = (t.inventory_units.join(products, "product_id", "left_semi")
-            .filter((F.col("sold") == F.lit(False)) & (F.col("is_damaged") == F.lit(False))
-                    & (F.col("serial_number") != F.lit(rules.placeholder_serial)))
-            .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
-                                       F.min("serial_assigned_at").alias("oldest")))
-    soft = t.untracked_serial_sales.groupBy("product_id").agg(F.sum("quantity").alias("soft"))
-    supply = (good.join(soft, "product_id", "left")
-              .withColumn("available", (F.col("n") - F.coalesce("soft", F.lit(0)))
-                          .cast("bigint"))
-              .filter(F.col("available") > 0))
-    supply = global_rank(supply, [F.col("oldest").asc_nulls_last(), F.col("product_id").asc()],
-                         "rank").select("product_id", "available", "rank")
-    spread = spread_over_supply(demand, supply)
+                             F.col("expected").alias("quantity"), "_ord")
+    spread = spread_over_supply(demand, oldest_unit_supply(t, rules.ssd_512_id))
     return spread.select(F.col("order_id").alias("number"), "product_id", "quantity")

@@ -262,3 +262,26 @@ def test_soft_shortfall_becomes_a_review_with_metadata(spark, tables):
     assert review["sku"] == "SSD-1TB" and review["reason"] == "Soft allocation failed"
     assert review["metadata"] == \
         '{"ssd_id": 2, "requested": 5, "allocated": 1, "unallocated": 4}'
+
+
+def test_half_serial_orders_pass_inside_a_batch_when_enabled(spark, tables):
+    from serialstock.operators.sync import sync_orders
+    # Made-up feed document: a 512 GB bundle order scanned once for its one item.
+    docs = spark.createDataFrame(
+        [("WEB-30", "2025-07-11T18:00:00Z", [("AB0000001",)], [([(1, ("A-1+512GB",))],)])],
+        "number string, shipped_at string, employee_notes array<struct<text:string>>, "
+        "allocations array<struct<line_items:array<struct<quantity:bigint,"
+        "sellable:struct<sku_code:string>>>>>")
+    units = tables.inventory_units.unionByName(spark.createDataFrame(
+        [(20, 11, "SS0000020", None, 3, "4500000001", None, False, False)],
+        tables.inventory_units.schema))
+    t = tables.with_tables(inventory_units=units)
+    off = sync_orders(docs, t, "2025-07-11T19:00:00Z")
+    assert [r["status"] for r in off.statuses.collect()] == ["count_mismatch"]
+    on = sync_orders(docs, t, "2025-07-11T19:00:00Z", half_serial=True)
+    assert [r["status"] for r in on.statuses.collect()] == ["accepted"]
+    assert {(r["product_id"], r["quantity"]) for r in on.soft.collect()} == {(11, 1)}
+    soft = {(r["product_id"], r["order_id"]): r["quantity"]
+            for r in on.tables.untracked_serial_sales.collect()}
+    assert soft[(11, "WEB-30")] == 1
+    assert on.posted.count() == 1
