@@ -19,19 +19,21 @@ from serialstock.sources.feed import with_ship_times
 from serialstock.sources.schemas import ORDER_FEED_SCHEMA
 from serialstock.streaming.state import BatchState
 
-CHANGED = ("inventory_log", "inventory_units", "manual_review", "untracked_serial_sales")
+CHANGED = ("inventory_units", "untracked_serial_sales")
+APPENDED = ("inventory_log", "manual_review")
 
 
 def start_order_sync_stream(spark: SparkSession, root: str, source: str, state_root: str,
                             now: str, trigger: dict | None = None):
     """Start the stream; ``trigger`` defaults to one micro-batch per minute."""
-    state = BatchState(spark, root, state_root, CHANGED)
+    state = BatchState(spark, root, state_root, CHANGED, APPENDED)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
-        result = sync_orders(with_ship_times(batch), state.tables_before(batch_id), now)
-        state.write_batch(batch_id, result.tables, result.statuses)
+        before = state.tables_before(batch_id)
+        result = sync_orders(with_ship_times(batch), before, now)
+        state.write_batch(batch_id, before, result.tables, result.statuses)
 
     feed = spark.readStream.schema(ORDER_FEED_SCHEMA).parquet(source)
     return (feed.writeStream.foreachBatch(apply_batch)

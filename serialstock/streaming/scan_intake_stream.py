@@ -17,18 +17,20 @@ from serialstock.session import new_output_dir
 from serialstock.sources.schemas import UNIT_SCANS_SCHEMA
 from serialstock.streaming.state import BatchState
 
-CHANGED = ("inventory_units", "unit_returns")
+CHANGED = ("inventory_units",)
+APPENDED = ("unit_returns",)
 
 
 def start_scan_intake_stream(spark: SparkSession, root: str, source: str, state_root: str,
                              now: datetime, trigger: dict | None = None):
-    state = BatchState(spark, root, state_root, CHANGED)
+    state = BatchState(spark, root, state_root, CHANGED, APPENDED)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
-        outcome = scan_intake(state.tables_before(batch_id), batch, now)
-        state.write_batch(batch_id, outcome.tables, outcome.status)
+        before = state.tables_before(batch_id)
+        outcome = scan_intake(before, batch, now)
+        state.write_batch(batch_id, before, outcome.tables, outcome.status)
 
     scans = spark.readStream.schema(UNIT_SCANS_SCHEMA).parquet(source)
     return (scans.writeStream.foreachBatch(apply_batch)

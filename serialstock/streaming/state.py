@@ -5,24 +5,32 @@ writes the tables it changes under its own batch id, then writes a commit
 flag. A batch found committed is skipped, and a batch that failed before its
 flag is simply written again over its own folder, so every batch takes
 effect once even across restarts and replays. Only the tables a job changes
-are stored per batch; the others are read from the base folder.
+are stored per batch; the others are read from the base folder. Tables that a
+job only appends to (the sales log, reviews, return archives) store just the
+batch's new rows — those with ids above the previous largest id — and are
+read back as the base table plus every committed batch's new rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from serialstock.functions.ordinals import max_id
 from serialstock.session import list_names, path_exists, write_marker
+from serialstock.sources.schemas import TABLE_SCHEMAS
 from serialstock.sources.tables import Tables, conform, load_tables
 
 
 class BatchState:
     def __init__(self, spark: SparkSession, base_root: str, state_root: str,
-                 changed: tuple[str, ...]):
+                 changed: tuple[str, ...], appended: tuple[str, ...] = ()):
         self.spark = spark
         self.base_root = base_root
         self.state_root = state_root.rstrip("/")
         self.changed = changed
+        self.appended = appended
 
     def _commit_flag(self, batch_id: int) -> str:
         return f"{self.state_root}/commits/{batch_id}"
@@ -41,7 +49,7 @@ class BatchState:
         return f"{self.state_root}/output/batch={batch_id}"
 
     def tables_before(self, batch_id: int) -> Tables:
-        """The stock tables as left by the last batch committed before ``batch_id``."""
+        """The stock tables as left by the batches committed before ``batch_id``."""
         base = load_tables(self.spark, self.base_root)
         earlier = [b for b in self.committed() if b < batch_id]
         if not earlier:
@@ -49,12 +57,25 @@ class BatchState:
         folder = self.tables_dir(earlier[-1])
         frames = {name: conform(self.spark.read.parquet(f"{folder}/{name}"), name)
                   for name in self.changed}
+        for name in self.appended:
+            frame = base[name]
+            for b in earlier:
+                path = f"{self.tables_dir(b)}/{name}"
+                if path_exists(self.spark, path):
+                    frame = frame.unionByName(conform(self.spark.read.parquet(path), name))
+            frames[name] = frame
         return base.with_tables(**frames)
 
-    def write_batch(self, batch_id: int, tables: Tables, output: DataFrame) -> None:
+    def write_batch(self, batch_id: int, before: Tables, tables: Tables,
+                    output: DataFrame) -> None:
         folder = self.tables_dir(batch_id)
         for name in self.changed:
             tables[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+        for name in self.appended:
+            key = TABLE_SCHEMAS[name].fields[0].name
+            newest = max_id(before[name], key)
+            (tables[name].filter(F.col(key) > F.lit(newest))
+             .write.mode("overwrite").parquet(f"{folder}/{name}"))
         output.write.mode("overwrite").parquet(self.output_dir(batch_id))
         write_marker(self.spark, self._commit_flag(batch_id), str(batch_id))
 

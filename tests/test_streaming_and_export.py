@@ -63,8 +63,9 @@ def test_replayed_batch_rewrites_only_its_own_output(spark, small, tmp_path):
     os.remove(os.path.join(state_root, "commits", "0"))
     batch = spark.read.parquet(os.path.join(source, "part-0.parquet"))
     from serialstock.operators.sync import sync_orders
-    result = sync_orders(batch, state.tables_before(0), "2025-07-11T19:00:00Z")
-    state.write_batch(0, result.tables, result.statuses)
+    start = state.tables_before(0)
+    result = sync_orders(batch, start, "2025-07-11T19:00:00Z")
+    state.write_batch(0, start, result.tables, result.statuses)
     assert status_counter(state.outputs()) == before
 
 
