@@ -78,17 +78,22 @@ def integrity_audit(t: Tables, tables=CORE_TABLES) -> DataFrame:
     for table in tables:
         df = t[table]
         key = TABLE_SCHEMAS[table].fields[0].name
-        parts.append(_violations(df.filter(F.col(key).isNull()), table, "pk",
-                                 F.lit(None)))
+        # One pass per table finds null keys and NOT NULL breaks together.
+        cond = F.lit(False)
+        for c in NOT_NULL.get(table, ()):
+            cond = cond | F.col(c).isNull()
+        rules = F.array(
+            F.when(F.col(key).isNull(), F.struct(F.lit("pk").alias("rule"),
+                                                 F.lit(None).cast("string").alias("row_id"))),
+            F.when(cond, F.struct(F.lit("not_null").alias("rule"),
+                                  F.col(key).cast("string").alias("row_id"))))
+        nulls = (df.filter(F.col(key).isNull() | cond)
+                 .select(F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("v"))
+                 .select(F.lit(table).alias("table_name"), "v.rule", "v.row_id"))
+        parts.append(nulls)
         dup = (df.filter(F.col(key).isNotNull()).groupBy(key).count()
                .filter(F.col("count") > 1))
         parts.append(_violations(dup, table, "pk", F.col(key)))
-        cols = NOT_NULL.get(table, ())
-        if cols:
-            cond = F.lit(False)
-            for c in cols:
-                cond = cond | F.col(c).isNull()
-            parts.append(_violations(df.filter(cond), table, "not_null", F.col(key)))
     for table, col, parent, parent_col in FOREIGN_KEYS:
         if table not in tables:
             continue
