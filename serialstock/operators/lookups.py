@@ -311,7 +311,14 @@ def lookup(t: Tables, terms: DataFrame) -> DataFrame:
     """Resolve search terms (column ``term``): as a PO first, then a serial, else not found."""
     terms = (terms.select("term").filter(F.col("term").isNotNull())
              .filter(F.length(strip_ws(F.col("term"))) > 0).distinct())
-    po_groups = (po_details(t).groupBy(F.col("po_number").alias("term"))
+    # Only the PO rows named by a term are grouped, and groups are only counted.
+    po_rows = _po_rows(t).join(terms.select(F.col("term").alias("po_number")), "po_number",
+                               "left_semi")
+    po_groups = (po_rows.join(t.products.select("product_id", "part_number", "product_name"),
+                              "product_id")
+                 .select("po_number", "part_number", "product_name",
+                         F.to_date("serial_assigned_at").alias("_d")).distinct()
+                 .groupBy(F.col("po_number").alias("term"))
                  .agg(F.count(F.lit(1)).alias("_groups")))
     serials = _unit_by_serial(t).select(F.col("serial_number").alias("term"),
                                         F.lit(True).alias("_serial"))
