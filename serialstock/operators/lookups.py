@@ -264,11 +264,16 @@ GROUP BY 1, 2, 3, 4
 """
 
 
-def _unit_by_serial(t: Tables) -> DataFrame:
-    """Per real serial, the lowest-id unit holding it whose product exists."""
+def _unit_by_serial(t: Tables, wanted: DataFrame | None = None) -> DataFrame:
+    """Per real serial (of ``wanted``'s ``serial_number`` if given), the lowest-id unit
+    holding it whose product exists."""
     units = (t.inventory_units
              .withColumn("_serial", serial_key(F.col("serial_number"), t.rules))
-             .filter(F.col("_serial").isNotNull())
+             .filter(F.col("_serial").isNotNull()))
+    if wanted is not None:
+        units = units.join(wanted.select(F.col("serial_number").alias("_serial")), "_serial",
+                           "left_semi")
+    units = (units
              .join(t.products.select("product_id", F.col("part_number").alias("sku"),
                                      "product_name"), "product_id"))
     best = F.min_by(F.struct("unit_id", "sku", "product_name",
@@ -280,8 +285,8 @@ def _unit_by_serial(t: Tables) -> DataFrame:
 
 def unit_details(t: Tables, serials: DataFrame) -> DataFrame:
     """Look up serials (column ``serial_number``): the unit holding each, misses flagged."""
-    found = _unit_by_serial(t)
     wanted = serials.select("serial_number").filter(F.col("serial_number").isNotNull()).distinct()
+    found = _unit_by_serial(t, wanted)
     return (wanted.join(found, "serial_number", "left")
             .select("serial_number", F.col("unit_id").isNotNull().alias("found"),
                     "unit_id", "sku", "product_name", "received_date", "sold", "is_damaged",
@@ -320,8 +325,8 @@ def lookup(t: Tables, terms: DataFrame) -> DataFrame:
                          F.to_date("serial_assigned_at").alias("_d")).distinct()
                  .groupBy(F.col("po_number").alias("term"))
                  .agg(F.count(F.lit(1)).alias("_groups")))
-    serials = _unit_by_serial(t).select(F.col("serial_number").alias("term"),
-                                        F.lit(True).alias("_serial"))
+    serials = _unit_by_serial(t, terms.select(F.col("term").alias("serial_number"))).select(
+        F.col("serial_number").alias("term"), F.lit(True).alias("_serial"))
     return (terms.join(po_groups, "term", "left").join(serials, "term", "left")
             .select("term",
                     F.when(F.col("_groups").isNotNull(), F.lit("po"))
