@@ -369,6 +369,8 @@ def returned_serials(t: Tables) -> DataFrame:
 def flag_return_orders(t: Tables, orders: DataFrame | None = None) -> DataFrame:
     """Per order id of the log (or of ``orders``): whether it holds a unit ever returned."""
     log = t.inventory_log.filter(F.col("order_id").isNotNull())
+    if orders is not None:
+        log = log.join(orders.select("order_id").distinct(), "order_id", "left_semi")
     returned = (log.join(returned_serials(t), "serial_number", "left_semi")
                 .select("order_id").distinct().withColumn("is_return", F.lit(True)))
     ids = (orders if orders is not None else log).select("order_id").distinct()
