@@ -285,3 +285,29 @@ def test_half_serial_orders_pass_inside_a_batch_when_enabled(spark, tables):
             for r in on.tables.untracked_serial_sales.collect()}
     assert soft[(11, "WEB-30")] == 1
     assert on.posted.count() == 1
+
+
+def test_bulk_update_pending_validates_and_counts(spark, tables):
+    assert [tuple(r) for r in lc.bulk_update_pending(tables, None, "").status.collect()] == \
+        [("rejected", 0)]
+    assert [tuple(r) for r in lc.bulk_update_pending(tables, "A-", None).status.collect()] == \
+        [("rejected", 0)]
+    out = lc.bulk_update_pending(tables, "QX", "4500000077")
+    assert [tuple(r) for r in out.status.collect()] == [("updated", 3)]
+    placeholders = out.tables.inventory_units.filter("serial_number = 'NOSER'").collect()
+    assert {(r["sn_prefix"], r["po_number"]) for r in placeholders} == {("QX", "4500000077")}
+
+
+def test_master_inserts_prices_and_write_off_ids(spark, tables):
+    req = spark.createDataFrame([(1, "MSKU-A", "again"), (2, "MSKU-C", "new"),
+                                 (3, "MSKU-C", "again new")],
+                                "request_seq long, master_sku_id string, description string")
+    assert statuses(lc.add_master_skus(tables, req, NOW)) == \
+        {1: "exists", 2: "inserted", 3: "duplicate"}
+    prices = spark.createDataFrame([(1, 1, 5.0), (2, 1, float("nan")), (3, 3, None)],
+                                   "request_seq long, product_id long, price double")
+    out = lc.update_prices(tables, prices)
+    assert {r["product_id"]: str(r["price"]) for r in out.status.collect()} == {1: "5.00"}
+    ids = spark.createDataFrame([(1,), (99,)], "reconciled_id long")
+    assert statuses(lc.resolve_reconciled(tables, ids), "reconciled_id") == \
+        {1: "resolved", 99: "not_found"}
