@@ -23,11 +23,14 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
-    """Write each table as Parquet under ``out/<name>``; returns the paths."""
+    """Write each table as Parquet under ``out/<name>``; returns the paths.
+
+    Existing paths are never replaced: writing into one fails.
+    """
     paths = {}
     for name, df in tables.items():
         path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 

@@ -22,10 +22,10 @@ def export_report_csv(report: DataFrame, path: str) -> DataFrame:
     """Write the monthly report as one CSV file with a header, sorted by master SKU.
 
     The report has one row per master SKU, so a single output file is small.
-    Returns the file read back with the report's schema.
+    ``path`` must not exist yet. Returns the file read back with the report's schema.
     """
     (report.select(*MONTHLY_REPORT_COLUMNS).orderBy(F.col("master_sku").asc())
-     .coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+     .coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
     spark = report.sparkSession
     return spark.read.schema(MONTHLY_REPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
@@ -56,7 +56,7 @@ def snapshot_export(t: Tables, root: str, now: datetime) -> DataFrame:
     counts = []
     for name, df in parts.items():
         path = f"{root}/{folder}/{name}"
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
         written = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path).count()
         counts.append((name, folder, written))
     return spark.createDataFrame(counts, "table_name string, folder string, rows bigint")
