@@ -9,23 +9,24 @@ wins, B loses, and so C wins although B claimed s2 first.
 are accepted at once. Among the rest, a request that is the earliest
 remaining claimant of every one of its keys is accepted; every remaining
 request sharing a key with it is rejected; repeat. Each round decides at
-least the earliest remaining request, and conflict chains in stock data are
-short, so few rounds run; each round is checkpointed to keep lineage short.
+least the earliest remaining request, so the loop ends however long a chain of
+conflicts is; stock data has short ones. Each round is checkpointed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.functions.lineage import cut_lineage
 
 
-class ClaimChainTooLong(RuntimeError):
-    pass
+MERGED_ROUNDS = 20  # rounds after which their decisions are stored together, to keep plans short
 
 
-def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
+def settle_claims(claims: DataFrame) -> DataFrame:
     """Decide requests from their claimed keys.
 
     ``claims`` has one row per (request, key): ``_cid`` identifies the request,
@@ -40,12 +41,7 @@ def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
                   .withColumn("accepted", F.lit(True)))
     live = cut_lineage(claims.join(contested, "_cid", "left_semi"))
     decided = [free]
-    rounds = 0
     while not live.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise ClaimChainTooLong(
-                f"conflicting requests still undecided after {max_rounds} rounds")
         first = live.groupBy("key").agg(F.min("_ord").alias("_first"))
         wins = (live.join(first, "key")
                     .groupBy("_cid").agg(F.bool_and(F.col("_ord") == F.col("_first"))
@@ -57,10 +53,9 @@ def settle_claims(claims: DataFrame, max_rounds: int = 500) -> DataFrame:
         settled = (wins.withColumn("accepted", F.lit(True))
                    .unionByName(losers.withColumn("accepted", F.lit(False))))
         decided.append(settled)
+        if len(decided) > MERGED_ROUNDS:
+            decided = [cut_lineage(reduce(DataFrame.unionByName, decided))]
         # The round's decisions are recomputed cheaply from the checkpointed frame they
         # came from; only what stays undecided is materialized for the next round.
         live = cut_lineage(live.join(settled, "_cid", "left_anti"))
-    out = decided[0]
-    for part in decided[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, decided)

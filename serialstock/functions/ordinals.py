@@ -1,8 +1,7 @@
 """Global ordinals, running sums and forward fills without a single-task window.
 
-An un-partitioned window moves every row into one task, so ``prefix_scan``
-uses one only for inputs proven small (``SMALL_SCAN_ROWS``). Otherwise it
-range-partitions the rows on the sort order, scans each range in parallel,
+An un-partitioned window moves every row into one task. ``prefix_scan``
+deals the rows to ranges on the sort order, scans each range in parallel,
 totals each range, and adds the totals of the earlier ranges (one small row
 per range, broadcast). The order must be total (end it with a
 unique column) for the result to be repeatable. The bucketed rows are
@@ -17,30 +16,6 @@ from pyspark.sql import functions as F
 from serialstock.functions.lineage import cut_lineage
 from serialstock.session import shuffle_partitions
 
-# Inputs with at most this many rows are scanned in one ordered window; the
-# check reads at most this many rows plus one. Above it, the range-partitioned
-# scan below runs. Either way the result is the same for a total order.
-SMALL_SCAN_ROWS = 200_000
-
-
-def _fits_one_task(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
-def _single_window_scan(df: DataFrame, order: list[Column], rank: str | None,
-                        sums: dict[str, Column], fills: dict[str, Column]) -> DataFrame:
-    w = Window.orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df
-    if rank:
-        out = out.withColumn(rank, F.row_number().over(w).cast("bigint"))
-    for name, expr in sums.items():
-        out = out.withColumn(name, F.sum(F.coalesce(expr, F.lit(0))).over(running))
-    for name, expr in fills.items():
-        out = out.withColumn(name, F.last(expr, ignorenulls=True).over(running))
-    return out
-
-
 def prefix_scan(df: DataFrame, order: list[Column], *, rank: str | None = None,
                 sums: dict[str, Column] | None = None,
                 fills: dict[str, Column] | None = None,
@@ -53,8 +28,6 @@ def prefix_scan(df: DataFrame, order: list[Column], *, rank: str | None = None,
     """
     sums = sums or {}
     fills = fills or {}
-    if buckets is None and _fits_one_task(df, SMALL_SCAN_ROWS):
-        return _single_window_scan(df, order, rank, sums, fills)
     n = buckets or shuffle_partitions(df.sparkSession)
     staged = df
     for name, expr in sums.items():

@@ -42,22 +42,20 @@ def bundle_ssd_type(sku: Column, rules: Rules = DEFAULT_RULES) -> Column:
              .cast("bigint"))
 
 
-def natural_key(col: Column, width: int = 40) -> Column:
+def natural_key(col: Column) -> Column:
     """Sort key for natural, case-insensitive order ('A2' before 'A10').
 
     The text is cut into alternating text and digit runs, always starting with
-    a (possibly empty) text run; digit runs are zero-padded so they compare as
-    numbers and text runs are lower-cased. Arrays compare element by element.
+    a (possibly empty) text run. Digit runs of any length compare as numbers: by
+    their length without leading zeros, then their digits. Text runs are
+    lower-cased. Arrays compare element by element.
     """
     tokens = F.regexp_extract_all(col, F.lit(r"(\d+|\D+)"), 1)
     tokens = F.when(col.rlike(r"^\d"), F.concat(F.array(F.lit("")), tokens)).otherwise(tokens)
-    return F.transform(
-        tokens,
-        lambda tok: F.when(
-            tok.rlike(r"^\d"),
-            F.lpad(F.regexp_replace(tok, r"^0+(?=\d)", ""), width, "0"),
-        ).otherwise(F.lower(tok)),
-    )
+    plain = F.transform(tokens, lambda tok: F.regexp_replace(F.lower(tok), r"^0+(?=\d)", ""))
+    return F.transform(plain, lambda tok: F.struct(
+        F.when(tok.rlike(r"^\d"), F.length(tok)).otherwise(0).alias("digits"),
+        tok.alias("run")))
 
 
 def search_match(cols: list[Column], text: str) -> Column:

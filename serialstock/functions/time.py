@@ -14,9 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A date, a time and a zone; without one of them the instant would depend on the clock or session.
+ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
+
+
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text ('Z', numeric offsets, fractional seconds) to an instant; null if unusable."""
-    return F.when(F.length(F.trim(text)) > 0, text.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def wall_time(instant: Column, zone: str) -> Column:

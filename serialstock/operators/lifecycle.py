@@ -145,12 +145,15 @@ def _assign_checks(t: Tables, req: DataFrame) -> DataFrame:
     """Static checks of serial assignment: too short, serial exists, unit, prefix."""
     rules = t.rules
     r = req.withColumn("s", strip_ws(F.col("serial")))
+    # The placeholder stands on very many units: it is known to exist without a join.
     existing = (t.inventory_units.select(F.col("serial_number").alias("s"))
+                .filter(F.col("s") != F.lit(rules.placeholder_serial))
                 .join(r.select("s").distinct(), "s", "left_semi").distinct()
                 .withColumn("_exists", F.lit(True)))
     units = (t.inventory_units.join(r.select("unit_id").distinct(), "unit_id", "left_semi")
              .select("unit_id", F.col("sn_prefix").alias("_prefix"), F.lit(True).alias("_unit")))
-    r = r.join(existing, "s", "left").join(units, "unit_id", "left")
+    r = (r.join(existing, "s", "left").join(units, "unit_id", "left")
+         .withColumn("_exists", F.coalesce("_exists", F.col("s") == rules.placeholder_serial)))
     mismatch = (F.col("_prefix").isNotNull() & (F.col("_prefix") != F.lit(""))
                 & ~F.upper(F.col("s")).startswith(F.upper(F.col("_prefix"))))
     r = r.withColumn("_mismatch", F.coalesce(mismatch, F.lit(False)))
@@ -217,12 +220,17 @@ def _return_checks(t: Tables, req: DataFrame) -> DataFrame:
     return r
 
 
-def _apply_returns(t: Tables, returned: DataFrame, now: datetime) -> Tables:
-    """Archive returned units, reset them to stock, delete the placeholders used."""
+def _apply_returns(t: Tables, returned: DataFrame, now: datetime,
+                   before: Tables | None = None) -> Tables:
+    """Archive returned units, reset them to stock, delete the placeholders used.
+
+    The archive holds the units as they were in ``before``, the state at the
+    start of the batch, where that isn't ``t``.
+    """
     rules = t.rules
     ret = returned.select(F.col("_ret_unit").alias("unit_id"), "request_seq",
                           F.col("unit_id").alias("_placeholder"))
-    archived = (t.inventory_units.join(ret.select("unit_id", "request_seq"), "unit_id")
+    archived = ((before or t).inventory_units.join(ret.select("unit_id", "request_seq"), "unit_id")
                 .select(F.col("unit_id").alias("original_unit_id"), "product_id",
                         "serial_number", "serial_assigned_at", "assigned_by_user_id",
                         "po_number", "sn_prefix", "sold",
@@ -289,7 +297,9 @@ def scan_intake(t: Tables, scans: DataFrame, now: datetime) -> Outcome:
                         | ~F.col("_ret_master").eqNullSafe(F.col("_ph_master"))),
                F.lit("return_rejected")))
     valid = c.filter(F.col("_static").isNull())
+    # A return also claims the unit that it takes back, so that no assignment renames it meanwhile.
     won = _decide_in_batch(valid, [F.concat(F.lit("U:"), F.col("unit_id").cast("string")),
+                                   F.concat(F.lit("U:"), F.col("_ret_unit").cast("string")),
                                    F.concat(F.lit("S:"), F.col("s"))])
     out = (c.join(won.withColumn("_won", F.lit(True)), "_ord", "left")
            .withColumn("status", F.coalesce(
@@ -300,7 +310,7 @@ def scan_intake(t: Tables, scans: DataFrame, now: datetime) -> Outcome:
     assigned = out.filter(F.col("status") == F.lit("assigned"))
     t1 = t.with_tables(inventory_units=_apply_assignments(t, assigned, now))
     returned = out.filter(F.col("status") == F.lit("returned"))
-    t2 = _apply_returns(t1, returned, now)
+    t2 = _apply_returns(t1, returned, now, before=t)
     return Outcome(out.select("request_seq", "unit_id", "serial", "status"), t2)
 
 
@@ -562,11 +572,11 @@ def manual_orders_serialized(t: Tables, req: DataFrame, now: datetime) -> Outcom
     accepted_orders = (valid.join(won, "_ord").groupBy("order_id")
                        .agg(F.min("_ord").alias("_order_holder")))
     out = (r.join(won, "_ord", "left").join(accepted_orders, "order_id", "left")
-           .withColumn("status", F.coalesce(
-               F.col("_static"),
-               F.when(F.col("_won"), F.lit("accepted")),
-               F.when(F.col("_order_holder") < F.col("_ord"), F.lit("order_logged")),
-               F.lit("bad_serial")))
+           .withColumn("status", F.when(F.col("_order_holder") < F.col("_ord"),
+                                        F.lit("order_logged"))
+                       .otherwise(F.coalesce(F.col("_static"),
+                                             F.when(F.col("_won"), F.lit("accepted")),
+                                             F.lit("bad_serial"))))
            .withColumn("n_serials", F.size("serials").cast("bigint")))
     ok = out.filter(F.col("status") == F.lit("accepted"))
     rows = (ok.select("_ord", "order_id", "product_id",
@@ -771,11 +781,9 @@ def add_products(t: Tables, req: DataFrame, now: datetime) -> Outcome:
                      .when(F.col("_pe"), F.lit("part_exists"))
                      .when(create & F.col("_ne"), F.lit("master_exists"))
                      .when(~create & F.col("_me").isNull(), F.lit("master_missing")))
-    first = flag_first(r.filter(F.col("_static").isNull()), ["part_number"], "request_seq",
-                       "_first").select("request_seq", "_first")
     earlier = (r.filter(F.col("_static").isNull()).groupBy("part_number")
                .agg(F.min("request_seq").alias("_winner")))
-    out = (r.join(first, "request_seq", "left").join(earlier, "part_number", "left")
+    out = (r.join(earlier, "part_number", "left")
            .withColumn("status", F.when(F.col("_static") == F.lit("blank_field"),
                                         F.col("_static"))
                        .when(F.col("_static") == F.lit("part_exists"), F.col("_static"))
@@ -814,6 +822,26 @@ def update_prices(t: Tables, req: DataFrame) -> Outcome:
 
 # --- composite repairs ------------------------------------------------------------------
 
+def _missed_scan_checks(t: Tables, req: DataFrame) -> DataFrame:
+    """Why a repair is refused (``_static``), or null: nothing may be undone for a bad request."""
+    given = req.select("request_seq", F.explode("serials").alias("serial_number"))
+    unknown = (given.join(serial_holders(t, given), "serial_number", "left")
+               .filter(F.col("_units").isNull())
+               .select("request_seq").distinct().withColumn("_unknown", F.lit(True)))
+    products = t.products.select("product_id", F.lit(True).alias("_product"))
+    serials = F.coalesce(F.size("serials"), F.lit(0))
+    return (req.join(unknown, "request_seq", "left").join(products, "product_id", "left")
+            .withColumn("_static", F.when(F.col("_unknown"), F.lit("bad_serial"))
+                        .when(F.coalesce(F.col("quantity"), F.lit(0)) <= 0, F.lit("bad_quantity"))
+                        .when((serials > 0)
+                              & ((serials != F.col("quantity"))
+                                 | (F.size(F.array_distinct("serials")) != serials)),
+                              F.lit("bad_quantity"))
+                        .when((serials <= 0) & F.col("_product").isNull(),
+                              F.lit("product_missing")))
+            .drop("_unknown", "_product"))
+
+
 def fix_missed_scans(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     """Repair orders whose serials were missed, then resolve their reviews.
 
@@ -823,10 +851,16 @@ def fix_missed_scans(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     and logged again under the order, and the review is resolved with the
     quantity. Without serials, the quantity is recorded as a soft sale of the
     product and the review is resolved with quantity 0.
+
+    A request with an unknown serial, a quantity that isn't its number of
+    different serials, or neither serials nor a known product is refused with
+    that reason, and the log and the review stay as they are.
     """
+    req = _missed_scan_checks(t, req)
     has_serials = F.coalesce(F.size("serials") > 0, F.lit(False))
-    with_s = req.filter(has_serials)
-    without = req.filter(~has_serials)
+    sound = req.filter(F.col("_static").isNull())
+    with_s = sound.filter(has_serials)
+    without = sound.filter(~has_serials)
     t1 = reverse_orders(t, with_s.select("order_id")).tables
     pairs = (with_s.select("request_seq", "order_id",
                            F.explode(F.array_distinct("serials")).alias("serial_number")))
@@ -835,7 +869,7 @@ def fix_missed_scans(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     t2 = mark_sold(t1, pairs.select("request_seq", "serial_number")).tables
     logged = log_sales(t2, pairs, now)
     t3 = logged.tables
-    soft_req = without.filter(F.col("product_id").isNotNull()).select(
+    soft_req = without.select(
         "request_seq", "product_id", "order_id", "quantity")
     t4 = log_untracked_sales(t3, soft_req, now).tables
     resolve_req = (with_s.select("request_seq", "order_id", "sku", "user_id", "quantity")
@@ -844,13 +878,15 @@ def fix_missed_scans(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     resolved = resolve_reviews(t4, resolve_req, now)
     posted = (logged.status.filter(F.col("status") == F.lit("logged"))
               .groupBy("order_id").agg(F.count(F.lit(1)).alias("_logged")))
-    status = (resolved.status.join(req.select("request_seq", has_serials.alias("_s")),
-                                   "request_seq")
+    status = (req.select("request_seq", "order_id", "sku", "_static", has_serials.alias("_s"))
+              .join(resolved.status.select("request_seq", F.col("status").alias("_resolved")),
+                    "request_seq", "left")
               .join(posted, "order_id", "left")
               .select("request_seq", "order_id", "sku",
                       F.when(F.col("_s"), F.lit("reposted")).otherwise(F.lit("soft_sale"))
                       .alias("path"),
-                      "status",
-                      F.when(F.col("_s"), F.coalesce("_logged", F.lit(0))).otherwise(F.lit(0))
+                      F.coalesce("_static", "_resolved").alias("status"),
+                      F.when(F.col("_s") & F.col("_static").isNull(),
+                             F.coalesce("_logged", F.lit(0))).otherwise(F.lit(0))
                       .cast("bigint").alias("logged")))
     return Outcome(status, resolved.tables)

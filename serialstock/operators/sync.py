@@ -21,10 +21,9 @@ from serialstock.operators.allocation import (
 )
 from serialstock.operators.fulfilment import (
     REJECTED_FOR_REVIEW, SyncResult, component_demand, enqueue_reviews, order_statuses,
-    post_sales, prepare_feed, select_shipped, skip_processed,
+    post_sales,
 )
 from serialstock.functions.lineage import cut_lineage
-from serialstock.functions.ordinals import global_rank
 from serialstock.sources.tables import Tables
 
 
@@ -107,22 +106,16 @@ def mark_half_serial(docs: DataFrame) -> DataFrame:
 def half_serial_fallback(feed: DataFrame, t: Tables, now: str | datetime) -> DataFrame:
     """Opt-in rescue of 512 GB bundle orders scanned with one serial per item.
 
-    Eligible documents (see ``mark_half_serial``) among the kept, unprocessed,
-    well-formed ones get one 512 GB SSD per item as a soft allocation, taken
-    from products ordered by their oldest good unit, skipping products without
-    net stock. Returns number, product_id (null for a shortfall), quantity.
-    ``sync_orders(..., half_serial=True)`` applies the same rule inside a batch.
+    Eligible documents (see ``mark_half_serial``) that are accepted, with all
+    their serials known and unsold and each order once, get one 512 GB SSD per
+    item as a soft allocation, taken from products ordered by their oldest good
+    unit, skipping products without net stock. Returns number, product_id (null
+    for a shortfall), quantity. ``sync_orders(..., half_serial=True)`` applies the
+    same rule inside a batch.
     """
-    rules = t.rules
-    docs = mark_half_serial(select_shipped(prepare_feed(feed, rules), now, rules))
-    logged = skip_processed(docs, t).filter("processed").select("number")
-    eligible = (docs.filter((F.col("outcome") == F.lit("kept")) & F.col("half_serial")
-                            & ~F.col("has_null_sku"))
-                .join(logged, "number", "left_anti"))
-    eligible = global_rank(eligible, [F.col("shipped_instant").asc(), F.col("number").asc(),
-                                      F.col("landed_seq").asc()], "_ord")
-    demand = eligible.select(F.col("_ord").alias("demand_id"),
-                             F.col("number").alias("order_id"),
-                             F.col("expected").alias("quantity"), "_ord")
-    spread = spread_over_supply(demand, oldest_unit_supply(t, rules.ssd_512_id))
+    statuses = cut_lineage(order_statuses(feed, t, now, mark_half_serial))
+    demand = (statuses.filter((F.col("status") == F.lit("accepted")) & F.col("half_serial"))
+              .select(F.col("_ord").alias("demand_id"), F.col("number").alias("order_id"),
+                      F.col("expected").alias("quantity"), "_ord"))
+    spread = spread_over_supply(demand, oldest_unit_supply(t, t.rules.ssd_512_id))
     return spread.select(F.col("order_id").alias("number"), "product_id", "quantity")

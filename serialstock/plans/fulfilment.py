@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serialstock.functions.lineage import cut_lineage
 from serialstock.operators import fulfilment as ff
 from serialstock.operators import sync
 from serialstock.plans import defaults
 from serialstock.session import new_output_dir
 from serialstock.sources.feed import read_order_feed
-from serialstock.sources.tables import load_tables
+from serialstock.sources.tables import Tables, load_tables
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,15 @@ def write_tables(tables: dict[str, DataFrame], out: str) -> dict[str, str]:
     return paths
 
 
+def commit(rows: DataFrame, tables: Tables, out: str, **extra: DataFrame) -> DataFrame:
+    """Write a batch's changed tables, its result rows and ``extra`` under ``out``.
+
+    Returns the stored result rows, so that reading them doesn't apply the batch again.
+    """
+    paths = write_tables({**tables.changed(), **extra, "result": rows}, out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(paths["result"])
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Feed documents with parsed ship times, note and line counts, and ``usable``."""
     shaped = ff.prepare_feed(_feed(spark, root), load_tables(spark, root).rules)
@@ -103,16 +113,29 @@ def order_sync(spark: SparkSession, root: str, now: str = defaults.AS_OF,
     return result.statuses
 
 
-def post_sales(spark: SparkSession, root: str, now: str = defaults.AS_OF) -> DataFrame:
-    """Sales-log rows the batch posts for accepted documents."""
-    result = sync.sync_orders(_feed(spark, root), load_tables(spark, root), now)
-    return result.posted.select("order_id", "serial_number", "sku", "event_time")
+def _decided(spark: SparkSession, root: str, now: str) -> tuple[DataFrame, Tables]:
+    """Statuses of the feed's documents, stored once for the stages after them."""
+    t = load_tables(spark, root)
+    return cut_lineage(ff.order_statuses(_feed(spark, root), t, now)), t
 
 
-def enqueue_reviews(spark: SparkSession, root: str, now: str = defaults.AS_OF) -> DataFrame:
-    """Manual reviews the batch queues for rejected documents."""
-    result = sync.sync_orders(_feed(spark, root), load_tables(spark, root), now)
-    return result.reviews.select("order_id", "sku", "created_at", "resolved")
+def post_sales(spark: SparkSession, root: str, now: str = defaults.AS_OF,
+               out: str | None = None) -> DataFrame:
+    """Post accepted documents' serials: returns the new log rows, writes log and units."""
+    statuses, t = _decided(spark, root, now)
+    posted, done = ff.post_sales(statuses.filter(F.col("status") == F.lit("accepted")), t)
+    return commit(posted.select("order_id", "serial_number", "sku", "event_time"), done,
+                  out or new_output_dir(spark, "post_sales"))
+
+
+def enqueue_reviews(spark: SparkSession, root: str, now: str = defaults.AS_OF,
+                    out: str | None = None) -> DataFrame:
+    """Queue reviews of rejected documents: returns the new ones, writes the review table."""
+    statuses, t = _decided(spark, root, now)
+    rejected = statuses.filter(F.col("status").isin(*ff.REJECTED_FOR_REVIEW))
+    queued, done = ff.enqueue_reviews(rejected, t)
+    return commit(queued.select("order_id", "sku", "created_at", "resolved"), done,
+                  out or new_output_dir(spark, "enqueue_reviews"))
 
 
 def half_serial_fallback(spark: SparkSession, root: str, now: str = defaults.AS_OF) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each job validates the requests against the tables at the start of the
 batch, applies them in ``request_seq`` order and returns a status per
-request; ``scan_intake`` also writes the changed tables to a new folder.
+request; the changed tables are written to a new folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from serialstock.operators import lifecycle
 from serialstock.plans import defaults
-from serialstock.plans.fulfilment import write_tables
+from serialstock.plans.fulfilment import commit, write_tables
 from serialstock.session import new_output_dir
 from serialstock.sources.schemas import UNIT_SCANS_SCHEMA
 from serialstock.sources.tables import load_tables
@@ -24,18 +24,19 @@ def read_scans(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(UNIT_SCANS_SCHEMA).parquet(f"{root}/unit_scans.parquet")
 
 
-def assign_serials(spark: SparkSession, root: str,
-                   now: datetime = defaults.BATCH_TIME) -> DataFrame:
+def assign_serials(spark: SparkSession, root: str, now: datetime = defaults.BATCH_TIME,
+                   out: str | None = None) -> DataFrame:
     """Treat every scan as a serial assignment."""
-    out = lifecycle.assign_serials(load_tables(spark, root), read_scans(spark, root), now)
-    return out.status
+    done = lifecycle.assign_serials(load_tables(spark, root), read_scans(spark, root), now)
+    return commit(done.status, done.tables, out or new_output_dir(spark, "assign_serials"))
 
 
-def process_returns(spark: SparkSession, root: str,
-                    now: datetime = defaults.BATCH_TIME) -> DataFrame:
+def process_returns(spark: SparkSession, root: str, now: datetime = defaults.BATCH_TIME,
+                    out: str | None = None) -> DataFrame:
     """Treat every confirmed scan as a return onto the scanned placeholder."""
     scans = read_scans(spark, root).filter(F.col("confirm_return") == F.lit(True))
-    return lifecycle.process_returns(load_tables(spark, root), scans, now).status
+    done = lifecycle.process_returns(load_tables(spark, root), scans, now)
+    return commit(done.status, done.tables, out or new_output_dir(spark, "process_returns"))
 
 
 def run_scan_intake(spark: SparkSession, root: str, now: datetime = defaults.BATCH_TIME,

@@ -31,7 +31,8 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None,
-                 loader=None, rules: Rules = DEFAULT_RULES):
+                 loader=None, rules: Rules = DEFAULT_RULES, replaced: frozenset = frozenset()):
+        self._replaced = replaced
         self._spark = spark
         self._frames = dict(frames or {})
         self._loader = loader
@@ -57,7 +58,12 @@ class Tables:
     def with_tables(self, **changes: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames.update(changes)
-        return Tables(self._spark, frames, self._loader, self.rules)
+        return Tables(self._spark, frames, self._loader, self.rules,
+                      self._replaced | changes.keys())
+
+    def changed(self) -> dict[str, DataFrame]:
+        """The tables that were replaced since these tables were read."""
+        return {name: self._frames[name] for name in sorted(self._replaced)}
 
     def loaded(self) -> dict[str, DataFrame]:
         return dict(self._frames)
@@ -116,7 +122,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
             raise FileNotFoundError(f"table {name} not found under {root}")
         return empty_table(spark, name, rules)
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        # Files of a folder may differ in their columns: take the columns of all of them.
+        raw = spark.read.option("mergeSchema", "true").parquet(path)
     elif fmt == "csv":
         header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])

@@ -1,18 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from serialstock.session import build_session
 
-STOCK_TABLES = (
-    "brands", "categories", "master_skus", "products", "inventory_units", "inventory_log",
-    "unit_returns", "manual_review", "reconciled_items", "untracked_serial_sales",
-    "order_feed", "unit_scans",
-)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "serialstock-tests",
@@ -41,12 +33,3 @@ def medium(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(folder):
-    con = duckdb.connect()
-    for name in STOCK_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

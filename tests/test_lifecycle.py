@@ -311,3 +311,18 @@ def test_master_inserts_prices_and_write_off_ids(spark, tables):
     ids = spark.createDataFrame([(1,), (99,)], "reconciled_id long")
     assert statuses(lc.resolve_reconciled(tables, ids), "reconciled_id") == \
         {1: "resolved", 99: "not_found"}
+
+
+def test_refused_missed_scan_repairs_leave_log_and_reviews_alone(spark, tables):
+    req = spark.createDataFrame(
+        [(1, "WEB-1", "a-1", 9, 1, ["ZZ-UNKNOWN"], None), (2, "WEB-1", "a-1", 9, 3, ["AB0000001"], None),
+         (3, "WEB-5", "a-2+1tb", 9, 2, None, None)],
+        "request_seq long, order_id string, sku string, user_id long, quantity long, "
+        "serials array<string>, product_id long")
+    out = lc.fix_missed_scans(tables, req, NOW)
+    assert {r["request_seq"]: r["status"] for r in out.status.collect()} == {
+        1: "bad_serial", 2: "bad_quantity", 3: "product_missing"}
+    for name in ("inventory_log", "manual_review"):
+        columns = tables[name].columns
+        assert (sorted(out.tables[name].select(columns).collect(), key=repr)
+                == sorted(tables[name].collect(), key=repr))

@@ -110,3 +110,10 @@ def test_natural_key_orders_digit_runs_as_numbers(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     got = [r["id"] for r in df.orderBy(natural_key(F.col("id")), "id").collect()]
     assert got == ["9", "10", "A02", "a2", "A2b", "A10", "B1", "ssd-1"]
+
+
+def test_natural_key_compares_digit_runs_of_any_length(spark):
+    ids = ["A" + "9" * 41, "A1" + "0" * 41, "A" + "0" * 50 + "7"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    assert [r["id"] for r in df.orderBy(natural_key(F.col("id"))).collect()] == [
+        ids[2], ids[0], ids[1]]

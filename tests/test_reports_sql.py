@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import duck
-from helpers import duck_rows, spark_rows
+from helpers import duck, duck_rows, spark_rows
 from serialstock.operators import audit, fulfilment, lookups, stock
 from serialstock.plans import exports, reports
 from serialstock.plans import fulfilment as feed_jobs

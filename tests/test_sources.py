@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def test_feed_json_keeps_unusable_documents_aside(spark, tmp_path):
 def test_scan_stream_equals_batch_and_restarts(spark, small, tmp_path):
     folder = tmp_path / "scans"
     folder.mkdir()
-    os.link(os.path.join(small, "unit_scans.parquet"), folder / "part-0.parquet")
+    shutil.copyfile(os.path.join(small, "unit_scans.parquet"), folder / "part-0.parquet")
     state = str(tmp_path / "state")
     first = scan_intake_stream.run_scan_intake_stream(spark, small, f"{folder}/*.parquet", state)
     batch = intake.scan_intake(spark, small, out=str(tmp_path / "batch"))
@@ -76,3 +77,20 @@ def test_orc_loads_like_parquet(spark, small, tmp_path):
     base.products.write.orc(str(tmp_path / "products"))
     t = load_tables(spark, str(tmp_path), "orc")
     assert sorted(t.products.collect()) == sorted(base.products.collect())
+
+
+def test_files_of_a_folder_may_differ_in_columns(spark, tmp_path):
+    folder = str(tmp_path / "products")
+    spark.createDataFrame([(1, "a")], "product_id long, part_number string").write.parquet(folder)
+    spark.createDataFrame([(2, "b", 2)], "product_id long, part_number string, ssd_id int") \
+        .write.mode("append").parquet(folder)
+    rows = load_tables(spark, str(tmp_path)).products.collect()
+    assert {(r["product_id"], r["ssd_id"]) for r in rows} == {(1, None), (2, 2)}
+
+
+def test_ship_times_need_date_time_and_zone(spark):
+    texts = ["12:30", "T12:30", "2025", "2025-07-11", "2025-07-11T18:00:00", "", None,
+             "2025-07-11T18:00:00Z", "2025-07-11T11:00:00.250-07:00", "2025-07-11 18:00:00+00:00"]
+    feed = spark.createDataFrame([(t,) for t in texts], "shipped_at string")
+    usable = {r["shipped_at"] for r in with_ship_times(feed).filter("usable").collect()}
+    assert usable == set(texts[7:])
