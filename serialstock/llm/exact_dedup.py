@@ -128,8 +128,9 @@ def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     if not clashes.isEmpty():
         recipes = _with_variants(recipes, docs, chunks, clashes, id_bits)
     recipes = stored(recipes, "recipes")
-    groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"),
-                                           F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that both sides of the join are plain shuffles and a hot recipe can be split.
+    groups = stored(recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"),
+                                                  F.count(F.lit(1)).alias("group_size")), "groups")
     return (recipes.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
