@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from serialstock.plans import intake
 from serialstock.sources.csv_format import CSV_OPTIONS
-from serialstock.sources.feed import read_order_feed, split_usable
+from serialstock.sources.feed import read_order_feed, split_usable, with_ship_times
 from serialstock.sources.schemas import TABLE_SCHEMAS
 from serialstock.sources.tables import load_report, load_tables
 from serialstock.streaming import scan_intake_stream
