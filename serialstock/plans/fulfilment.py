@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from serialstock.functions.lineage import cut_lineage
 from serialstock.operators import fulfilment as ff
-from serialstock.operators import sync
+from serialstock.operators import planning, sync
 from serialstock.plans import defaults
 from serialstock.session import new_output_dir
 from serialstock.sources.feed import read_order_feed
@@ -66,6 +66,11 @@ def extract_serials(spark: SparkSession, root: str) -> DataFrame:
     return ff.extract_serials(ff.prepare_feed(_feed(spark, root), load_tables(spark, root).rules))
 
 
+def serial_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Likely units behind the feed's scanned serials that match none."""
+    return planning.serial_corrections(_feed(spark, root), load_tables(spark, root))
+
+
 def expand_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return ff.expand_order_lines(
         ff.prepare_feed(_feed(spark, root), load_tables(spark, root).rules))

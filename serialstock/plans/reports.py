@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serialstock.operators import audit, lookups, stock
+from serialstock.operators import audit, lookups, planning, stock
 from serialstock.plans import defaults
 from serialstock.sources.tables import load_report, load_tables
 
@@ -134,3 +134,16 @@ def stock_aging(spark: SparkSession, root: str,
 
 def sales_velocity(spark: SparkSession, root: str) -> DataFrame:
     return stock.sales_velocity(load_tables(spark, root))
+
+
+def reorder_plan(spark: SparkSession, root: str,
+                 as_of: datetime = defaults.DASHBOARD_NOW) -> DataFrame:
+    return planning.reorder_plan(load_tables(spark, root), as_of)
+
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    return planning.stock_history(load_tables(spark, root))
+
+
+def sold_flag_audit(spark: SparkSession, root: str) -> DataFrame:
+    return planning.sold_flag_audit(load_tables(spark, root))

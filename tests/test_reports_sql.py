@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import duck, duck_rows, spark_rows
-from serialstock.operators import audit, fulfilment, lookups, stock
+from serialstock.operators import audit, fulfilment, lookups, planning, stock
 from serialstock.plans import exports, reports
 from serialstock.plans import fulfilment as feed_jobs
 from serialstock.sources.tables import LOAD_TABLES_SQL
@@ -43,6 +43,10 @@ CASES = {
     "check_serial_counts": (feed_jobs.check_serial_counts, fulfilment.CHECK_SERIAL_COUNTS_SQL),
     "flag_return_orders": (feed_jobs.flag_return_orders, fulfilment.FLAG_RETURN_ORDERS_SQL),
     "component_demand": (feed_jobs.component_demand, fulfilment.COMPONENT_DEMAND_SQL),
+    "reorder_plan": (reports.reorder_plan, planning.REORDER_PLAN_SQL),
+    "stock_history": (reports.stock_history, planning.STOCK_HISTORY_SQL),
+    "serial_corrections": (feed_jobs.serial_corrections, planning.SERIAL_CORRECTIONS_SQL),
+    "sold_flag_audit": (reports.sold_flag_audit, planning.SOLD_FLAG_AUDIT_SQL),
 }
 
 
