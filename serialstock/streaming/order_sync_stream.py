@@ -24,15 +24,18 @@ APPENDED = ("inventory_log", "manual_review")
 
 
 def start_order_sync_stream(spark: SparkSession, root: str, source: str, state_root: str,
-                            now: str, trigger: dict | None = None):
-    """Start the stream; ``trigger`` defaults to one micro-batch per minute."""
+                            now: str | None = None, trigger: dict | None = None):
+    """Start the stream; ``trigger`` defaults to one micro-batch per minute.
+
+    Each batch is judged at the instant it is first tried, or at ``now`` if given.
+    """
     state = BatchState(spark, root, state_root, CHANGED, APPENDED)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
         before = state.tables_before(batch_id)
-        result = sync_orders(with_ship_times(batch), before, now)
+        result = sync_orders(with_ship_times(batch), before, now or state.batch_time(batch_id))
         state.write_batch(batch_id, before, result.tables, result.statuses)
 
     feed = spark.readStream.schema(ORDER_FEED_SCHEMA).parquet(source)

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from serialstock.functions.time import local_wall
 from serialstock.operators.lifecycle import scan_intake
 from serialstock.plans import defaults
 from serialstock.session import new_output_dir
@@ -22,14 +23,19 @@ APPENDED = ("unit_returns",)
 
 
 def start_scan_intake_stream(spark: SparkSession, root: str, source: str, state_root: str,
-                             now: datetime, trigger: dict | None = None):
+                             now: datetime | None = None, trigger: dict | None = None):
+    """Start the stream; each batch is stamped with the business time of its first try.
+
+    ``now`` replaces that time for all batches.
+    """
     state = BatchState(spark, root, state_root, CHANGED, APPENDED)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
         before = state.tables_before(batch_id)
-        outcome = scan_intake(before, batch, now)
+        at = now or local_wall(state.batch_time(batch_id), before.rules.business_zone)
+        outcome = scan_intake(before, batch, at)
         state.write_batch(batch_id, before, outcome.tables, outcome.status)
 
     scans = spark.readStream.schema(UNIT_SCANS_SCHEMA).parquet(source)

@@ -13,6 +13,8 @@ read back as the base table plus every committed batch's new rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -42,6 +44,17 @@ class BatchState:
         return sorted(int(n) for n in list_names(self.spark, f"{self.state_root}/commits")
                       if n.isdigit())
 
+    def batch_time(self, batch_id: int) -> datetime:
+        """The instant at which the batch was first tried, so that a replay decides alike."""
+        path = f"{self.state_root}/times/{batch_id}"
+        if path_exists(self.spark, path):
+            stored = self.spark.read.text(path).first()
+            if stored:  # an attempt lost while writing leaves an empty file
+                return datetime.fromisoformat(stored.value)
+        now = datetime.now(timezone.utc)
+        write_marker(self.spark, path, now.isoformat())
+        return now
+
     def tables_dir(self, batch_id: int) -> str:
         return f"{self.state_root}/tables/batch={batch_id}"
 
@@ -58,12 +71,9 @@ class BatchState:
         frames = {name: conform(self.spark.read.parquet(f"{folder}/{name}"), name)
                   for name in self.changed}
         for name in self.appended:
-            frame = base[name]
-            for b in earlier:
-                path = f"{self.tables_dir(b)}/{name}"
-                if path_exists(self.spark, path):
-                    frame = frame.unionByName(conform(self.spark.read.parquet(path), name))
-            frames[name] = frame
+            added = self.spark.read.schema(base[name].schema).parquet(
+                *[f"{self.tables_dir(b)}/{name}" for b in earlier])
+            frames[name] = base[name].unionByName(conform(added, name))
         return base.with_tables(**frames)
 
     def write_batch(self, batch_id: int, before: Tables, tables: Tables,

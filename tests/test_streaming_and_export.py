@@ -13,6 +13,7 @@ from serialstock.plans import fulfilment as jobs
 from serialstock.sources.export import export_report_csv, snapshot_folder
 from serialstock.sources.tables import load_tables
 from serialstock.streaming import order_sync_stream, shipped_orders_stream
+from serialstock.streaming.state import BatchState
 from serialstock.operators import lookups
 
 
@@ -69,6 +70,15 @@ def test_replayed_batch_rewrites_only_its_own_output(spark, small, tmp_path):
     assert status_counter(state.outputs()) == before
 
 
+def test_batch_keeps_the_time_of_its_first_try(spark, small, tmp_path):
+    state = BatchState(spark, small, str(tmp_path), ())
+    first = state.batch_time(0)
+    assert state.batch_time(1) > first
+    assert BatchState(spark, small, str(tmp_path), ()).batch_time(0) == first
+    (tmp_path / "times" / "2").touch()  # a try that was lost while writing
+    assert state.batch_time(2) == state.batch_time(2) > first
+
+
 def test_shipped_orders_stream_matches_batch_summary(spark, small, tmp_path):
     source = landing(tmp_path, small, "inventory_log")
     out = str(tmp_path / "summary")
