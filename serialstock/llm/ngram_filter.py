@@ -1,14 +1,17 @@
 """Language-model scoring with a log-frequency Bloom filter of n-gram counts.
 
-Counts are gathered from the whole training corpus. Each word pair that is not too
-rare is put into a Bloom filter once per doubling of its count; a scorer finds the
-count again by probing for level after level until one is missing. The filter is
-broadcast, and its size is bounded whatever the corpus: pairs rarer than
-``RAREST_PAIR`` of all tokens are left out, so at most 1 / ``RAREST_PAIR`` entries
-go in. In the same way only words above ``RAREST_WORD`` have their exact counts
-broadcast; the others' counts reach the documents by a join.
-
-Words and pairs are known by 64-bit hashes.
+Counts are gathered from the whole training corpus, and every word and word pair is
+kept. A pair goes into a Bloom filter once per doubling of its count; a scorer finds
+the count again by probing for level after level until one is missing. Words keep
+exact counts.
+
+The model grows with the corpus, so it is stored as a table of segments, each with a
+range of the hashes. Texts are cut into chunks of a few million tokens. A chunk sends
+its distinct words and pairs to their segments, which send the counts back, so a task
+holds one segment or one chunk whatever the size of the corpus.
+
+Words are known by 64-bit hashes and pairs by 48-bit ones, which pack into half the space
+and mistake far fewer pairs for each other than the filter does.
 """
 
 from __future__ import annotations
@@ -18,16 +21,16 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialstock.llm.texts import held_out, read_table, small_batches, stored
 
 FOLDS = 10
-RAREST_WORD, RAREST_PAIR = 2e-7, 2e-8  # shares of all training tokens
 BITS, PROBES = 12, 4  # filter bits and set bits of an entry
-SEGMENT_TOKENS = 2_000_000  # training tokens whose pairs one task counts together
-GATHERED = 4_000_000  # tokens that a task counts before it passes their counts on
+SEGMENT_BYTES = 12_000_000  # bytes of text for each segment of the model
+GATHERED = 4_000_000  # tokens of a chunk
 REMEMBERED = 1_000_000  # words whose hashes a task keeps
 CONTEXT = 300.0  # tokens that a word's general probability weighs against those seen after a word
 BASE_COUNT = 0.1  # added to every word's count
@@ -65,40 +68,39 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; a text's first word follows an ``END``."""
+    """A hash of each token with the one before it; a text's first word follows an ``END``.
+
+    Its last 16 bits are 0.
+    """
     before = np.concatenate([[np.uint64(xxhash.xxh64_intdigest(END))], tokens[:-1]])
-    return mixed(before * ODD[0] + tokens)
+    return mixed(before * ODD[0] + tokens) & np.uint64(2**64 - 2**16)
 
 
-def _counted(docs: DataFrame, count, schema: str) -> DataFrame:
-    """Rows that ``count`` makes of the token hashes of every few million tokens."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, waiting, size = WordHashes(), [], 0
-        for batch in batches:
-            waiting.append(tokens_of(batch.column(0).to_pylist(), hashes)[0])
-            size += len(waiting[-1])
-            if size >= GATHERED:
-                yield count(np.concatenate(waiting))
-                waiting, size = [], 0
-        if waiting:
-            yield count(np.concatenate(waiting))
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their first bytes together, then their second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
 
-    return docs.select("text").mapInArrow(run, schema)
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    rows = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.ascontiguousarray(rows).view(kind).ravel()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): hash and count of every token of the texts."""
-    def count(tokens: np.ndarray) -> pa.RecordBatch:
-        words, n = np.unique(tokens, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)],
-                                          names=["word", "n"])
+def packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, as the steps between them."""
+    return packed(np.diff(hashes, prepend=np.uint64(0)))
 
-    return _counted(docs, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
-def segment_of(pairs: np.ndarray, segments: int) -> np.ndarray:
-    """The pairs' hashes, cut into ``segments`` ranges of equal length."""
-    return ((pairs >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+
+def segment_ends(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """Where each of ``segments`` equal ranges of hashes ends among the sorted ``hashes``."""
+    own = (hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+    return np.searchsorted(own, np.arange(segments, dtype=np.uint64), "right")
 
 
 def probing(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +109,18 @@ def probing(pairs: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return start, mixed(start) | np.uint64(1)
 
 
-def _segment(parts: list[tuple[bytes, bytes]], least: int) -> bytes:
-    """One segment of the filter, from pairs and their counts in several parts."""
-    pairs, place = np.unique(np.frombuffer(b"".join(p for p, _ in parts), np.uint64),
-                             return_inverse=True)
-    n = np.bincount(place, np.frombuffer(b"".join(n for _, n in parts), np.uint32), len(pairs))
-    pairs, levels = pairs[n >= least], np.log2(n[n >= least] / least).astype(np.int64) + 1
+def added(hashes: list[bytes], n: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of several parts with the sums of their counts, without those never counted."""
+    distinct, place = np.unique(np.concatenate([unpacked_hashes(part) for part in hashes]),
+                                return_inverse=True)
+    n = np.concatenate([unpacked(part, np.uint32) for part in n])
+    total = np.bincount(place, n, len(distinct)).astype(np.int64)
+    return distinct[total > 0], total[total > 0]
+
+
+def filter_of(pairs: np.ndarray, n: np.ndarray) -> bytes:
+    """Bloom filter of distinct pairs, each with one entry per doubling of its count."""
+    levels = np.log2(n).astype(np.int64) + 1
     size = -(-max(int(levels.sum()) * BITS, 8) // 8) * 8
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -122,111 +130,146 @@ def _segment(parts: list[tuple[bytes, bytes]], least: int) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-class CountFilter:
-    """All segments together; ``counts`` finds quantised counts by repeated probes."""
-
-    def __init__(self, segments: list[bytes], least: int):
-        self.sizes = np.array([len(s) * 8 for s in segments], np.uint64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bits = np.frombuffer(b"".join(segments), np.uint8)
-        self.least = least
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The middle of each pair's last level present; 0 without any."""
-        levels, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
-        own = segment_of(pairs, len(self.sizes))
-        while len(left):
-            levels[left] = level
-            level += 1
-            start, step = probing(pairs[left], level)
-            for probe in range(PROBES):  # pairs that miss a bit drop out before the next probe
-                bit = (start + np.uint64(probe) * step) % self.sizes[own[left]]
-                bit += self.starts[own[left]]
-                there = (self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)
-                         & 1).astype(bool)
-                left, start, step = left[there], start[there], step[there]
-        return np.where(levels > 0, self.least * 2.0 ** (levels - 1) * 1.25, 0)
-
-
-def pair_filter(docs: DataFrame, total: int) -> CountFilter:
-    """Count all word pairs of the texts, which have ``total`` tokens, into a filter."""
-    segments, least = total // SEGMENT_TOKENS + 1, max(1, int(np.ceil(total * RAREST_PAIR)))
-
-    def count(tokens: np.ndarray) -> pa.RecordBatch:
-        pairs, n = np.unique(pairs_of(tokens), return_counts=True)
-        own, first = np.unique(segment_of(pairs, segments), return_index=True)
-        spans = list(zip(first, [*first[1:], len(pairs)]))
+def levels_in(stored_bits: bytes, pairs: np.ndarray) -> np.ndarray:
+    """Each pair's last level present in the filter; 0 without any."""
+    bits, size = np.frombuffer(stored_bits, np.uint8), np.uint64(len(stored_bits) * 8)
+    levels, left, level = np.zeros(len(pairs), np.uint8), np.arange(len(pairs)), 0
+    while len(left):
+        levels[left] = level
+        level += 1
+        start, step = probing(pairs[left], level)
+        for probe in range(PROBES):  # pairs that miss a bit drop out before the next probe
+            bit = (start + np.uint64(probe) * step) % size
+            there = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)
+                     & 1).astype(bool)
+            left, start, step = left[there], start[there], step[there]
+    return levels
+
+
+def counts_at(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that end at each level."""
+    return np.where(levels > 0, 2.0 ** (levels.astype(float) - 1) * 1.25, 0)
+
+
+def _chunks(docs: DataFrame, segments: int) -> DataFrame:
+    """Chunks of texts: a row with their tokens, and one per segment with what it must count.
+
+    The first has no segment; its tokens are places among the chunk's sorted ``words``.
+    The counts ``word_n`` and ``pair_n`` are those in training texts.
+    """
+    def rows(chunk: int, ids: list, sizes: list, learned: list, tokens: np.ndarray) -> pa.RecordBatch:
+        learned = np.repeat(np.array(learned, bool), sizes)
+        (words, places), (pairs, pair_places) = (
+            np.unique(hashes, return_inverse=True) for hashes in (tokens, pairs_of(tokens)))
+        columns = []
+        for hashes, place in (words, places), (pairs, pair_places):
+            n = np.bincount(place[learned], minlength=len(hashes)).astype(np.uint32)
+            ends = segment_ends(hashes, segments)
+            spans = list(zip([0, *ends[:-1]], ends))
+            columns += [[packed_hashes(hashes[a:b]) for a, b in spans],
+                        [packed(n[a:b]) for a, b in spans]]
+        columns[0].append(packed_hashes(words))
+        none = [None] * segments
         return pa.RecordBatch.from_arrays(
-            [pa.array(own), pa.array([pairs[a:b].tobytes() for a, b in spans], pa.binary()),
-             pa.array([n[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary())],
-            names=["segment", "pairs", "n"])
+            [pa.array([chunk] * (segments + 1), pa.int64()),
+             pa.array([*range(segments), None], pa.int64()), pa.array(columns[0], pa.binary()),
+             *(pa.array([*column, None], pa.binary()) for column in columns[1:]),
+             pa.array([*none, packed(places.astype(np.uint32))], pa.binary()),
+             *(pa.array([*none, column], pa.list_(pa.int64())) for column in (ids, sizes))],
+            names=["chunk", "segment", "words", "word_n", "pairs", "pair_n", "tokens", "doc_ids",
+                   "sizes"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, chunk = WordHashes(), TaskContext.get().partitionId() << 32
+        ids, sizes, learned, waiting = [], [], [], []
+        for batch in batches:
+            tokens, starts = tokens_of(batch.column(1).to_pylist(), hashes)
+            ids += batch.column(0).to_pylist()
+            sizes += np.diff([*starts, len(tokens)]).tolist()
+            learned += batch.column(2).to_pylist()
+            waiting.append(tokens)
+            if sum(map(len, waiting)) >= GATHERED:
+                yield rows(chunk, ids, sizes, learned, np.concatenate(waiting))
+                ids, sizes, learned, waiting, chunk = [], [], [], [], chunk + 1
+        if ids:
+            yield rows(chunk, ids, sizes, learned, np.concatenate(waiting))
+
+    return docs.select("doc_id", "text", ~held_out("doc_id", FOLDS)).mapInArrow(
+        run, "chunk long, segment long, words binary, word_n binary, pairs binary, pair_n binary, "
+             "tokens binary, doc_ids array<long>, sizes array<long>")
+
+
+def _model(parts: DataFrame) -> DataFrame:
+    """Per segment its words with exact counts, and the filter of its pairs."""
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        parts = zip(table["pairs"].to_pylist(), table["n"].to_pylist())
+        words, n = added(table["words"].to_pylist(), table["word_n"].to_pylist())
+        pairs = added(table["pairs"].to_pylist(), table["pair_n"].to_pylist())
         return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()),
-                         "bits": pa.array([_segment(list(parts), least)], pa.binary())})
-
-    built = (_counted(docs, count, "segment long, pairs binary, n binary")
-             .groupBy("segment").applyInArrow(build, "segment long, bits binary").collect())
-    found = {row.segment: bytes(row.bits) for row in built}
-    return CountFilter([found.get(i, bytes(1)) for i in range(segments)], least)
-
-
-class Model:
-    """Word probabilities from exact counts of common words and the filter of pairs."""
-
-    def __init__(self, words: np.ndarray, n: np.ndarray, total: int, distinct: int,
-                 pairs: CountFilter):
-        order = np.argsort(words)
-        self.words, self.n = words[order], n[order].astype(float)
-        self.total, self.pairs = total, pairs
-        self.norm = total + BASE_COUNT * (distinct + 1)
-        rare = distinct - len(words) + 1  # one stands for all unseen words
-        self.rare_n = (total - self.n.sum()) / rare
-
-    def word_counts(self, tokens: np.ndarray) -> np.ndarray:
-        """Exact counts; 0 for the words that aren't common."""
-        if not len(self.words):
-            return np.zeros(len(tokens))
-        place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[place] == tokens, self.n[place], 0)
-
-    def log_probabilities(self, tokens: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it, smoothed with its own."""
-        own = (np.where(n > 0, n, self.rare_n) + BASE_COUNT) / self.norm
-        end = self.word_counts(np.array([xxhash.xxh64_intdigest(END)], np.uint64))
-        before = np.concatenate([end, n[:-1]])
-        together = np.minimum(np.minimum(self.pairs.counts(pairs_of(tokens)), before), n)
-        return np.log10((together + CONTEXT * own) / (before + CONTEXT))
-
-
-def _scored(docs: DataFrame, model: Model) -> DataFrame:
-    """Per row its scores, with the hashes of the words whose counts are still to be added."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        model, hashes = shared.value, WordHashes()
-        for batch in batches:
-            tokens, starts = tokens_of(batch.column("text").to_pylist(), hashes)
-            if not len(starts):
-                continue
-            n = model.word_counts(tokens)
-            common = n > 0
-            base = np.where(common, np.log10((n + BASE_COUNT) / model.norm), 0)
-            rare_before = np.concatenate([[0], np.cumsum(~common)])[[*starts, len(tokens)]]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("row"), batch.column("doc_id"),
-                pa.array(np.diff([*starts, len(tokens)])),
-                pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                pa.array(np.add.reduceat(base, starts)),
-                pa.array(np.add.reduceat(model.log_probabilities(tokens, n), starts)),
-                pa.ListArray.from_arrays(rare_before.astype(np.int32),
-                                         tokens[~common].view(np.int64)),
-            ], names=["row", "doc_id", "n_tokens", "n_common", "common_score", "score", "rare"])
-
-    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, n_common long, common_score double, "
-             "score double, rare array<long>")
+                         "known": pa.array([words.tobytes()], pa.binary()),
+                         "n": pa.array([n.tobytes()], pa.binary()),
+                         "bits": pa.array([filter_of(*pairs)], pa.binary()),
+                         "total": pa.array([int(n.sum())], pa.int64()),
+                         "distinct": pa.array([len(n)], pa.int64())})
+
+    return parts.select("segment", "words", "word_n", "pairs", "pair_n").groupBy("segment").applyInArrow(
+        build, "segment long, known binary, n binary, bits binary, total long, distinct long")
+
+
+def _looked_up(parts: DataFrame, model: DataFrame) -> DataFrame:
+    """Counts of each part's words and levels of its pairs, in the part's order."""
+    def look_up(parts: pa.Table, model: pa.Table) -> pa.Table:
+        known, n = (np.frombuffer(model[name][0].as_py(), kind)
+                    for name, kind in (("known", np.uint64), ("n", np.int64)))
+        asked = [[unpacked_hashes(part) for part in parts[name].to_pylist()]
+                 for name in ("words", "pairs")]
+        words, pairs = map(np.concatenate, asked)
+        place = np.searchsorted(known, words)
+        there = np.append(known, np.uint64(0))[place] == words
+        found = (np.where(there & (place < len(known)), np.append(n, 0)[place], 0),
+                 levels_in(model["bits"][0].as_py(), pairs))
+        columns = []
+        for values, part in zip(found, asked):
+            ends = np.cumsum([len(hashes) for hashes in part])
+            columns.append(pa.array([packed(values[a:b]) for a, b in zip([0, *ends[:-1]], ends)],
+                                    pa.binary()))
+        return pa.table([parts["chunk"], parts["segment"], *columns],
+                        names=["chunk", "segment", "n", "levels"])
+
+    return (parts.select("segment", "chunk", "words", "pairs").groupBy("segment")
+            .cogroup(model.select("segment", "known", "n", "bits").groupBy("segment"))
+            .applyInArrow(look_up, "chunk long, segment long, n binary, levels binary"))
+
+
+def log_probabilities(n: np.ndarray, together: np.ndarray, norm: float) -> np.ndarray:
+    """log10 of each token's probability after the one before it, smoothed with its own.
+
+    ``n`` has the tokens' counts and ``together`` those of the pairs that they end. The
+    last token is an ``END``, as is the one before the first.
+    """
+    before = np.roll(n, 1)
+    together = np.minimum(np.minimum(together, before), n)
+    return np.log10((together + CONTEXT * (n + BASE_COUNT) / norm) / (before + CONTEXT))
+
+
+def _scored(texts: DataFrame, found: DataFrame, norm: float) -> DataFrame:
+    """Scores of all texts of the chunks, from the counts found for each chunk."""
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("segment")
+        n, levels = (np.concatenate([unpacked(part, kind) for part in found[name].to_pylist()])
+                     for name, kind in (("n", np.int64), ("levels", np.uint8)))
+        sizes = np.array(texts["sizes"][0].as_py(), np.int64)
+        places = unpacked(texts["tokens"][0].as_py(), np.uint32)
+        tokens = unpacked_hashes(texts["words"][0].as_py())[places]
+        together = counts_at(levels)[np.unique(pairs_of(tokens), return_inverse=True)[1]]
+        n, starts = n[places], np.cumsum(sizes) - sizes
+        return pa.table({
+            "doc_id": pa.array(texts["doc_ids"][0].as_py(), pa.int64()), "n_tokens": pa.array(sizes),
+            "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)),
+            "base_score": pa.array(np.add.reduceat(np.log10((n + BASE_COUNT) / norm), starts)),
+            "score": pa.array(np.add.reduceat(log_probabilities(n, together, norm), starts))})
+
+    return texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -240,23 +283,17 @@ def language_scores(docs: DataFrame) -> DataFrame:
     counted. An empty table gives an empty result.
     """
     small_batches(docs.sparkSession)
-    learn = docs.where(~held_out("doc_id", FOLDS))
-    counts = stored(word_counts(learn), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    common = counts.where(F.col("n") >= max(1.0, total * RAREST_WORD)).toPandas()
-    norm = total + BASE_COUNT * (distinct + 1)
-    model = Model(common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64),
-                  total, distinct, pair_filter(learn, total))
-    scored = stored(_scored(docs, model), "language-scores")
-    n = F.coalesce("n", F.lit(0))
-    rest = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10((n + BASE_COUNT) / norm)).alias("rare_score"),
-                                F.count("n").alias("n_rare")))
-    return scored.join(rest, "row", "left").select(
-        "doc_id", held_out("doc_id", FOLDS).alias("held_out"), "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = stored(_chunks(docs, size // SEGMENT_BYTES + 1), "text-chunks")
+    parts = chunks.where("segment is not null")
+    model = stored(_model(parts), "language-model")
+    total, distinct = model.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("total", "distinct"))
+                                ).first()
+    texts = chunks.where("segment is null").select("chunk", "words", "tokens", "doc_ids", "sizes")
+    scored = _scored(texts, _looked_up(parts, model), total + BASE_COUNT * (distinct + 1))
+    return scored.select(
+        "doc_id", held_out("doc_id", FOLDS).alias("held_out"), "n_tokens", "n_known",
+        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_language_scores(spark: SparkSession, root: str) -> DataFrame:

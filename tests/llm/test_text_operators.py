@@ -167,11 +167,18 @@ def test_language_scores_use_word_order(spark):
 def test_counts_are_found_again_to_a_factor_of_two():
     pairs = np.random.default_rng(1).integers(0, 2 ** 63, 2000).astype(np.uint64)
     n = np.arange(1, 2001, dtype=np.uint32)
-    found = ngram_filter.CountFilter(
-        [ngram_filter._segment([(pairs.tobytes(), n.tobytes())], 1)], 1).counts(pairs)
+    found = ngram_filter.counts_at(ngram_filter.levels_in(ngram_filter.filter_of(pairs, n), pairs))
     assert np.mean((found >= n / 2) & (found <= n * 2)) > 0.98
 
 
+def test_a_single_pair_of_rare_words_counts_in_a_large_corpus(spark):
+    common = spark.range(60).selectExpr("id doc_id", "repeat('ba ko mi te ', 25000) text")
+    rare = spark.createDataFrame([(1001, "zorg quib")], common.schema)
+    found = by_id(ngram_filter.language_scores(common.union(rare)))[1001]
+    assert found.train_tokens > 5_000_000 and not found.held_out
+    assert found.score > found.base_score + 2
+
+
 def test_planted_items_are_found_and_clean_texts_left_alone(spark, none):
     item = "Which of the words stands in the middle of the long list? The answer is kodar mivi."
     rows = [(1, f"{prose(1, 200)} {item.upper()} {prose(2, 200)}"), (2, prose(1, 400)), (3, None),
