@@ -21,15 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from serialstock.llm.labelled_pages import PAGES
 from serialstock.llm.texts import map_texts, read_table
 
-# A comment, an element whose inside is no text, a tag, or another declaration.
+# A comment, an empty drawing, an element whose inside is no text of the page, a tag, or another
+# declaration.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|head|template|noscript|iframe|svg|math|object)\b"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<=/)>"
+    r"|<(?P<raw>script|style|title|template|noscript|iframe|svg|annotation-xml|annotation|object)\b"
     r".*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"
     r"(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\b(keep|drop)(?=[\s>]|$)""", re.I)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+")
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
+FORMULA = frozenset("math semantics maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded "
+                    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+                    "mtd mtext mtr munder munderover".split())
+INLINE = FORMULA | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
+IN_HEAD = frozenset("head base link meta".split())  # any other element ends an unclosed head
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when the key begins, and where the search for them stops.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -61,7 +67,7 @@ def parse(html: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
     class, an id or a role. Unclosed and crossing tags are settled as browsers do.
     """
     elements, blocks, open_tags, at = [Element("page", -1, [], False)], [[]], [("page", 0)], 0
-    links = 0
+    links, in_head = 0, False
 
     def add(text: str) -> None:
         if text and (text := unescape(text)):
@@ -76,6 +82,9 @@ def parse(html: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
         if not token["tag"]:
             continue
         tag = token["tag"].lower()
+        in_head = tag in IN_HEAD and (in_head or tag == "head") and not token["end"]
+        if in_head or tag == "head":
+            continue
         if tag == "br":
             blocks[-1].append((open_tags[-1][1], " "))
             continue
@@ -101,12 +110,12 @@ def parse(html: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
         for attribute, value, mark in MARKS.findall(token["attributes"]):
             names += [word.lower() for word in NAME_WORDS.findall(value)] if attribute else []
             keep = mark == "keep" if mark else keep
-        if tag in INLINE and not names:
+        if tag in FORMULA or tag in INLINE and not names:
             own = parent
         else:
             own = len(elements)
             elements.append(Element(tag, parent, names, keep))
-        if tag not in VOID:
+        if tag not in VOID and not (tag in FORMULA and token["attributes"].endswith("/")):
             open_tags.append((tag, own))
             links += tag == "a"
     add(html[at:])

@@ -238,6 +238,18 @@ def test_main_text_without_page_furniture(spark):
     assert found[1].n_chars == len(found[1].text) and found[2].text == found[3].text == ""
 
 
+@pytest.mark.parametrize("head", ["<head><title>T</title><meta charset=utf-8>",
+                                  "<head><title>T</title><script>'<div>'</script></head>"])
+def test_main_text_after_an_open_head_and_empty_drawings_with_formulas(head):
+    page = (f"<html>{head}<body><div class='post'><h1>Sums</h1><p>First text read by people <svg a='>'/> and "
+            "<math/>goes on<p>The well known formula <math class='x'><mi>a</mi><mo>=</mo><mn>2</mn>"
+            "<annotation>a=2</annotation></math> is part of the long text</div></body></html>")
+    for html in page, page.replace("<body>", ""):
+        assert html_content.trained_model().text(html) == (
+            "Sums\nFirst text read by people and goes on\n"
+            "The well known formula a=2 is part of the long text")
+
+
 def test_quotes_link_to_their_source_and_go(spark):
     rows = [(1, 0, "a", "Shall we meet?\nOr call"), (1, 1, "b", "A. wrote:\n> Shall we meet?\nYes"),
             (1, 2, "c", "> > Shall we  MEET?\n> Yes\nMe too"), (1, 3, "d", "> Or call\nCall"),
