@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import drop_ids, read_table, small_batches
+from serialstock.llm.texts import ROW, drop_rows, read_table, small_batches
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 BLOCKS = 128  # blocks that an index's items are cut into at most
@@ -172,7 +172,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a test item; columns stay as they are."""
-    return drop_ids(docs, contaminated_documents(docs, benchmark))
+    return drop_rows(docs, lambda rows: contaminated_documents(
+        rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark).withColumnRenamed("doc_id", ROW))
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

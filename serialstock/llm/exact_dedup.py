@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import drop_ids, map_texts, read_table, stored
+from serialstock.llm.texts import ROW, drop_rows, map_texts, read_table, stored
 
 SHORTEST, LONGEST, MEAN_BITS = 1024, 32768, 12  # bytes of a chunk; a cut every 2**12 on average
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -74,8 +74,8 @@ def _recipes(docs: DataFrame, id_bits: int) -> DataFrame:
                 pa.array([[_identify(chunk, id_bits) for chunk in chunks_of(text)]
                           for text in lowered], pa.list_(pa.int64()))]
 
-    return map_texts(docs, ["doc_id"], "text", recipes,
-                     "doc_id long, text_sha256 string, recipe array<long>")
+    return map_texts(docs, ["doc_id", ROW], "text", recipes,
+                     f"doc_id long, {ROW} long, text_sha256 string, recipe array<long>")
 
 
 def _with_variants(recipes: DataFrame, docs: DataFrame, chunks: DataFrame, clashes: DataFrame,
@@ -121,6 +121,12 @@ def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     empty result. ``id_bits`` shortens the chunk identifiers; the result does
     not depend on it.
     """
+    return (_copies(docs.select("doc_id", "text", F.lit(0).cast("long").alias(ROW)), id_bits)
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+
+
+def _copies(docs: DataFrame, id_bits: int = 64) -> DataFrame:
+    """As ``exact_duplicates``, with ``ROW``, which settles what is kept of rows with one doc_id."""
     recipes = _recipes(docs, id_bits)
     chunks = _distinct_chunks(docs, id_bits)
     clashes = stored(chunks.groupBy("chunk_id").count().where("count > 1").select("chunk_id"),
@@ -129,16 +135,16 @@ def exact_duplicates(docs: DataFrame, id_bits: int = 64) -> DataFrame:
         recipes = _with_variants(recipes, docs, chunks, clashes, id_bits)
     recipes = stored(recipes, "recipes")
     # Stored, so that both sides of the join are plain shuffles and a hot recipe can be split.
-    groups = stored(recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"),
+    groups = stored(recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", ROW)).alias("last"),
                                                   F.count(F.lit(1)).alias("group_size")), "groups")
     return (recipes.join(groups, "recipe")
-            .select("doc_id", "keep_id", "group_size",
-                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+            .select(ROW, "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size",
+                    F.struct("doc_id", ROW).eqNullSafe(F.col("last")).alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Of equal texts, keep the row with the largest doc_id; columns stay as they are."""
-    return drop_ids(docs, exact_duplicates(docs).where("not kept"))
+    """Of equal texts, keep one row, with the largest doc_id; columns stay as they are."""
+    return drop_rows(docs, lambda rows: _copies(rows).where("not kept"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import drop_ids, held_out, map_texts, read_table, stored
+from serialstock.llm.texts import ROW, drop_rows, held_out, map_texts, read_table, stored
 
 SAMPLE = 20_000  # positives, and unlabelled documents, that a model is fitted on at most
 FOLDS = 5
@@ -44,11 +44,12 @@ def style(text: bytes) -> list[float]:
 
 
 def style_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, features) of each whole text."""
+    """(doc_id, ROW, features) of each whole text."""
     def run(texts: list[bytes]) -> list[pa.Array]:
         return [pa.array([style(text) for text in texts], pa.list_(pa.float64()))]
 
-    return map_texts(docs, ["doc_id"], "text", run, "doc_id long, features array<double>")
+    return map_texts(docs, ["doc_id", ROW], "text", run,
+                     f"doc_id long, {ROW} long, features array<double>")
 
 
 class Network:
@@ -130,6 +131,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     scored like any other; repeated rows are each returned. Without positives
     or unlabelled text to learn from, every score is 1: nothing is judged bad.
     """
+    return _row_scores(docs.select("doc_id", "text", F.lit(0).cast("long").alias(ROW)), labels, sample,
+                       prior).drop(ROW)
+
+
+def _row_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
+                prior: float | None = None) -> DataFrame:
+    """As ``quality_scores``, with ``ROW``."""
     features = stored(style_features(docs), "style").withColumn(
         "held_out", held_out("doc_id", FOLDS))
     learn = features.where("not held_out")
@@ -150,16 +158,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
             inputs = np.array(batch.column("features").to_pylist())
             scores = model.scores(inputs) if model and len(inputs) else np.ones(len(inputs))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(scores, pa.float64())],
-                names=["doc_id", "held_out", "score"])
+                [*(batch.column(name) for name in (ROW, "doc_id", "held_out")),
+                 pa.array(scores, pa.float64())], names=[ROW, "doc_id", "held_out", "score"])
 
-    scored = features.mapInArrow(run, "doc_id long, held_out boolean, score double")
+    scored = features.mapInArrow(
+        run, f"{ROW} long, doc_id long, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows predicted to be of low quality; columns stay as they are."""
-    return drop_ids(docs, quality_scores(docs, labels).where("predicted = 0"))
+    return drop_rows(docs, lambda rows: _row_scores(rows, labels).where("predicted = 0"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

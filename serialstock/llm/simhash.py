@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serialstock.llm.components import connected_components
-from serialstock.llm.texts import drop_ids, map_texts, read_table, stored
+from serialstock.llm.texts import ROW, drop_rows, map_texts, read_table, stored
 
 SEED = 42
 
@@ -47,12 +47,12 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, bits): each text's fingerprint as a signed long."""
+    """(doc_id, ROW, bits): each text's fingerprint as a signed long."""
     def run(texts: list[bytes]) -> list[pa.Array]:
         values = np.array([fingerprint(text, shingle) for text in texts], np.uint64)
         return [pa.array(values.view(np.int64))]
 
-    return map_texts(docs, ["doc_id"], "text", run, "doc_id long, bits long")
+    return map_texts(docs, ["doc_id", ROW], "text", run, f"doc_id long, {ROW} long, bits long")
 
 
 def ball(radius: int) -> list[int]:
@@ -89,22 +89,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     group of null ids only has a null component_id. An empty table gives an
     empty result.
     """
+    return (_versions(docs.select("doc_id", "text", F.lit(0).cast("long").alias(ROW)), shingle, distance)
+            .select("doc_id", "fingerprint", "component_id"))
+
+
+def _versions(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """As ``near_duplicates``, with ``ROW`` and ``kept``: true for one row of each group."""
     found = stored(fingerprints(docs, shingle), "fingerprints")
-    values = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    values = found.groupBy("bits").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first_row"))
     reached = connected_components(close_links(values, distance))
     labelled = (values.join(reached, F.col("bits") == F.col("node"), "left")
-                .select("bits", "first_id", F.coalesce("component", "bits").alias("component")))
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = labelled.join(firsts, "component").select("bits", "component_id")
+                .select("bits", "first_row", F.coalesce("component", "bits").alias("component")))
+    firsts = labelled.groupBy("component").agg(F.min("first_row").alias("first"))
+    classes = labelled.join(firsts, "component").select("bits", "first")
     return (found.join(classes, "bits")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+            .select(ROW, "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+                    F.col("first.doc_id").alias("component_id"),
+                    (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                     & (F.col(ROW) == F.col(f"first.{ROW}"))).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates; columns stay as they are."""
-    groups = near_duplicates(docs, shingle, distance)
-    return drop_ids(docs, groups.where("doc_id != component_id"))
+    """Keep one row of each group of near duplicates, with the smallest doc_id; columns stay."""
+    return drop_rows(docs, lambda rows: _versions(rows, shingle, distance).where("not kept"))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from serialstock.session import new_output_dir
 
 ROWS_PER_BATCH = 500
+ROW = "row_number_"  # unique number of a row, where rows are told apart
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,6 +63,11 @@ def held_out(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
 
 
-def drop_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; null ids always stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``ROW`` is in what ``dropped`` makes of the numbered rows.
+
+    Each row stands for itself, whether or not others share its ``doc_id`` or it has none.
+    The numbers are stored with the rows, as a second run could deal them differently.
+    """
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    return rows.join(dropped(rows).select(ROW), ROW, "left_anti").select(*docs.columns)

@@ -261,6 +261,20 @@ def test_quotes_link_to_their_source_and_go(spark):
                      (2, 5): (0, 0, "")}
 
 
+def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
+    item = "Which of the words stands in the middle of the long list? The answer is kodar mivi."
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(3)),
+            (2, prose(2)), (3, item), (3, prose(4)), (None, item)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    once = [(1, prose(1)), (2, prose(2)), (None, prose(3)), (3, item), (3, prose(4))]
+    assert Counter(map(tuple, exact_dedup.drop_exact_duplicates(texts).collect())) == Counter(once)
+    once[1] = (1, prose(2))
+    assert Counter(map(tuple, simhash.drop_near_duplicates(texts).collect())) == Counter(once)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    clean = decontamination.drop_contaminated(texts, items).collect()
+    assert Counter(map(tuple, clean)) == Counter(row for row in rows if row[1] != item)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small):
     import corpus_pipeline
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
