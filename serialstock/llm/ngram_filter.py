@@ -25,29 +25,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import held_out, read_table, small_batches, stored
+from serialstock.llm.texts import WordHashes, held_out, mixed, read_table, small_batches, stored
 
 FOLDS = 10
 BITS, PROBES = 12, 4  # filter bits and set bits of an entry
 SEGMENT_BYTES = 12_000_000  # bytes of text for each segment of the model
 GATHERED = 4_000_000  # tokens of a chunk
-REMEMBERED = 1_000_000  # words whose hashes a task keeps
 CONTEXT = 300.0  # tokens that a word's general probability weighs against those seen after a word
 BASE_COUNT = 0.1  # added to every word's count
 END = b"\n"  # the token after a text's last word; no word has white space
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
-class WordHashes(dict):
-    """Word to 64-bit hash, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = xxhash.xxh64_intdigest(word)
-        return self[word]
-
-
 def tokens_of(texts: Iterable[str | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all the texts' tokens, one text after the other, and where each text's begin.
 
@@ -62,11 +51,6 @@ def tokens_of(texts: Iterable[str | None], hashes: WordHashes) -> tuple[np.ndarr
             np.array(starts, np.int64))
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(32)) * ODD[1]
-    return values ^ values >> np.uint64(29)
-
-
 def pairs_of(tokens: np.ndarray) -> np.ndarray:
     """A hash of each token with the one before it; a text's first word follows an ``END``.
 

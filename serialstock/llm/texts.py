@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialstock.session import new_output_dir
 
 ROWS_PER_BATCH = 500
+REMEMBERED = 300_000  # words whose hashes a task keeps
 ROW = "row_number_"  # unique number of a row, where rows are told apart
 
 
@@ -71,3 +74,19 @@ def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> Dat
     """
     rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
     return rows.join(dropped(rows).select(ROW), ROW, "left_anti").select(*docs.columns)
+
+
+class WordHashes(dict):
+    """Word to 64-bit hash, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = xxhash.xxh64_intdigest(word)
+        return self[word]
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit numbers whose bits all depend on those of ``values``."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return values ^ values >> np.uint64(29)
