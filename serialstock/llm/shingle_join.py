@@ -4,8 +4,8 @@ Similar texts are put into groups first, and a token-group matrix tells which gr
 shingle at all. A text is compared with the texts of another group only if enough of its
 shingles occur in the union of that group's sets.
 
-Two sets that are similar enough share a shingle among the first few of each, in any order
-common to all sets. Shingles of passages that very many texts share come last in that
+Two sets that are similar enough share a number of shingles among the first of each, in any
+order common to all sets. Shingles of passages that very many texts share come last in that
 order, so texts rarely meet because of them. How often a shingle occurs is only known
 roughly, in a table of fixed size; this moves the work, never the result.
 """
@@ -21,27 +21,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serialstock.llm.components import connected_components
-from serialstock.llm.texts import ROW, WordHashes, mixed, read_table, small_batches, stored
+from serialstock.llm.texts import ROW, mixed, read_table, small_batches, stored, word_hashes
 from serialstock.session import shuffle_partitions
 
 SHINGLE, PERCENT = 4, 85
 TABLE_BITS = 27  # the table of frequent shingles has 2**27 places
 RANGES = 1024  # pieces in which that table is added up
+EXTRA = 5  # percent of a set by which its first shingles are more than needed to share one
 UNION = 50_000  # shingles of the sets whose union is compared at once
-STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = 0x9E3779B97F4A7C15
 
 
-def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
+def shingles(text: bytes, size: int) -> np.ndarray:
     """The text's distinct shingles as sorted 64-bit hashes; one for all words if they are too few."""
-    words = text.lower().split()
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    words = word_hashes(text)
     size = min(size, len(words))
     if not size:
-        return h
-    found = np.full(len(h) - size + 1, size, np.uint64)
+        return words
+    found = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
-        found = mixed(found * STEP + h[i:len(h) - size + 1 + i])
-    return np.unique(found)
+        found += words[i:len(words) - size + 1 + i] * np.uint64(pow(STEP, i + 1, 2**64))
+    found = np.sort(mixed(found))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _places(found: np.ndarray) -> np.ndarray:
@@ -53,9 +54,8 @@ def _map_sets(docs: DataFrame, size: int, function, schema: str) -> DataFrame:
     small_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         yield from function(
-            [(doc_id, shingles(text or b"", size, hashes)) for doc_id, text in
+            [(doc_id, shingles(text or b"", size)) for doc_id, text in
              zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist())]
             for batch in batches)
 
@@ -117,8 +117,8 @@ def _set_key(found: np.ndarray) -> bytes:
 def _starts(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Each text's set: its key, size, and first shingles, of which ``rare`` are not frequent.
 
-    A set similar to another shares at least ``percent`` of its own shingles with it, so one of
-    those it shares is among the first ones kept here.
+    A set similar to another lacks at most 100 - ``percent`` of its own shingles there, so it
+    shares all but that many of its first ones.
     """
     table = docs.sparkSession.sparkContext.broadcast(frequent_places(docs, size))
 
@@ -127,7 +127,8 @@ def _starts(docs: DataFrame, size: int, percent: int) -> DataFrame:
             keys, rare, starts = [], [], []
             for _, found in batch:
                 frequent = bits_at(table.value, _places(found))
-                length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+                n = len(found)
+                length = n - -(-percent * n // 100) + 1 + EXTRA * n // 100 if n else 0
                 first = np.concatenate([found[~frequent], found[frequent]])[:length]
                 keys.append(_set_key(found))
                 rare.append(min(int((~frequent).sum()), length))
@@ -185,6 +186,11 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _least_shared(n: str, percent: int) -> Column:
+    """How many of its first shingles a set of size ``n`` shares with those of any similar set."""
+    return 1 + F.floor(F.col(n) * (EXTRA * percent) / 10_000)
+
+
 def _fits(a: str, b: str, percent: int) -> Column:
     """Whether sets of these sizes can be similar."""
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
@@ -207,14 +213,14 @@ def _meetings(nodes: DataFrame) -> DataFrame:
             .select("token", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")))
 
 
-def _hub_pairs(meetings: DataFrame) -> DataFrame:
-    """Distinct pairs of sets and the hubs they meet, and of a shingle's hubs and the smallest of them."""
+def _hub_pairs(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets and the hubs they often meet, and of hubs and the smallest of them."""
     hubs = meetings.select("token", F.col("hub").alias("node"), F.col("hub_n").alias("n")).distinct()
     top = hubs.groupBy("token").agg(F.min(F.struct("node", "n")).alias("top"))
     return (meetings.union(hubs.join(top, "token").select("token", "node", "n", "top.node", "top.n"))
-            .where(F.col("node") != F.col("hub"))
-            .select(F.col("node").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"),
-                    F.col("hub_n").alias("n_b")).distinct())
+            .where((F.col("node") != F.col("hub")) & _fits("n", "hub_n", percent))
+            .groupBy(F.col("node").alias("a"), F.col("hub").alias("b"), "n").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= _least_shared("n", percent)).select("a", "b"))
 
 
 def _links_between(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -224,10 +230,12 @@ def _links_between(meetings: DataFrame, sets: DataFrame, groups: DataFrame, perc
     """
     size = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     ranked = groups.join(size, "group").select("node", F.struct("members", "group").alias("group"))
-    listed = meetings.select("token", "node").join(ranked, "node")
+    listed = meetings.select("token", "node", "n").join(ranked, "node")
     matrix = listed.select("token", F.col("group").alias("other")).distinct()
     queries = stored(listed.join(matrix, "token").where("group < other")
-                     .select("node", "group", "other").distinct(), "shingle-queries")
+                     .groupBy("node", "n", "group", "other").agg(F.count(F.lit(1)).alias("shared"))
+                     .where(F.col("shared") >= _least_shared("n", percent))
+                     .select("node", "group", "other"), "shingle-queries")
     members = (sets.join(ranked.withColumnRenamed("group", "other"), "node")
                .join(queries.select("other").distinct(), "other", "left_semi"))
     blocks = members.groupBy("other").agg(F.ceil(F.sum("n") / UNION).alias("blocks"))
@@ -268,13 +276,12 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     keys = stored(keys, "shingle-sets")
     nodes = texts.join(keys.select("node"), F.col(ROW) == F.col("node"), "left_semi")
     meetings = stored(_meetings(nodes.withColumnRenamed(ROW, "node")), "shingle-meetings")
-    pairs = stored(_hub_pairs(meetings), "shingle-pairs")
-    wanted = keys.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(),
-                       "node", "left_semi")
-    sets = stored(_sets(docs, size, wanted.select("node", "set_key")), "whole-sets")
-
-    close = pairs.where(_fits("n_a", "n_b", percent)).select("a", "b")
-    reached = connected_components(_similar(close, sets, percent))
+    often = (meetings.groupBy("node", "n").agg(F.count(F.lit(1)).alias("shared"))
+             .where(F.col("shared") >= _least_shared("n", percent)))
+    wanted = stored(keys.join(often, "node", "left_semi").select("node", "set_key"), "wanted-sets")
+    meetings = meetings.join(wanted, "node", "left_semi").select(*meetings.columns)
+    sets = stored(_sets(docs, size, wanted), "whole-sets")
+    reached = connected_components(_similar(_hub_pairs(meetings, percent), sets, percent))
     groups = stored(sets.select("node").join(reached, "node", "left").select(
         "node", F.coalesce("component", "node").alias("group")), "shingle-groups")
     joined = connected_components(_links_between(meetings, sets, groups, percent))

@@ -7,7 +7,9 @@ up to gigabytes in one Python worker.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,3 +92,30 @@ def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit numbers whose bits all depend on those of ``values``."""
     values = (values ^ values >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
     return values ^ values >> np.uint64(29)
+
+
+PIECE = 1_000_000  # bytes of a text that are looked at together
+WHITE = re.compile(rb"[\t-\r ]")
+LETTERS = np.array([b | 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64) + np.uint64(1)
+IS_WHITE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
+BASE = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2**``bits`` powers of ``BASE`` and of its inverse, in 64-bit arithmetic."""
+    return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(2**bits - 1, base, np.uint64))])
+                 for base in (BASE, pow(BASE, -1, 2**64)))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word in turn. A-Z are lower-cased and words end at ASCII white space."""
+    if len(text) > PIECE and (cut := WHITE.search(text, PIECE)):
+        return np.concatenate([word_hashes(text[:cut.start()]), word_hashes(text[cut.end():])])
+    data = np.frombuffer(text, np.uint8)
+    white = np.concatenate([[True], IS_WHITE[data], [True]])
+    starts = np.flatnonzero(white[:-2] & ~white[1:-1])
+    ends = np.flatnonzero(~white[1:-1] & white[2:]) + 1
+    powers, inverse = _powers(max(len(data), 2**14).bit_length())
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(LETTERS[data] * powers[:len(data)])])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
