@@ -120,3 +120,18 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str, flag: str) -> Dat
               .withColumn(flag, F.coalesce(F.col(order_col) == F.col("_first_ord"),
                                            F.lit(False)))
               .drop("_first_ord"))
+
+
+def numbered_copies(df: DataFrame, quantity: str, number: str, block: int = 100_000) -> DataFrame:
+    """Each row ``quantity`` times, numbered from 1; rows without a positive quantity vanish.
+
+    Large quantities are first cut into blocks, which are dealt over the tasks and expanded
+    there, so one row never has to grow into millions in a single task.
+    """
+    start = F.col("_block") * block
+    blocks = df.filter(F.col(quantity) > 0).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                       F.floor((F.col(quantity) - 1) / block).cast("bigint"))))
+    dealt = blocks.repartition(shuffle_partitions(df.sparkSession), *blocks.columns)
+    return dealt.withColumn(number, F.explode(F.sequence(
+        start + 1, F.least(start + block, F.col(quantity).cast("bigint"))))).drop("_block")

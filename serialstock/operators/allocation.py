@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.functions.ordinals import (
-    flag_first, global_rank, prefix_scan, with_fresh_ids, with_slot_ids,
+    flag_first, global_rank, numbered_copies, prefix_scan, with_fresh_ids, with_slot_ids,
 )
 from serialstock.functions.joins import flag_by_key
 from serialstock.operators.stock import component_availability
@@ -66,11 +66,10 @@ def allocate_fifo(demand: DataFrame, t: Tables, ssd_id: int | None = None,
     supply = ssd_supply(t, ssd_id)
     total = supply.count()
     d = _intervals(demand)
-    slots = (d.filter(F.col("_start") < F.lit(total))
-             .select("demand_id", "order_id", "event_time", "_ord",
-                     F.explode(F.sequence(F.col("_start") + 1,
-                                          F.least(F.col("_end"), F.lit(total))))
-                     .alias("seq")))
+    filled = F.least(F.col("_end"), F.lit(total)) - F.col("_start")
+    slots = (numbered_copies(d.select("demand_id", "order_id", "event_time", "_ord", "_start",
+                                      filled.alias("_filled")), "_filled", "_i")
+             .withColumn("seq", F.col("_start") + F.col("_i")))
     alloc = slots.join(supply, "seq").select(
         "demand_id", "order_id", "unit_id", "serial_number", "seq", "event_time")
     got = alloc.groupBy("demand_id").agg(F.count(F.lit(1)).alias("allocated"))
@@ -160,7 +159,7 @@ def add_soft_quantities(t: Tables, adds: DataFrame, created_at: Column) -> DataF
                            t.untracked_serial_sales, "id")
     fresh = fresh.select("id", "product_id", "order_id", F.col("_add").cast("bigint")
                          .alias("quantity"), F.col("_at").alias("created_at"))
-    return updated.unionByName(fresh)
+    return updated.unionByName(fresh, allowMissingColumns=True)
 
 
 def soft_failure_metadata(ssd_id: Column, requested: Column, allocated: Column,

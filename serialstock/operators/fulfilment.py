@@ -2,8 +2,8 @@
 
 The stages can be used alone or through ``sync_orders``, which applies a
 whole batch of feed documents as if they were taken one at a time in order
-(ship instant, number, notes): each document sees the sales posted by the
-documents before it. Statuses, first match wins: ``not_shipped``, ``late``,
+(ship instant, number, notes, allocations): each document sees the sales
+posted by the documents before it. Statuses, first match wins: ``not_shipped``, ``late``,
 ``already_processed``, ``malformed``, ``count_mismatch``, ``serial_not_found``
 or ``serial_sold`` (whichever the first bad serial is), ``accepted``.
 
@@ -40,8 +40,8 @@ def prepare_feed(feed: DataFrame, rules: Rules) -> DataFrame:
     """Feed documents with parsed ship times, serials, lines, counts and landing order.
 
     ``landed_seq`` numbers documents in the order they were landed (file and
-    row order of the scan); it breaks ties between documents that agree on
-    ship instant, number and notes. Apply this right after reading.
+    row order of the scan); it only tells equal documents apart. Apply this right
+    after reading.
     """
     if "landed_seq" not in feed.columns:
         feed = feed.withColumn("landed_seq", F.monotonically_increasing_id())
@@ -140,13 +140,15 @@ def serial_states(t: Tables, serials: DataFrame) -> DataFrame:
 # --- batch screening ----------------------------------------------------------------------
 
 def _ordered(docs: DataFrame) -> DataFrame:
-    """Number documents in application order: ship instant, number, notes, landing."""
-    docs = docs.withColumn("_notes", F.transform(
-        F.coalesce("employee_notes", F.array().cast("array<struct<text:string>>")),
-        lambda n: n["text"]))
+    """Number documents in application order: ship instant, number, notes, allocations.
+
+    Lists compare item by item, nulls first and a list before its extensions, so the order
+    is the same however the documents landed.
+    """
     ranked = prefix_scan(
         docs, [F.col("shipped_instant").asc_nulls_last(), F.col("number").asc_nulls_last(),
-               F.col("_notes").asc_nulls_last(), F.col("landed_seq").asc()],
+               F.col("employee_notes").asc_nulls_first(), F.col("allocations").asc_nulls_first(),
+               F.col("landed_seq").asc()],
         rank="_ord", sums={"_slot_end": F.col("n_serials") + F.col("n_lines")})
     # Each document owns the id slots (_slot_end - width, _slot_end]: one per serial
     # position, then one per line, so rows it posts can be numbered without ranking.
@@ -154,14 +156,14 @@ def _ordered(docs: DataFrame) -> DataFrame:
                              - F.col("n_lines"))
 
 
-def screen_orders(candidates: DataFrame, t: Tables, number_claim_needs_serials: bool) -> DataFrame:
+def screen_orders(candidates: DataFrame, t: Tables) -> DataFrame:
     """Settle candidate documents in order against stock and each other.
 
     ``candidates`` carry ``_ord``, ``number`` and ``serials``. Returns per
     ``_ord``: ``number_taken`` (an earlier accepted document holds the number),
     ``fail_reason`` / ``bad_serial`` of the first failing serial, ``accepted``.
-    With ``number_claim_needs_serials`` a document claims its number only if
-    it posts serials (the number then shows in the sales log).
+    A document claims its number only if it posts serials: only then does the
+    number show in the sales log.
     """
     exploded = (candidates.select("_ord", "number",
                                   F.posexplode("serials").alias("pos", "serial")))
@@ -173,20 +175,16 @@ def screen_orders(candidates: DataFrame, t: Tables, number_claim_needs_serials:
     static_fail = (checked.filter(F.col("_static").isNotNull())
                    .groupBy("_ord").agg(F.min("pos").alias("_static_pos")))
     valid = candidates.join(static_fail, "_ord", "left_anti")
-    number_claims = valid
-    if number_claim_needs_serials:
-        number_claims = valid.filter(F.col("n_serials") > 0)
+    number_claims = valid.filter(F.col("n_serials") > 0)
     claims = (valid.select("_ord", F.explode(F.array_distinct("serials")).alias("s"))
               .select("_ord", F.concat(F.lit("S:"), F.col("s")).alias("key"))
               .unionByName(number_claims.select(
                   "_ord", F.concat(F.lit("N:"), F.col("number")).alias("key"))))
     settled = settle_claims(claims.withColumn("_cid", F.col("_ord")))
-    # Documents claiming nothing (no serials, number not claimed) are decided below.
+    # Documents without serials claim nothing and are decided below.
     accepted = settled.filter("accepted").select(F.col("_cid").alias("_ord"))
     acc_docs = valid.join(accepted, "_ord", "left_semi")
-    num_holder = (acc_docs if not number_claim_needs_serials
-                  else acc_docs.filter(F.col("n_serials") > 0))
-    num_first = num_holder.groupBy("number").agg(F.min("_ord").alias("_num_ord"))
+    num_first = acc_docs.filter(F.col("n_serials") > 0).groupBy("number").agg(F.min("_ord").alias("_num_ord"))
     serial_holder = (acc_docs.select("_ord", F.explode("serials").alias("serial"))
                      .groupBy("serial").agg(F.min("_ord").alias("_ser_ord")))
     taken = (checked.join(serial_holder, "serial", "left")
@@ -209,8 +207,9 @@ def validate_serials(feed: DataFrame, t: Tables, now: str | datetime) -> DataFra
     """Screen kept, unprocessed, well-formed documents whose counts match.
 
     Status per screened document: ``already_processed`` (an earlier document
-    of the batch with the number was accepted), ``serial_not_found``,
-    ``serial_sold`` or ``accepted``; ``bad_serial`` is the deciding serial.
+    of the batch with the number was accepted and posted serials),
+    ``serial_not_found``, ``serial_sold`` or ``accepted``; ``bad_serial`` is the
+    deciding serial.
     """
     rules = t.rules
     docs = select_shipped(prepare_feed(feed, rules), now, rules)
@@ -220,7 +219,7 @@ def validate_serials(feed: DataFrame, t: Tables, now: str | datetime) -> DataFra
                 .filter(~F.col("has_null_sku"))
                 .filter(F.col("n_serials") == F.col("expected")))
     ordered = _ordered(screened)
-    verdict = cut_lineage(screen_orders(ordered, t, number_claim_needs_serials=False))
+    verdict = cut_lineage(screen_orders(ordered, t))
     return (ordered.join(verdict, "_ord")
             .select("number",
                     F.when(F.col("number_taken"), F.lit("already_processed"))
@@ -266,7 +265,7 @@ def order_statuses(feed: DataFrame, t: Tables, now: str | datetime,
                              & (F.col("n_serials") == F.col("expected")))
     # Documents that only need the number check also take part in it.
     in_play = docs.filter(kept & F.col("_logged").isNull())
-    verdict = cut_lineage(screen_orders(candidates, t, number_claim_needs_serials=True))
+    verdict = cut_lineage(screen_orders(candidates, t))
     holders = (candidates.join(verdict.filter(~F.col("number_taken")
                                               & F.col("fail_reason").isNull()), "_ord")
                .filter(F.col("n_serials") > 0)

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from serialstock.functions.claims import settle_claims
 from serialstock.functions.joins import flag_by_key
-from serialstock.functions.ordinals import flag_first, prefix_scan, with_fresh_ids
+from serialstock.functions.ordinals import (
+    flag_first, numbered_copies, prefix_scan, with_fresh_ids,
+)
 from serialstock.functions.text import bundle_ssd_type, serial_key, strip_ws
 from serialstock.functions.time import ts_literal
 from serialstock.operators.allocation import add_soft_quantities
@@ -113,10 +115,9 @@ def receive_deliveries(t: Tables, req: DataFrame, now: datetime) -> Outcome:
     accepted = checked.filter(F.col("status") == F.lit("accepted"))
     laid = prefix_scan(accepted, [F.col("request_seq").asc()], sums={"_end": F.col("quantity")})
     base = t.inventory_units.agg(F.coalesce(F.max("unit_id"), F.lit(0))).first()[0]
-    new_units = laid.select(
+    new_units = numbered_copies(laid.select(
         (F.lit(base) + F.col("_end") - F.col("quantity")).alias("_first"),
-        "product_id", "po_number", "sn_prefix", "is_damaged",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("quantity"))).alias("_i"))
+        "product_id", "po_number", "sn_prefix", "is_damaged", "quantity"), "quantity", "_i")
     new_units = new_units.select(
         (F.col("_first") + F.col("_i")).cast("bigint").alias("unit_id"), "product_id",
         F.lit(rules.placeholder_serial).alias("serial_number"),
@@ -241,9 +242,8 @@ def _apply_returns(t: Tables, returned: DataFrame, now: datetime,
     units = _set_on_units(t, F.col("unit_id"), hits, sold=F.lit(False),
                           po_number=F.lit(rules.return_po),
                           serial_assigned_at=ts_literal(now))
-    units = units.join(ret.select(F.col("_placeholder").alias("unit_id")), "unit_id",
-                       "left_anti")
-    return t.with_tables(inventory_units=units, unit_returns=returns)
+    return (t.with_tables(inventory_units=units, unit_returns=returns)
+            .without_rows("inventory_units", ret.select(F.col("_placeholder").alias("unit_id"))))
 
 
 def process_returns(t: Tables, req: DataFrame, now: datetime) -> Outcome:
@@ -610,9 +610,9 @@ def manual_orders_unserialized(t: Tables, req: DataFrame, now: datetime) -> Outc
                                      ts_literal(now).alias("created_at"), "request_seq"),
                            [F.col("request_seq")], t.untracked_serial_sales, "id")
     untracked = t.untracked_serial_sales.unionByName(alloc.select(t.untracked_serial_sales.columns))
-    rows = (alloc.join(_part_numbers(t), "product_id", "left")
-            .select("id", "order_id", "_part", "request_seq",
-                    F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("quantity"))).alias("_i"))
+    rows = alloc.join(_part_numbers(t), "product_id", "left").select(
+        "id", "order_id", "_part", "request_seq", "quantity")
+    rows = (numbered_copies(rows, "quantity", "_i")
             .select(F.col("_part").alias("sku"),
                     F.concat(F.lit(rules.soft_serial_prefix), F.col("id").cast("string"),
                              F.lit("-"), F.col("_i").cast("string")).alias("serial_number"),
@@ -672,9 +672,10 @@ def resolve_reviews(t: Tables, req: DataFrame, now: datetime) -> Outcome:
                .select(t.manual_review.columns))
     untracked = add_soft_quantities(t, alloc.select("product_id", "order_id", "quantity"),
                                     ts_literal(now))
-    rows = (alloc.join(_part_numbers(t), "product_id", "left")
-            .select("_part", "order_id", "request_seq",
-                    F.explode(F.sequence(F.col("first_no"), F.col("last_no"))).alias("_n"))
+    rows = alloc.join(_part_numbers(t), "product_id", "left").select(
+        "_part", "order_id", "request_seq", "_before", "quantity")
+    rows = (numbered_copies(rows, "quantity", "_i")
+            .withColumn("_n", (F.col("_before") + F.col("_i")).cast("bigint"))
             .select(F.col("_part").alias("sku"),
                     F.concat(F.lit(rules.review_serial_prefix), F.col("order_id"), F.lit("-"),
                              F.col("_n").cast("string")).alias("serial_number"),

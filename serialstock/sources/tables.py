@@ -31,8 +31,10 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame] | None = None,
-                 loader=None, rules: Rules = DEFAULT_RULES, replaced: frozenset = frozenset()):
+                 loader=None, rules: Rules = DEFAULT_RULES, replaced: frozenset = frozenset(),
+                 removed: dict[str, DataFrame] | None = None):
         self._replaced = replaced
+        self._removed = removed or {}
         self._spark = spark
         self._frames = dict(frames or {})
         self._loader = loader
@@ -59,7 +61,18 @@ class Tables:
         frames = dict(self._frames)
         frames.update(changes)
         return Tables(self._spark, frames, self._loader, self.rules,
-                      self._replaced | changes.keys())
+                      self._replaced | changes.keys(), self._removed)
+
+    def without_rows(self, name: str, ids: DataFrame) -> "Tables":
+        """A state in which table ``name`` lacks the rows whose first column is in ``ids``."""
+        kept = self.with_tables(**{name: self[name].join(ids, ids.columns[0], "left_anti")})
+        earlier = self._removed.get(name)
+        kept._removed = {**self._removed, name: earlier.union(ids) if earlier is not None else ids}
+        return kept
+
+    def removed(self, name: str) -> DataFrame | None:
+        """Ids taken out of table ``name`` since these tables were read."""
+        return self._removed.get(name)
 
     def changed(self) -> dict[str, DataFrame]:
         """The tables that were replaced since these tables were read."""

@@ -23,6 +23,15 @@ def parse_instant(text):
     return value if value.tzinfo else None
 
 
+def order_key(value):
+    """Sort key: nulls first, lists and records item by item, a list before its extensions."""
+    if value is None:
+        return (0,)
+    if isinstance(value, dict):
+        value = list(value.values())
+    return (1, [order_key(item) for item in value] if isinstance(value, list) else value)
+
+
 def shape(notes, allocations):
     serials = [n["text"].strip() for n in (notes or []) if n and n["text"]]
     lines = []
@@ -51,21 +60,20 @@ def load(folder):
     return feed, held, logged
 
 
-def run(folder, now="2025-07-11T19:00:00Z", mode="sync"):
+def run(folder, now="2025-07-11T19:00:00Z", mode="sync", feed=None):
     """Statuses per document: (number, status, bad_serial, n_serials).
 
     ``mode='sync'`` follows the whole batch; ``mode='validate'`` only screens
-    kept, unlogged, well-formed, count-matching documents.
+    kept, unlogged, well-formed, count-matching documents. ``feed`` replaces the stored documents.
     """
-    feed, held, logged = load(folder)
+    stored, held, logged = load(folder)
+    feed = stored if feed is None else feed
     local_now = parse_instant(now).astimezone(ZONE)
     day_start = dt.datetime(local_now.year, local_now.month, local_now.day, tzinfo=ZONE)
     docs = []
     for number, shipped, notes, allocations in feed:
         serials, lines = shape(notes, allocations)
-        texts = [n["text"] if n and n["text"] is not None else "" for n in (notes or [])]
-        docs.append((parse_instant(shipped), number, texts, serials, lines))
-    # Stable sort: documents that tie keep their landing (file) order.
+        docs.append((parse_instant(shipped), number, order_key([notes, allocations]), serials, lines))
     docs.sort(key=lambda d: (d[0] or PY_FAR, d[1], d[2]))
     numbers, taken, out = set(), set(), []
     for instant, number, _, serials, lines in docs:
@@ -95,7 +103,7 @@ def run(folder, now="2025-07-11T19:00:00Z", mode="sync"):
             if status is None:
                 status = ("accepted", None)
                 taken |= set(serials)
-                if serials or mode == "validate":
+                if serials:
                     numbers.add(number)
         out.append((number, status[0], status[1], len(serials)))
     return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import sequential_model
 from serialstock.operators import fulfilment, sync
 from serialstock.plans import fulfilment as jobs
-from serialstock.sources.feed import read_order_feed
+from serialstock.sources.feed import read_order_feed, with_ship_times
 from serialstock.sources.tables import load_tables
 
 
@@ -32,6 +32,51 @@ def test_validate_serials_matches_sequential_model(spark, request, scale):
     assert got == want
 
 
+def made_up_documents(spark, small):
+    """Documents made up for the test that tie but for their allocations, or share a number."""
+    feed = spark.read.parquet(f"{small}/order_feed.parquet")
+    held = [r[0] for r in spark.read.parquet(f"{small}/inventory_units.parquet")
+            .filter("not sold and serial_number <> 'NOSER'").select("serial_number").limit(2).collect()]
+
+    def lines(*quantities):
+        return [{"line_items": [{"quantity": q, "sellable": {"sku_code": "P-1"}} for q in quantities]}]
+
+    at = "2025-07-11T18:00:00Z"
+    one, two = [{"text": held[0]}], [{"text": held[1]}]
+    rows = [("T-1", at, one, lines(2)), ("T-1", at, one, lines(1)), ("T-2", at, [], []), ("T-2", at, [], []),
+            ("T-2", at, None, None), ("T-2", at, two, lines(1)), ("T-2", at, two, lines(1, 0))]
+    return [spark.createDataFrame(part, feed.schema).coalesce(1) for part in (rows, rows[::-1])]
+
+
+def test_ties_are_settled_by_allocations_and_empty_orders_leave_their_number(spark, small):
+    t = load_tables(spark, small)
+    for feed in made_up_documents(spark, small):
+        rows = [tuple(row.asDict(recursive=True)[name] for name in feed.columns) for row in feed.collect()]
+        got = collections.Counter((r["number"], r["status"]) for r in sync.sync_orders(
+            with_ship_times(feed), t, "2025-07-11T19:00:00Z").statuses.collect())
+        want = collections.Counter((n, s) for n, s, _, _ in sequential_model.run(small, feed=rows))
+        assert got == want and got["T-1", "accepted"] == 1 and got["T-2", "accepted"] == 4
+        screened = collections.Counter((r["number"], r["status"]) for r in fulfilment.validate_serials(
+            with_ship_times(feed), t, "2025-07-11T19:00:00Z").collect())
+        assert screened == {("T-1", "accepted"): 1, ("T-2", "accepted"): 4, ("T-2", "already_processed"): 1}
+
+
+def test_rejected_orders_are_queued_once_per_order_and_sku(spark, small):
+    t = load_tables(spark, small)
+    result = sync.sync_orders(read_order_feed(spark, small), t, "2025-07-11T19:00:00Z")
+    rejected = {(n, s) for n, s, _, _ in sequential_model.run(small)
+                if s in ("count_mismatch", "serial_not_found", "serial_sold")}
+    skus = {(r["number"], r["sku"]) for r in read_order_feed(spark, small).select(
+        "number", F.explode("allocations").alias("a")).select("number", F.explode("a.line_items").alias("i"))
+        .select("number", F.lower("i.sellable.sku_code").alias("sku")).collect()}
+    present = {(r["order_id"], r["sku"]) for r in t.manual_review.collect()}
+    numbers = {n for n, _ in rejected}
+    queued = [(r["order_id"], r["sku"]) for r in result.reviews.collect()]
+    assert len(queued) == len(set(queued)) and not set(queued) & present
+    assert set(queued) <= skus and {n for n, _ in queued} <= numbers
+    assert numbers <= {n for n, _ in set(queued) | present}
+
+
 def test_sync_posts_each_accepted_serial_once_and_sells_it(spark, small):
     t = load_tables(spark, small)
     result = sync.sync_orders(read_order_feed(spark, f"{small}/order_feed.parquet"), t,

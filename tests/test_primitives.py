@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from serialstock.functions import claims
 from serialstock.functions.claims import settle_claims
-from serialstock.functions.ordinals import global_rank, prefix_scan
+from serialstock.functions.lineage import cut_lineage
+from serialstock.functions.ordinals import global_rank, numbered_copies, prefix_scan
 from serialstock.functions.text import natural_key, strip_ws
 from serialstock.operators.allocation import spread_over_supply
 
@@ -32,11 +34,23 @@ def test_chain_is_not_first_claim_wins(spark):
     assert out == {1: True, 2: False, 3: True}
 
 
-def test_long_chain(spark):
-    requests = {i: [f"k{i}", f"k{i + 1}"] for i in range(1, 30)}
+def test_chain_of_a_thousand_settles_in_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(claims, "cut_lineage", lambda df: steps.append(1) or cut_lineage(df))
+    requests = {i: [f"k{i}", f"k{i + 1}"] for i in range(1, 1001)}
     out = {r["_cid"] for r in settle_claims(claims_frame(spark, requests)).collect()
            if r["accepted"]}
     assert out == greedy(requests)
+    assert len(steps) < 16
+
+
+def test_quantities_are_numbered_in_blocks_over_several_tasks(spark):
+    rows = spark.createDataFrame([(1, 25), (2, 1), (3, 10), (4, 0), (5, None)], "id long, n long")
+    out = numbered_copies(rows, "n", "i", block=10).withColumn("task", F.spark_partition_id())
+    found = [(r["id"], r["i"]) for r in out.collect()]
+    assert sorted(found) == [(1, i) for i in range(1, 26)] + [(2, 1)] + [(3, i) for i in range(1, 11)]
+    million = numbered_copies(spark.createDataFrame([(1, 10**6)], "id long, n long"), "n", "i", block=10**4)
+    assert million.groupBy(F.spark_partition_id()).count().count() > 2
 
 
 @settings(max_examples=15, deadline=None)

@@ -5,15 +5,18 @@ import os
 import shutil
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from serialstock.functions.lineage import cut_lineage
 from serialstock.operators import stock
+from serialstock.operators.lifecycle import scan_intake
 from serialstock.plans import exports
 from serialstock.plans import fulfilment as jobs
 from serialstock.sources.export import export_report_csv, snapshot_folder
 from serialstock.sources.tables import load_tables
-from serialstock.streaming import order_sync_stream, shipped_orders_stream
-from serialstock.streaming.state import BatchState
+from serialstock.streaming import order_sync_stream, scan_intake_stream, shipped_orders_stream
+from serialstock.streaming.state import STORED, BatchState
 from serialstock.operators import lookups
 
 
@@ -70,6 +73,38 @@ def test_replayed_batch_rewrites_only_its_own_output(spark, small, tmp_path):
     assert status_counter(state.outputs()) == before
 
 
+@pytest.mark.parametrize("fold_after", [100, 1])
+def test_scan_batches_store_changed_units_and_leave_the_same_tables(spark, small, tmp_path, fold_after):
+    state = BatchState(spark, small, str(tmp_path), scan_intake_stream.CHANGED,
+                       scan_intake_stream.APPENDED, fold_after)
+    at = datetime(2025, 7, 11, 12)
+    known = spark.read.parquet(f"{small}/inventory_units.parquet").filter("serial_number <> 'NOSER'")
+    waiting = spark.read.parquet(f"{small}/inventory_units.parquet").filter("serial_number = 'NOSER'")
+    # Returns made up for the test: units come back onto a placeholder of their own product.
+    returns = (known.select("product_id", F.col("serial_number").alias("serial")).dropDuplicates(["product_id"])
+               .join(waiting.groupBy("product_id").agg(F.max("unit_id").alias("unit_id")), "product_id")
+               .select((F.col("unit_id") + 10**6).alias("request_seq"), "unit_id", "serial",
+                       F.lit(1).cast("long").alias("user_id"), F.lit(True).alias("confirm_return")))
+    scans = spark.read.parquet(f"{small}/unit_scans.parquet")
+    parts = [scans.filter("request_seq % 2 = 0").limit(20), returns, scans.filter("request_seq % 2 = 1")]
+    plain = load_tables(spark, small)
+    for batch_id, part in enumerate(parts):
+        part = cut_lineage(part)
+        before = state.tables_before(batch_id)
+        outcome = scan_intake(before, part, at)
+        state.write_batch(batch_id, before, outcome.tables, outcome.status)
+        expected = scan_intake(plain, part, at)
+        plain = expected.tables.with_tables(**{name: cut_lineage(expected.tables[name]) for name in (
+            "inventory_units", "unit_returns")})
+    after = state.tables_before(len(parts)).inventory_units.drop(STORED)
+    assert after.count() < spark.read.parquet(f"{small}/inventory_units.parquet").count()
+    assert after.exceptAll(plain.inventory_units).isEmpty()
+    assert plain.inventory_units.exceptAll(after).isEmpty()
+    first = spark.read.parquet(f"{state.tables_dir(0)}/inventory_units")
+    assert 0 < first.count() <= 20
+    assert (tmp_path / "whole").exists() == (fold_after == 1)
+
+
 def test_batch_keeps_the_time_of_its_first_try(spark, small, tmp_path):
     state = BatchState(spark, small, str(tmp_path), ())
     first = state.batch_time(0)
