@@ -5,7 +5,8 @@ neighbouring items. Every passage of every document is a query. As in block-max
 WAND, the sum of its terms' largest weights in a block bounds the score of all the
 block's items, so blocks that can't reach the threshold are skipped; the bounds of
 all passages of a document are computed together. What is retrieved is then
-verified: the passage must hold both the item's question and its answer.
+verified: the passage must hold both the item's question and its answer. A short
+answer may differ in a word or two if most of its words follow the question.
 
 Weights are divided by an item's own score, so a score is the share of the item's
 BM25 weight that the passage covers, and one threshold fits all items.
@@ -16,20 +17,21 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import ROW, drop_rows, read_table, small_batches
+from serialstock.llm.texts import keep_texts, read_table, small_batches
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 BLOCKS = 128  # blocks that an index's items are cut into at most
 RETRIEVED = 0.4  # share of an item's weight that a passage must cover to be verified
 OVERLAP = 0.5  # share of the question's and of the answer's word runs that must be in the passage
 SHINGLE = 5  # words of a run
-SHORTEST_ITEM = 5  # items of fewer words are too common to identify anything
+SHORTEST_ITEM = 2  # words of an item at least: a single word identifies nothing
 INDEX_CHARACTERS = 4_000_000  # items under one index, which every worker gets a copy of
 
 LETTERS_ONLY = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
@@ -58,24 +60,58 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(runs & there) / len(runs)
 
 
+def answer_near(question: list[bytes], answer: list[bytes], passage: list[bytes]) -> float:
+    """Share of the answer's words that stand in the passage soon after the question."""
+    size = min(SHINGLE, len(question))
+    runs = {tuple(question[i:i + size]) for i in range(len(question) - size + 1)}
+    ends = [i + size for i in range(len(passage) - size + 1) if tuple(passage[i:i + size]) in runs]
+    if not ends:
+        return 0.0
+    after = Counter(passage[ends[-1]:ends[-1] + len(answer) + SHINGLE])
+    return (Counter(answer) & after).total() / len(answer)
+
+
+class Words:
+    """How often words occur in the items of a whole benchmark, and how long the items are."""
+
+    def __init__(self) -> None:
+        self.found_in, self.items, self.size, self.longest = Counter(), 0, 0, 0
+
+    def add(self, items: list[tuple[int, str]]) -> None:
+        for _, _, _, count in counted(items):
+            self.found_in.update(count.keys())
+            self.items += 1
+            self.size += count.total()
+            self.longest = max(self.longest, count.total())
+
+
+def counted(items: list[tuple[int, str]]):
+    """Id, question, answer and word counts of each item that is long enough."""
+    for item_id, text in items:
+        question, answer = question_and_answer(text)
+        words = question if question is answer else question + answer
+        if len(words) >= SHORTEST_ITEM:
+            yield item_id, question, answer, Counter(words)
+
+
 class Index:
-    """Inverted index of items: per term and block, the items with their weights, and the largest."""
+    """Inverted index of items: per term and block, the items with their weights, and the largest.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    The items may be a part of a benchmark; ``known`` describes the whole one.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], known: Words):
         self.ids, self.parts, counts = [], [], []
-        for item_id, text in items:
-            question, answer = question_and_answer(text)
-            words = question if question is answer else question + answer
-            if len(words) >= SHORTEST_ITEM:
-                self.ids.append(item_id)
-                self.parts.append((question, answer))
-                counts.append(Counter(words))
-        sizes = [sum(count.values()) for count in counts]
-        mean = sum(sizes) / max(len(sizes), 1)
-        found_in = Counter(word for count in counts for word in count)
-        rarity = {word: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5))
-                  for word, n in found_in.items()}
-        self.longest = max(sizes, default=0)
+        for item_id, question, answer, count in counted(items):
+            self.ids.append(item_id)
+            self.parts.append((question, answer))
+            counts.append(count)
+        sizes = [count.total() for count in counts]
+        mean = known.size / max(known.items, 1)
+        found_in = dict.fromkeys(word for count in counts for word in count)
+        rarity = {word: math.log(1 + (known.items - n + 0.5) / (n + 0.5))
+                  for word in found_in for n in [known.found_in[word]]}
+        self.longest = known.longest
         self.term_of = {word: term for term, word in enumerate(found_in)}
         self.most = np.zeros((len(found_in), min(len(counts), BLOCKS)), np.float32)
         self.postings = defaultdict(list)
@@ -122,31 +158,29 @@ class Index:
             start = int(passages[first[row]]) * step
             for item in self.search(known[first[row]:end].tolist(), block):
                 passage = words[start:start + 2 * step]
-                question, answer = (overlap(part, passage) for part in self.parts[item])
+                parts = self.parts[item]
+                question, answer = (overlap(part, passage) for part in parts)
+                if question >= OVERLAP and len(parts[1]) <= SHINGLE and parts[0] is not parts[1]:
+                    answer = max(answer, answer_near(*parts, passage))
                 if question >= OVERLAP and answer >= OVERLAP:
                     best[item] = max(best.get(item, (0.0, 0.0)), (question, answer))
         return best
 
 
-def _contaminated(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    """Matches of one index over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(Index(items))
+def _indexes(benchmark: DataFrame) -> list:
+    """The whole benchmark under one index for each ``INDEX_CHARACTERS``, sent to the workers."""
+    spark = benchmark.sparkSession
+    texts = benchmark.where("text is not null").select("item_id", "text").distinct()
+    slices = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARACTERS + 1
 
-    def run(batches):
-        index = shared.value
-        for batch in batches:
-            rows = [(doc_id, index.ids[item], *overlaps)
-                    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    if text and index.ids for item, overlaps in index.matches(text).items()]
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
-                names=["doc_id", "item_id", "question_overlap", "answer_overlap"])
+    def part(number: int) -> list[tuple[int, str]]:
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == number)
+        return [tuple(row) for row in own.orderBy("item_id", "text").collect()]
 
-    small_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, item_id long, question_overlap double, answer_overlap double")
+    known = Words()
+    for number in range(slices):
+        known.add(part(number))
+    return [spark.sparkContext.broadcast(Index(part(number), known)) for number in range(slices)]
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -154,26 +188,41 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. Null and empty texts match nothing, nor do
-    items of fewer than five words. Repeated documents are each returned. Either
-    table may be empty. A benchmark over ``INDEX_CHARACTERS`` is searched in
-    several indexes, one after the other.
+    items of a single word. Repeated documents are each returned. Either table may be
+    empty. A benchmark over ``INDEX_CHARACTERS`` is searched in several indexes, one
+    after the other, which weigh words alike.
     """
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = size // INDEX_CHARACTERS + 1
-    found = None
-    for part in range(slices):
-        own = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == part)
-        items = [tuple(row) for row in own.where("text is not null").select("item_id", "text")
-                 .distinct().orderBy("item_id", "text").collect()]
-        matches = _contaminated(docs, items)
-        found = matches if found is None else found.union(matches)
-    return found
+    def matches(shared) -> DataFrame:
+        def run(batches):
+            index = shared.value
+            for batch in batches:
+                rows = [(doc_id, index.ids[item], *overlaps)
+                        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                        if text and index.ids for item, overlaps in index.matches(text).items()]
+                columns = list(zip(*rows)) or [()] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(
+                        columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+                    names=["doc_id", "item_id", "question_overlap", "answer_overlap"])
+
+        return docs.select("doc_id", "text").mapInArrow(
+            run, "doc_id long, item_id long, question_overlap double, answer_overlap double")
+
+    small_batches(docs.sparkSession)
+    return reduce(DataFrame.union, map(matches, _indexes(benchmark)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a test item; columns stay as they are."""
-    return drop_rows(docs, lambda rows: contaminated_documents(
-        rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark).withColumnRenamed("doc_id", ROW))
+    def clean(docs: DataFrame, shared) -> DataFrame:
+        def good(texts: list[bytes]) -> list[bool]:
+            index = shared.value
+            return [not (text and index.ids and index.matches(text.decode(errors="replace")))
+                    for text in texts]
+
+        return keep_texts(docs, good)
+
+    return reduce(clean, _indexes(benchmark), docs)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -20,12 +20,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import WordHashes, held_out, mixed, read_table, small_batches, stored
+from serialstock.llm.texts import (
+    held_out, mixed, read_table, small_batches, stored, word_hashes,
+)
 
 FOLDS = 10
 BITS, PROBES = 12, 4  # filter bits and set bits of an entry
@@ -33,22 +34,18 @@ SEGMENT_BYTES = 12_000_000  # bytes of text for each segment of the model
 GATHERED = 4_000_000  # tokens of a chunk
 CONTEXT = 300.0  # tokens that a word's general probability weighs against those seen after a word
 BASE_COUNT = 0.1  # added to every word's count
-END = b"\n"  # the token after a text's last word; no word has white space
+END = np.uint64(1)  # the token after a text's last word
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
-def tokens_of(texts: Iterable[str | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all the texts' tokens, one text after the other, and where each text's begin.
+def tokens_of(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all the texts' tokens, one text after the other, and how many each has.
 
     A-Z are lower-cased, words end at ASCII white space, and each text ends with ``END``.
     """
-    words, starts = [], []
-    for text in texts:
-        starts.append(len(words))
-        words += (text or "").encode(errors="replace").lower().split()
-        words.append(END)
-    return (np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)),
-            np.array(starts, np.int64))
+    tokens = [np.append(word_hashes(text or b""), END) for text in texts]
+    return (np.concatenate(tokens) if tokens else np.array([], np.uint64),
+            np.array([len(own) for own in tokens], np.int64))
 
 
 def pairs_of(tokens: np.ndarray) -> np.ndarray:
@@ -56,7 +53,7 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
 
     Its last 16 bits are 0.
     """
-    before = np.concatenate([[np.uint64(xxhash.xxh64_intdigest(END))], tokens[:-1]])
+    before = np.concatenate([[END], tokens[:-1]])
     return mixed(before * ODD[0] + tokens) & np.uint64(2**64 - 2**16)
 
 
@@ -136,47 +133,50 @@ def counts_at(levels: np.ndarray) -> np.ndarray:
 
 
 def _chunks(docs: DataFrame, segments: int) -> DataFrame:
-    """Chunks of texts: a row with their tokens, and one per segment with what it must count.
+    """Chunks of texts: a row with their tokens, and one per segment that must count any of them.
 
     The first has no segment; its tokens are places among the chunk's sorted ``words``.
     The counts ``word_n`` and ``pair_n`` are those in training texts.
     """
-    def rows(chunk: int, ids: list, sizes: list, learned: list, tokens: np.ndarray) -> pa.RecordBatch:
-        learned = np.repeat(np.array(learned, bool), sizes)
-        (words, places), (pairs, pair_places) = (
-            np.unique(hashes, return_inverse=True) for hashes in (tokens, pairs_of(tokens)))
-        columns = []
-        for hashes, place in (words, places), (pairs, pair_places):
-            n = np.bincount(place[learned], minlength=len(hashes)).astype(np.uint32)
-            ends = segment_ends(hashes, segments)
-            spans = list(zip([0, *ends[:-1]], ends))
-            columns += [[packed_hashes(hashes[a:b]) for a, b in spans],
-                        [packed(n[a:b]) for a, b in spans]]
-        columns[0].append(packed_hashes(words))
-        none = [None] * segments
-        return pa.RecordBatch.from_arrays(
-            [pa.array([chunk] * (segments + 1), pa.int64()),
-             pa.array([*range(segments), None], pa.int64()), pa.array(columns[0], pa.binary()),
-             *(pa.array([*column, None], pa.binary()) for column in columns[1:]),
-             pa.array([*none, packed(places.astype(np.uint32))], pa.binary()),
+    def counted(hashes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, list]:
+        """Places of the hashes among the distinct ones, and these with their counts by segment."""
+        distinct, places = np.unique(hashes, return_inverse=True)
+        n = np.bincount(places[learned], minlength=len(distinct)).astype(np.uint32)
+        ends = segment_ends(distinct, segments)
+        return places.astype(np.uint32), [(distinct[a:b], n[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+
+    def rows(chunk: int, ids: list, sizes: list, learned: list, waiting: list) -> Iterator[pa.RecordBatch]:
+        tokens, learned = np.concatenate(waiting), np.repeat(np.array(learned, bool), sizes)
+        waiting.clear()
+        _, pairs = counted(pairs_of(tokens), learned)
+        places, words = counted(tokens, learned)
+        filled = [s for s in range(segments) if len(words[s][0]) + len(pairs[s][0])]
+        columns = [[pack(own[s][i]) for s in filled] for own in (words, pairs)
+                   for i, pack in enumerate((packed_hashes, packed))]
+        none, whole = [None] * len(filled), packed_hashes(np.concatenate([own for own, _ in words]))
+        last = [whole, None, None, None]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([chunk] * (len(filled) + 1), pa.int64()), pa.array([*filled, None], pa.int64()),
+             *(pa.array([*column, end], pa.binary()) for column, end in zip(columns, last)),
+             pa.array([*none, packed(places)], pa.binary()),
              *(pa.array([*none, column], pa.list_(pa.int64())) for column in (ids, sizes))],
             names=["chunk", "segment", "words", "word_n", "pairs", "pair_n", "tokens", "doc_ids",
                    "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, chunk = WordHashes(), TaskContext.get().partitionId() << 32
+        chunk = TaskContext.get().partitionId() << 32
         ids, sizes, learned, waiting = [], [], [], []
         for batch in batches:
-            tokens, starts = tokens_of(batch.column(1).to_pylist(), hashes)
+            tokens, lengths = tokens_of(batch.column(1).cast(pa.binary()).to_pylist())
             ids += batch.column(0).to_pylist()
-            sizes += np.diff([*starts, len(tokens)]).tolist()
+            sizes += lengths.tolist()
             learned += batch.column(2).to_pylist()
             waiting.append(tokens)
             if sum(map(len, waiting)) >= GATHERED:
-                yield rows(chunk, ids, sizes, learned, np.concatenate(waiting))
-                ids, sizes, learned, waiting, chunk = [], [], [], [], chunk + 1
+                yield from rows(chunk, ids, sizes, learned, waiting)
+                ids, sizes, learned, chunk = [], [], [], chunk + 1
         if ids:
-            yield rows(chunk, ids, sizes, learned, np.concatenate(waiting))
+            yield from rows(chunk, ids, sizes, learned, waiting)
 
     return docs.select("doc_id", "text", ~held_out("doc_id", FOLDS)).mapInArrow(
         run, "chunk long, segment long, words binary, word_n binary, pairs binary, pair_n binary, "

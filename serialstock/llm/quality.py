@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialstock.llm.texts import ROW, drop_rows, held_out, map_texts, read_table, stored
+from serialstock.llm.texts import held_out, keep_texts, map_texts, read_table, stored
 
 SAMPLE = 20_000  # positives, and unlabelled documents, that a model is fitted on at most
 FOLDS = 5
@@ -44,12 +44,11 @@ def style(text: bytes) -> list[float]:
 
 
 def style_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, ROW, features) of each whole text."""
+    """(doc_id, features) of each whole text."""
     def run(texts: list[bytes]) -> list[pa.Array]:
         return [pa.array([style(text) for text in texts], pa.list_(pa.float64()))]
 
-    return map_texts(docs, ["doc_id", ROW], "text", run,
-                     f"doc_id long, {ROW} long, features array<double>")
+    return map_texts(docs, ["doc_id"], "text", run, "doc_id long, features array<double>")
 
 
 class Network:
@@ -118,6 +117,26 @@ def _sample(features: DataFrame, rows: int) -> np.ndarray:
     return np.array(taken["features"].tolist())
 
 
+def _fitted(features: DataFrame, labels: DataFrame, sample: int, prior: float | None) -> Network | None:
+    """A model learned from bounded samples of the ``features``; none without both kinds of text."""
+    learn = features.where(~held_out("doc_id", FOLDS))
+    marked = labels.where("quality is not null").select("doc_id").distinct()
+    trusted = labels.where("quality = 1").select("doc_id").distinct()
+    positive = _sample(learn.join(trusted, "doc_id", "left_semi"), sample)
+    unlabelled = _sample(learn.join(marked, "doc_id", "left_anti"), sample)
+    if prior is None:
+        judged, good = (labels.where(~held_out("doc_id", FOLDS) & F.col("quality").isNotNull())
+                        .agg(F.count("quality"), F.sum("quality")).first())
+        prior = ((good or 0) + 1) / (judged + 2)
+    if not len(positive) or not len(unlabelled):
+        return None
+    return fit_positive_unlabelled(positive, unlabelled, prior)
+
+
+def _judged(model: Network | None, features: list[list[float]]) -> np.ndarray:
+    return model.scores(np.array(features)) if model and features else np.ones(len(features))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
                    prior: float | None = None) -> DataFrame:
     """Score the quality of every whole text from 0 to 1.
@@ -129,46 +148,28 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     good documents, where the judged ones aren't typical. Returns per row: doc_id,
     held_out, score, predicted (score at least 0.3). Null and empty texts are
     scored like any other; repeated rows are each returned. Without positives
-    or unlabelled text to learn from, every score is 1: nothing is judged bad.
+    or unlabelled text to learn from, every score is 1: nothing is judged bad. An
+    empty table gives an empty result.
     """
-    return _row_scores(docs.select("doc_id", "text", F.lit(0).cast("long").alias(ROW)), labels, sample,
-                       prior).drop(ROW)
-
-
-def _row_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
-                prior: float | None = None) -> DataFrame:
-    """As ``quality_scores``, with ``ROW``."""
-    features = stored(style_features(docs), "style").withColumn(
-        "held_out", held_out("doc_id", FOLDS))
-    learn = features.where("not held_out")
-    marked = labels.where("quality is not null").select("doc_id").distinct()
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
-    positive = _sample(learn.join(trusted, "doc_id", "left_semi"), sample)
-    unlabelled = _sample(learn.join(marked, "doc_id", "left_anti"), sample)
-    if prior is None:
-        judged, good = (labels.where(~held_out("doc_id", FOLDS) & F.col("quality").isNotNull())
-                        .agg(F.count("quality"), F.sum("quality")).first())
-        prior = ((good or 0) + 1) / (judged + 2)
-    model = None
-    if len(positive) and len(unlabelled):
-        model = fit_positive_unlabelled(positive, unlabelled, prior)
+    features = stored(style_features(docs), "style")
+    model = _fitted(features, labels, sample, prior)
 
     def run(batches):
         for batch in batches:
-            inputs = np.array(batch.column("features").to_pylist())
-            scores = model.scores(inputs) if model and len(inputs) else np.ones(len(inputs))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in (ROW, "doc_id", "held_out")),
-                 pa.array(scores, pa.float64())], names=[ROW, "doc_id", "held_out", "score"])
+            scores = _judged(model, batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
+                                             names=["doc_id", "score"])
 
-    scored = features.mapInArrow(
-        run, f"{ROW} long, doc_id long, held_out boolean, score double")
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return (features.mapInArrow(run, "doc_id long, score double")
+            .select("doc_id", held_out("doc_id", FOLDS).alias("held_out"), "score",
+                    (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows predicted to be of low quality; columns stay as they are."""
-    return drop_rows(docs, lambda rows: _row_scores(rows, labels).where("predicted = 0"))
+    model = _fitted(stored(style_features(docs), "style"), labels, SAMPLE, None)
+    return keep_texts(docs, lambda texts: (
+        _judged(model, [style(text) for text in texts]) >= THRESHOLD).tolist())
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -13,14 +13,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialstock.session import new_output_dir
 
 ROWS_PER_BATCH = 500
-REMEMBERED = 300_000  # words whose hashes a task keeps
 ROW = "row_number_"  # unique number of a row, where rows are told apart
 
 
@@ -68,6 +66,23 @@ def held_out(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
 
 
+def keep_texts(docs: DataFrame, good: Callable[[list[bytes]], list[bool]]) -> DataFrame:
+    """The rows of ``docs`` whose text's UTF-8 bytes ``good`` accepts, with all their columns.
+
+    A null text reaches ``good`` as an empty one. Rows pass straight through the task that
+    judges them: nothing is shuffled or stored.
+    """
+    small_batches(docs.sparkSession)
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or b"" for t in batch.column(place).cast(pa.binary()).to_pylist()]
+            yield batch.filter(pa.array(good(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows whose ``ROW`` is in what ``dropped`` makes of the numbered rows.
 
@@ -78,16 +93,6 @@ def drop_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> Dat
     return rows.join(dropped(rows).select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
-class WordHashes(dict):
-    """Word to 64-bit hash, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = xxhash.xxh64_intdigest(word)
-        return self[word]
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """64-bit numbers whose bits all depend on those of ``values``."""
     values = (values ^ values >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)

@@ -193,6 +193,30 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark, none):
     assert decontamination.contaminated_documents(texts, items.limit(0)).count() == 0
 
 
+def test_short_items_and_edited_answers_are_found_alike_with_one_index_or_several(spark, monkeypatch):
+    question = "Which of the many words stands in the middle of this rather long list?"
+    items = [(1, "kodar mivi quib"), (2, f"{question} The answer is bane."), (3, "zorg"),
+             *((10 + i, prose(70 + i, 25)) for i in range(20))]
+    rows = [(1, f"{prose(1, 90)} Kodar, mivi quib! {prose(2, 50)}"), (2, f"{prose(3, 80)} mivi kodar quib"),
+            (3, f"{prose(4, 99)} {question} The answer was bane. {prose(5, 99)}"),
+            (4, f"{question} {prose(6, 99)}"), (5, "zorg"), (6, f"{prose(8, 20_000)} {prose(72, 25)}"),
+            *((20 + i, " ".join(prose(70 + i, 25).split()[i:])) for i in range(20))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = {tuple(row) for row in decontamination.contaminated_documents(texts, benchmark).collect()}
+    assert {row[:2] for row in whole if row[0] < 20} == {(1, 1), (3, 2), (6, 12)}
+    # Plain search: an item whose question and answer overlap with some stretch of a text.
+    for doc_id, text in rows[6:]:
+        words = decontamination.words_of(text)
+        for item_id, item in items[3:]:
+            near = decontamination.overlap(decontamination.words_of(item), words) >= 0.5
+            assert ((doc_id, item_id) in {row[:2] for row in whole}) == near
+    monkeypatch.setattr(decontamination, "INDEX_CHARACTERS", 700)
+    assert {tuple(row) for row in decontamination.contaminated_documents(texts, benchmark).collect()} == whole
+    kept = {row.doc_id for row in decontamination.drop_contaminated(texts, benchmark).collect()}
+    assert kept == {row[0] for row in rows} - {row[0] for row in whole}
+
+
 def _held_out_accuracy(scored, labels):
     truth = dict(map(tuple, labels.collect()))
     held = [row for row in scored.collect() if row.held_out and row.doc_id in truth]
