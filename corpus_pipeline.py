@@ -7,8 +7,9 @@ as Parquet and read back as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from serialstock.llm.byte_bpe import default_vocabulary, encode_texts
+from serialstock.llm.byte_bpe import decode_tokens, default_vocabulary, encode_texts
 from serialstock.llm.decontamination import drop_contaminated
 from serialstock.llm.exact_dedup import drop_exact_duplicates
 from serialstock.llm.quality import drop_low_quality
@@ -37,8 +38,13 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining text: (doc_id, tokens, n_tokens)."""
-    return encode_texts(docs, default_vocabulary())
+    """Token ids of every remaining text, and a digest of the text decoded from them.
+
+    Returns (doc_id, tokens, n_tokens, decoded_sha256).
+    """
+    vocabulary = default_vocabulary()
+    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+        "doc_id", "tokens", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -46,12 +52,16 @@ STAGES = [
     ("exact dedup", keep_one_copy),
     ("SimHash near-dedup", keep_one_version),
     ("benchmark decontamination", keep_clean),
-    ("byte-level BPE encoding", encode),
+    ("byte-level BPE encoding and decoding", encode),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
+    """Apply all stages to the stored documents.
+
+    A null text counts as empty, rows without a doc_id are judged like any other, and an
+    empty table gives an empty result.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
