@@ -15,7 +15,8 @@ from serialstock.operators import fulfilment as ff
 from serialstock.operators import planning, sync
 from serialstock.plans import defaults
 from serialstock.session import new_output_dir
-from serialstock.sources.feed import read_order_feed
+from serialstock.sources.feed import parse_documents, read_order_feed, with_order_shape
+from serialstock.sources.schemas import ORDER_FEED_SCHEMA
 from serialstock.sources.tables import Tables, load_tables
 
 
@@ -45,6 +46,25 @@ def commit(rows: DataFrame, tables: Tables, out: str, **extra: DataFrame) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(paths["result"])
 
 
+def land_order_json(texts: DataFrame, out: str | None = None) -> DataFrame:
+    """Land raw JSON order documents, one text a row, and keep each unreadable one to be repaired.
+
+    Readable documents go to ``out/order_feed``, the texts of the others to
+    ``out/unreadable``. Returns per document its number, ship time as sent, note and line
+    counts, and ``broken_text``.
+    """
+    docs = parse_documents(texts)
+    out = out or new_output_dir(texts.sparkSession, "land_order_json")
+    readable = F.col("broken_text").isNull()
+    paths = write_tables({"order_feed": docs.filter(readable).drop("broken_text"),
+                          "unreadable": docs.filter(~readable).select("broken_text")}, out)
+    spark = texts.sparkSession
+    landed = with_order_shape(spark.read.schema(ORDER_FEED_SCHEMA).parquet(paths["order_feed"]))
+    return (landed.select("number", "shipped_at", "n_notes", "n_lines")
+            .unionByName(spark.read.schema("broken_text string").parquet(paths["unreadable"]),
+                         allowMissingColumns=True))
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Feed documents with parsed ship times, note and line counts, and ``usable``."""
     shaped = ff.prepare_feed(_feed(spark, root), load_tables(spark, root).rules)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,8 @@ def export_report_csv(report: DataFrame, path: str) -> DataFrame:
     The report has one row per master SKU, so a single output file is small.
     ``path`` must not exist yet. Returns the file read back with the report's schema.
     """
-    (report.select(*MONTHLY_REPORT_COLUMNS).orderBy(F.col("master_sku").asc())
-     .coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
+    (report.select(*MONTHLY_REPORT_COLUMNS).repartition(1).sortWithinPartitions("master_sku")
+     .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
     spark = report.sparkSession
     return spark.read.schema(MONTHLY_REPORT_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
@@ -56,7 +56,8 @@ def snapshot_export(t: Tables, root: str, now: datetime) -> DataFrame:
     counts = []
     for name, df in parts.items():
         path = f"{root}/{folder}/{name}"
-        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-        written = spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path).count()
-        counts.append((name, folder, written))
+        written = Observation()
+        (df.observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
+        counts.append((name, folder, written.get.get("rows", 0)))
     return spark.createDataFrame(counts, "table_name string, folder string, rows bigint")

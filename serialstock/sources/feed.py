@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from serialstock.functions.text import is_1tb_bundle, is_512_bundle, strip_ws
 from serialstock.functions.time import parse_instant, utc_wall, wall_time
@@ -18,9 +19,13 @@ from serialstock.sources.schemas import ORDER_FEED_SCHEMA
 
 def read_order_feed(spark: SparkSession, path: str, fmt: str = "parquet",
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Read feed documents from Parquet or JSON lines and add parsed ship times."""
+    """Read feed documents from Parquet or JSON lines and add parsed ship times.
+
+    A JSON line that can't be read comes back with its original text in ``broken_text``, an
+    additional column of that format.
+    """
     if fmt == "json":
-        raw = spark.read.schema(ORDER_FEED_SCHEMA).option("mode", "PERMISSIVE").json(path)
+        raw = parse_documents(spark.read.text(path).filter(F.trim("value") != F.lit("")))
     elif fmt == "parquet":
         raw = spark.read.schema(ORDER_FEED_SCHEMA).parquet(path)
     else:
@@ -28,6 +33,21 @@ def read_order_feed(spark: SparkSession, path: str, fmt: str = "parquet",
     return with_ship_times(raw, rules)
 
 
+def parse_documents(texts: DataFrame) -> DataFrame:
+    """Feed documents from the JSON texts in the first column, one document a row.
+
+    ``broken_text`` is null for a readable document. For any other it is the whole original
+    text, and all other columns are null.
+    """
+    text = F.col(texts.columns[0])
+    schema = T.StructType([*ORDER_FEED_SCHEMA, T.StructField("broken_text", T.StringType())])
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "broken_text"})
+    broken = F.col("document").isNull() | F.col("document.broken_text").isNotNull()
+    return texts.select(text.alias("text"), parsed.alias("document")).select(
+        *[F.when(~broken, F.col(f"document.{name}")).alias(name) for name in ORDER_FEED_SCHEMA.names],
+        F.when(broken, F.col("text")).alias("broken_text"))
+
+
 def with_ship_times(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the ship instant, its UTC and business-zone wall times, and ``usable``."""
     instant = parse_instant(F.col("shipped_at"))

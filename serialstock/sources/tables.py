@@ -111,6 +111,22 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def _stored_schema(name: str) -> T.StructType:
+    """The declared schema, with the value that a column has in files that lack it.
+
+    Files of one folder may come from several releases: Spark widens 32-bit integers to the
+    declared type and fills each file's absent columns on its own, so a null that a file holds
+    stays null.
+    """
+    fields = []
+    for field in TABLE_SCHEMAS[name]:
+        default = COLUMN_DEFAULTS.get((name, field.name))
+        metadata = {} if default is None else {"EXISTS_DEFAULT": f"'{default}'",
+                                               "CURRENT_DEFAULT": f"'{default}'"}
+        fields.append(T.StructField(field.name, field.dataType, True, metadata))
+    return T.StructType(fields)
+
+
 def _table_path(spark: SparkSession, root: str, name: str, fmt: str) -> str | None:
     for candidate in (f"{root}/{name}{_EXTENSIONS.get(fmt, '.' + fmt)}", f"{root}/{name}"):
         if path_exists(spark, candidate):
@@ -135,8 +151,8 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
             raise FileNotFoundError(f"table {name} not found under {root}")
         return empty_table(spark, name, rules)
     if fmt == "parquet":
-        # Files of a folder may differ in their columns: take the columns of all of them.
-        raw = spark.read.option("mergeSchema", "true").parquet(path)
+        return spark.read.schema(_stored_schema(name)).parquet(path).select(
+            *[F.col(field.name).alias(field.name, metadata={}) for field in TABLE_SCHEMAS[name]])
     elif fmt == "csv":
         header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])

@@ -6,6 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from serialstock.plans import fulfilment as jobs
 from serialstock.plans import intake
 from serialstock.sources.csv_format import CSV_OPTIONS
 from serialstock.sources.feed import read_order_feed, split_usable, with_ship_times
@@ -94,3 +95,27 @@ def test_ship_times_need_date_time_and_zone(spark):
     feed = spark.createDataFrame([(t,) for t in texts], "shipped_at string")
     usable = {r["shipped_at"] for r in with_ship_times(feed).filter("usable").collect()}
     assert usable == set(texts[7:])
+
+
+def test_files_of_several_releases_read_as_one_table(spark, tmp_path):
+    path = str(tmp_path / "inventory_units")
+    spark.createDataFrame([(1, 7, "A")], "unit_id int, product_id int, serial_number string").write.parquet(path)
+    spark.createDataFrame([(2**40, 8, None), (3, 9, "P")], "unit_id long, product_id long, po_number string"
+                          ).write.mode("append").parquet(path)
+    units = load_tables(spark, str(tmp_path)).inventory_units
+    assert units.schema == TABLE_SCHEMAS["inventory_units"]
+    assert {tuple(row) for row in units.select("unit_id", "product_id", "serial_number", "po_number").collect()
+            } == {(1, 7, "A", "UNKNOWN"), (2**40, 8, None, None), (3, 9, None, "P")}
+
+
+def test_unreadable_feed_lines_keep_their_text(spark, tmp_path):
+    # Feed lines made up for the test, the second and third deliberately broken.
+    lines = ['{"number": "A\\n1", "shipped_at": "2025-07-11T18:00:00Z"}', 'number=7', '{"number": "B", ', ""]
+    (tmp_path / "feed.json").write_text("\n".join(lines))
+    rows = read_order_feed(spark, str(tmp_path / "feed.json"), "json").collect()
+    assert {(r["number"], r["usable"], r["broken_text"]) for r in rows} == {
+        ("A\n1", True, None), (None, False, lines[1]), (None, False, lines[2])}
+    landed = jobs.land_order_json(spark.read.text(str(tmp_path / "feed.json")).filter("value <> ''"),
+                                  str(tmp_path / "out"))
+    assert sorted((r["broken_text"] or "", r["n_lines"]) for r in landed.collect()) == [
+        ("", 0), (lines[1], None), (lines[2], None)]
