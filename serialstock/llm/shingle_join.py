@@ -28,6 +28,7 @@ SHINGLE, PERCENT = 4, 85
 TABLE_BITS = 27  # the table of frequent shingles has 2**27 places
 RANGES = 1024  # pieces in which that table is added up
 EXTRA = 5  # percent of a set by which its first shingles are more than needed to share one
+SIZE_STEP = 1.005  # sets of one size class differ in size by less than this factor
 UNION = 50_000  # shingles of the sets whose union is compared at once
 STEP = 0x9E3779B97F4A7C15
 
@@ -191,6 +192,28 @@ def _least_shared(n: str, percent: int) -> Column:
     return 1 + F.floor(F.col(n) * (EXTRA * percent) / 10_000)
 
 
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
+
+
+def _shared_with(n: str, size_class: str, percent: int) -> Column:
+    """As ``_least_shared``, for similar sets of one size class: the closer in size, the more.
+
+    Similar sets of sizes a and b have (a + b) * percent / (100 + percent) shingles in common, so
+    each lacks few of the other's first ones.
+    """
+    low = F.ceil(F.pow(F.lit(SIZE_STEP), F.col(size_class)) * (1 - 1e-9))
+    high = F.ceil(F.pow(F.lit(SIZE_STEP), F.col(size_class) + 1) * (1 + 1e-9)) - 1
+
+    def spare(size: Column, other: Column) -> Column:
+        common = F.ceil((size + other) * percent / (100 + percent))
+        return common - F.ceil(size * percent / 100) + 1 + F.floor(size * EXTRA / 100)
+
+    rounding = F.when(low < high, 2).otherwise(0)
+    return F.greatest(_least_shared(n, percent), F.least(
+        spare(F.col(n), low), spare(high, F.col(n)) - rounding))
+
+
 def _fits(a: str, b: str, percent: int) -> Column:
     """Whether sets of these sizes can be similar."""
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
@@ -231,11 +254,23 @@ def _links_between(meetings: DataFrame, sets: DataFrame, groups: DataFrame, perc
     size = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     ranked = groups.join(size, "group").select("node", F.struct("members", "group").alias("group"))
     listed = meetings.select("token", "node", "n").join(ranked, "node")
-    matrix = listed.select("token", F.col("group").alias("other")).distinct()
-    queries = stored(listed.join(matrix, "token").where("group < other")
-                     .groupBy("node", "n", "group", "other").agg(F.count(F.lit(1)).alias("shared"))
-                     .where(F.col("shared") >= _least_shared("n", percent))
-                     .select("node", "group", "other"), "shingle-queries")
+    # Only shingles of several groups matter, and only sets that share enough of them with some size.
+    several = (listed.groupBy("token")
+               .agg(F.min("group").alias("first"), F.max("group").alias("last"),
+                    F.collect_set(_size_class(F.col("n"))).alias("classes"))
+               .where("first < last").select("token", "classes"))
+    near = [_size_class(F.col("n") * factor) for factor in (percent / 100.001, 100.001 / percent)]
+    asked = listed.join(several, "token").withColumn("asked", F.explode(F.filter(
+        "classes", lambda c: c.between(*near)))).drop("classes")
+    able = (asked.groupBy("node", "n", "asked").agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= _shared_with("n", "asked", percent)).select("node", "asked"))
+    asked = stored(asked.join(able, ["node", "asked"]), "shingle-asked")
+    matrix = asked.select("token", _size_class(F.col("n")).alias("asked"),
+                          F.col("group").alias("other")).distinct()
+    queries = stored(asked.join(matrix, ["token", "asked"]).where("group < other")
+                     .groupBy("node", "n", "group", "other", "asked").agg(F.count(F.lit(1)).alias("shared"))
+                     .where(F.col("shared") >= _shared_with("n", "asked", percent))
+                     .select("node", "group", "other").distinct(), "shingle-queries")
     members = (sets.join(ranked.withColumnRenamed("group", "other"), "node")
                .join(queries.select("other").distinct(), "other", "left_semi"))
     blocks = members.groupBy("other").agg(F.ceil(F.sum("n") / UNION).alias("blocks"))
@@ -245,13 +280,13 @@ def _links_between(meetings: DataFrame, sets: DataFrame, groups: DataFrame, perc
     unions = members.groupBy("other", "block").agg(
         F.array_distinct(F.flatten(F.collect_list("set_b"))).alias("union"),
         F.min("n_b").alias("least"), F.max("n_b").alias("most"))
-    asked = sets.select("node", "n", "tokens")
-    opened = (queries.join(asked, "node").join(unions, "other")
+    whole = sets.select("node", "n", "tokens")
+    opened = (queries.join(whole, "node").join(unions, "other")
               .where((F.col("n") * 100 >= F.col("least") * percent)
                      & (F.col("most") * 100 >= F.col("n") * percent))
               .where(_common("tokens", "union") * 100 >= F.col("n") * percent)
               .select("node", "group", "other", "block"))
-    return (opened.join(asked, "node").join(members, ["other", "block"])
+    return (opened.join(whole, "node").join(members, ["other", "block"])
             .where(_common("tokens", "set_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
             .select(F.col("group.group").alias("a"), F.col("other.group").alias("b")).distinct())
 
