@@ -220,17 +220,19 @@ def _spans(text: bytes, words: list[bytes], toxic: set[int]) -> list[dict[str, i
     return spans
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
+                    pieces: int = PIECES) -> DataFrame:
     """Score the toxicity of every whole text from 0 to 1 and find the offending words.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic``; other columns are ignored. The chain learns from at most
-    ``sample`` judged documents, none of them from the held-out fifth of ids.
+    ``sample`` judged documents, none of them from the held-out fifth of ids, and from at
+    most ``pieces`` pieces of ``PIECE`` tokens of them. It judges every text.
     Returns per row: doc_id, held_out, score (chance that any word is toxic),
     predicted (score at least 0.5), spans (start and end in characters of words
     more likely toxic than not). Null and empty texts score 0; so do all texts
     where there are no toxic documents to learn from. Repeated rows are each
-    returned.
+    returned, and an empty table gives an empty result.
     """
     small_batches(docs.sparkSession)
     judged = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()
@@ -242,7 +244,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     cues = toxic_cues(learn)
     chain = Chain(cues)
     if cues:
-        chain.fit(labelled_pieces(learn, cues, PIECES))
+        chain.fit(labelled_pieces(learn, cues, pieces))
 
     def run(texts: list[bytes]) -> list[pa.Array]:
         table, none = CueTable(chain.cues), len(chain.cues)
@@ -253,11 +255,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
             marked = {word: chain.weights[cues].sum() for word, cues in marked.items()
                       if min(cues) < none}
             places = [i for i, word in enumerate(words) if word in marked] if marked else []
-            if not places:
+            if not words or not chain.cues:
                 scores.append(0.0)
                 spans.append([])
                 continue
-            own = np.array([marked[words[i]] for i in places]) + chain.plain
+            places = places or [len(words) // 2]  # tokens without cues are alike: one speaks for all
+            own = np.array([marked.get(words[i], 0.0) for i in places]) + chain.plain
             chances = chain.marginals(np.array(places), own, len(words))
             scores.append(float(1 - np.prod(1 - chances)))
             toxic = {place for place, chance in zip(places, chances) if chance > 0.5}

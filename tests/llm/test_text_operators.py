@@ -6,14 +6,16 @@ All texts, labels and pages here are made up for the tests.
 import hashlib
 import os
 from collections import Counter
+from itertools import product
 from math import log10
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from serialstock.llm import (
-    byte_bpe, decontamination, exact_dedup, html_content, ngram_filter, quality, quote_links,
+    byte_bpe, decontamination, exact_dedup, html_content, labelled_pages, ngram_filter, quality, quote_links,
     sharding, simhash, toxicity,
 )
 
@@ -285,6 +287,105 @@ def test_quotes_link_to_their_source_and_go(spark):
                      (2, 5): (0, 0, "")}
 
 
+def test_quotes_wrapped_anew_link_to_the_latest_earlier_message(spark):
+    """The messages are made up for the test."""
+    rows = [(1, 0, "One two three four. Five six\nseven eight."), (1, 1, "Other words"), (1, 1, "Other words"),
+            (1, 2, "one two three\nfour. Five six seven eight."), (1, 3, "Nothing quoted"),
+            (1, 4, "> One two three four. Five\n> six seven eight.\nRight"),
+            (1, 5, "> > Other words\n> Five six\n> seven eight.\nSo"), (1, 6, "> Gone for good\n" + "long text " * 50_000),
+            (1, 7, ">Other words\n>\n>Nothing quoted"), (None, 1, "> Other words"), (2, None, "x")]
+    messages = spark.createDataFrame([(c, t, "a", text, 0, "x") for c, t, text in rows],
+                                     "conv_id long, turn long, role string, text string, source long, level string")
+    found = Counter((r.conv_id, r.turn, r.reply_to, r.n_quotes)
+                    for r in quote_links.link_quotes(messages).collect())
+    assert found == Counter([(1, 0, None, 0), (1, 1, 0, 0), (1, 1, 0, 0), (1, 2, 1, 0), (1, 3, 2, 0), (1, 4, 2, 1),
+                             (1, 5, 2, 2), (1, 6, 5, 0), (1, 7, 3, 2), (None, 1, None, 0), (2, None, None, 0)])
+    assert quote_links.link_quotes(messages.limit(0)).count() == 0
+
+
+STORY = "Some words that tell the reader what came of it in the end, " * 4
+MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<nav>{MENU}</nav><article><h1><a href='/t'>Storm</a></h1><ul><li><a href='1'>First</a></li><li><a href='2'>"
+     f"Second</a></li></ul><p><a href='/l'>{STORY}</a></p></article>", f"Storm\nFirst\nSecond\n{STORY.strip()}"),
+    (f"<div class='menu'>{MENU}</div><article><h1>Title</h1><p>Read this and <a class='ext ref' href='x'>a link</a>."
+     "</p></article>", "Title\nRead this and a link."),
+    ("<article><h1>Title</h1><!--><p>Shown text that is read.</p><!-- no --><p>More text of that kind.</p></article>",
+     "Title\nShown text that is read.\nMore text of that kind."),
+    (f"<article><h1>Title</h1><p>{STORY}</p></article><section><h2>3 Comments</h2><div><p>I liked this a lot.</p></div>"
+     f"<div><p>{STORY}</p></div></section>", f"Title\n{STORY.strip()}"),
+])
+def test_main_text_on_layouts_of_other_pages(page, text):
+    assert html_content.trained_model().text(f"<html><body>{page}<footer>(c) us</footer></body></html>") == text
+
+
+def test_main_text_of_drawn_layouts_outside_training():
+    kept = lost = added = 0
+    for seed in range(5000, 5150):
+        page = labelled_pages.Layout(seed).page()
+        elements, blocks = html_content.parse(page)
+        wanted = {" ".join("".join(t for e, t in block if elements[e].keep).split()) for block in blocks} - {""}
+        found = set(html_content.trained_model().text(page).split("\n")) - {""}
+        kept, lost, added = kept + len(wanted), lost + len(wanted - found), added + len(found - wanted)
+    assert lost < 0.06 * kept and added < 0.06 * kept
+
+
+def test_page_marginals_equal_a_full_enumeration():
+    model = html_content.trained_model()
+    elements, _ = html_content.parse("<body><div class='post'><h1>Sums</h1><p>Text <b class='x'>here</b></p></div>"
+                                     "<ul><li><a class='y' href='/'>Home</a></li></ul></body>")
+    real = [i for i, e in enumerate(elements) if not e.joined or i == 0]
+    weight = {i: sum(model.weights.get(f, 0.0) for f in set(elements[i].features())) for i in real}
+    totals = np.zeros((len(real), 2))
+    for states in product((False, True), repeat=len(real)):
+        state = dict(zip(real, states))
+        value = np.exp(sum(weight[i] for i in real if state[i]))
+        for i in real[1:]:
+            parent = elements[i].parent
+            while parent not in state:
+                parent = elements[parent].parent
+            value *= model.agree[state[parent], state[i]]
+        for at, kept in enumerate(states):
+            totals[at, int(kept)] += value
+    belief, _ = model.pass_messages(elements)
+    assert np.allclose(np.log(totals[:, 1] / totals[:, 0]), [belief[i] for i in real])
+
+
+def test_pages_empty_repeated_and_very_long(spark):
+    long_page = f"<article><h1>Title</h1>{f'<p>{STORY}</p>' * 5_000}</article>"
+    pages = spark.createDataFrame([(1, "u", long_page), (1, "u", long_page)], "page_id long, url string, html string")
+    assert [r.n_chars for r in html_content.extract_text(pages).collect()] == [5 + 5_000 * len(STORY)] * 2
+    assert html_content.extract_text(pages.limit(0)).count() == 0
+
+
+def test_toxic_chances_equal_a_full_enumeration():
+    chain = toxicity.Chain(["zorg"])
+    chain.weights, chain.plain, chain.steps = (np.array([3.0, 0.0]), np.array([-1.2]),
+                                               np.array([[0.4, -0.7], [-0.3, 0.9]]))
+    for places in ([2], [0, 3], [1, 2, 5]):
+        own = np.full(6, chain.plain[0])
+        own[places] += 3.0
+        totals = np.zeros((6, 2))
+        for states in product((0, 1), repeat=6):
+            value = np.exp(own @ states + sum(chain.steps[a, b] for a, b in zip(states, states[1:])))
+            totals[range(6), states] += value
+        chances = totals[:, 1] / totals.sum(1)
+        assert np.allclose(chain.marginals(np.array(places), own[places], 6), chances[places])
+
+
+def test_trained_toxicity_judges_odd_texts_and_those_without_a_cue(spark, docs):
+    rows = [(i, prose(i, 40) + (" such zorgbalo, really" if i % 5 == 0 else " fine")) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int")
+    odd = docs.select((F.col("doc_id") + 1000).alias("doc_id"), "text")
+    scored = [r for r in toxicity.toxicity_scores(texts.unionByName(odd), labels).collect()
+              if r.doc_id is None or r.doc_id >= 1000]
+    assert len(scored) == docs.count() and all(r.predicted == 0 for r in scored)
+    assert {r.doc_id for r in scored if r.score == 0} == {1000, 1001, 1002}  # without a word
+
+
 def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
     item = "Which of the words stands in the middle of the long list? The answer is kodar mivi."
     rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(3)),
