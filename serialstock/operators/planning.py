@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from serialstock.functions.lineage import cut_lineage
 from serialstock.functions.text import serial_key, strip_ws
 from serialstock.functions.time import ts_literal
 from serialstock.operators.fulfilment import extract_serials, prepare_feed
@@ -292,3 +293,72 @@ SELECT unit_id, serial_number,
        last_sale, last_write_off, last_return
 FROM judged WHERE CASE WHEN sold THEN NOT sale AND NOT loss ELSE sale END
 """
+
+
+def delivery_quality(t: Tables) -> DataFrame:
+    """Per purchase order, how many of its units were damaged or came back.
+
+    A return overwrites the unit's purchase order, so the original one is read from the
+    earliest archived return that still names it. A unit counts once however often it came back.
+    """
+    named = F.when(F.col("po_number") != F.lit("RETURN"),
+                   F.struct(F.col("return_date").isNull(), "return_date", "return_id"))
+    returns = (t.unit_returns.filter(F.col("original_unit_id").isNotNull())
+               .groupBy(F.col("original_unit_id").alias("unit_id"))
+               .agg(F.min_by("po_number", named).alias("first_po"), F.lit(True).alias("came_back")))
+    damaged = F.coalesce("is_damaged", F.lit(False))
+    came_back = F.coalesce("came_back", F.lit(False))
+    return (t.inventory_units.select("unit_id", "po_number", "is_damaged")
+            .join(returns, "unit_id", "left")
+            .groupBy(F.coalesce("first_po", "po_number").alias("po_number"))
+            .agg(F.count(F.lit(1)).alias("received"), F.count_if(damaged).alias("damaged"),
+                 F.count_if(came_back).alias("returned"),
+                 F.count_if(damaged | came_back).alias("affected"))
+            .withColumn("affected_share", F.col("affected") / F.col("received")))
+
+
+DELIVERY_QUALITY_SQL = """
+WITH named AS (
+  SELECT original_unit_id AS unit_id, po_number,
+         ROW_NUMBER() OVER (PARTITION BY original_unit_id
+                            ORDER BY return_date NULLS LAST, return_id) AS n
+  FROM unit_returns WHERE po_number <> 'RETURN'),
+traced AS (
+  SELECT COALESCE(n.po_number, u.po_number) AS po_number, COALESCE(u.is_damaged, FALSE) AS bad,
+         u.unit_id IN (SELECT original_unit_id FROM unit_returns
+                       WHERE original_unit_id IS NOT NULL) AS back
+  FROM inventory_units u LEFT JOIN named n ON n.unit_id = u.unit_id AND n.n = 1)
+SELECT po_number, COUNT(*) AS received, COUNT(*) FILTER (bad) AS damaged,
+       COUNT(*) FILTER (back) AS returned, COUNT(*) FILTER (bad OR back) AS affected,
+       COUNT(*) FILTER (bad OR back) / COUNT(*) AS affected_share
+FROM traced GROUP BY 1
+"""
+
+
+def demand_forecast(t: Tables, as_of: datetime) -> DataFrame:
+    """Units of each product expected to sell in the four weeks from ``as_of``.
+
+    How far a product's next four weeks follow its average of the twelve weeks before is
+    learned over all products from the last four weeks before ``as_of``. Products that
+    sold much or little by chance are thereby drawn towards the others, and a common
+    trend is carried on. Later log rows have no influence. A sale is a logged serial of a
+    unit, once per order; one row is returned per product row, also without sales.
+    """
+    owners = (t.inventory_units.filter(F.col("serial_number") != F.lit(t.rules.placeholder_serial))
+              .groupBy("serial_number").agg(F.min_by("product_id", "unit_id").alias("product_id")))
+    sales = (t.inventory_log.filter(F.col("event_time") < ts_literal(as_of))
+             .groupBy("serial_number", "order_id").agg(F.min("event_time").alias("sold_at"))
+             .filter(F.col("sold_at") >= ts_literal(as_of - timedelta(days=112)))
+             .join(owners, "serial_number"))
+    last, before = (F.col("sold_at") >= ts_literal(as_of - timedelta(days=days)) for days in (28, 84))
+    sold = sales.groupBy("product_id").agg(
+        F.count_if(last).alias("last"), (F.count_if(~last) / 3).alias("earlier"),
+        (F.count_if(before) / 3).alias("recent"))
+    products = cut_lineage(t.products.select("product_id").join(sold, "product_id", "left")
+                           .na.fill(0, ["last", "earlier", "recent"]))
+    slope, level = products.agg(F.regr_slope("last", "earlier"),
+                                F.regr_intercept("last", "earlier")).first()
+    if slope is None:  # nothing to learn from
+        slope, level = 1.0, 0.0
+    return products.select("product_id", F.greatest(
+        F.lit(0.0), F.lit(level) + F.lit(slope) * F.col("recent")).alias("forecast"))

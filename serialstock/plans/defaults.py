@@ -17,6 +17,8 @@ DASHBOARD_NOW = datetime(2025, 7, 11, 0, 0, 0)
 BATCH_TIME = datetime(2025, 7, 11, 12, 0, 0)
 # Cut-off of the monthly movement report (period starts on the 1st of its month).
 REPORT_CUTOFF = datetime(2025, 6, 20, 0, 0, 0)
+# Day from which the next four weeks' sales are forecast.
+FORECAST_FROM = datetime(2025, 6, 9, 0, 0, 0)
 # Business-zone wall time of the daily snapshot (a month's last day).
 SNAPSHOT_TIME = datetime(2025, 6, 30, 16, 0, 0)
 # Search texts of the pick-list searches.

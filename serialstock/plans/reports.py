@@ -147,3 +147,12 @@ def stock_history(spark: SparkSession, root: str) -> DataFrame:
 
 def sold_flag_audit(spark: SparkSession, root: str) -> DataFrame:
     return planning.sold_flag_audit(load_tables(spark, root))
+
+
+def delivery_quality(spark: SparkSession, root: str) -> DataFrame:
+    return planning.delivery_quality(load_tables(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str,
+                    as_of: datetime = defaults.FORECAST_FROM) -> DataFrame:
+    return planning.demand_forecast(load_tables(spark, root), as_of)

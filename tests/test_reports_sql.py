@@ -46,6 +46,7 @@ CASES = {
     "reorder_plan": (reports.reorder_plan, planning.REORDER_PLAN_SQL),
     "stock_history": (reports.stock_history, planning.STOCK_HISTORY_SQL),
     "serial_corrections": (feed_jobs.serial_corrections, planning.SERIAL_CORRECTIONS_SQL),
+    "delivery_quality": (reports.delivery_quality, planning.DELIVERY_QUALITY_SQL),
     "sold_flag_audit": (reports.sold_flag_audit, planning.SOLD_FLAG_AUDIT_SQL),
 }
 
