@@ -19,6 +19,7 @@ from serialstock.sources.tables import Tables
 
 MAX_EDITS = 2
 MIN_SCAN_LENGTH = 5
+FORM_BITS = 1 << 29  # 64 MB, however many texts are compared
 
 
 def reorder_plan(t: Tables, as_of: datetime, weeks: int = 12) -> DataFrame:
@@ -171,16 +172,34 @@ FROM counts WHERE n_now > n_both OR n_earlier > n_both
 """
 
 
-def _shortened(text: str) -> Column:
-    """Hashes of ``text`` with up to two characters left out, each choice once."""
-    def without(value: Column, place: Column) -> Column:
-        return F.concat(F.substring(value, F.lit(1), place - 1),
-                        F.substring(value, place + 1, F.length(value)))
+def _shortened(texts: DataFrame, name: str) -> DataFrame:
+    """Each text of column ``name`` with a ``form`` for every choice of up to two characters left out."""
+    def without(value: str, place: str) -> Column:
+        return F.concat(F.substring(value, F.lit(1), F.col(place) - 1),
+                        F.substring(value, F.col(place) + 1, F.length(value)))
 
-    return F.flatten(F.transform(
-        F.sequence(F.lit(0), F.length(text)),
-        lambda i: F.transform(F.sequence(F.lit(0), F.greatest(i - 1, F.lit(0))),
-                              lambda j: F.xxhash64(without(without(F.col(text), i), j)))))
+    once = (texts.select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("_i"))
+            .select(name, "_i", without(name, "_i").alias("_once")))
+    return (once.select(name, "_once", F.explode(F.sequence(
+                F.lit(0), F.greatest(F.col("_i") - 1, F.lit(0)))).alias("_j"))
+            .select(name, F.xxhash64(without("_once", "_j")).alias("form")))
+
+
+def _shared_forms(forms: DataFrame, asked: DataFrame) -> DataFrame:
+    """Rows of ``forms`` whose ``form`` may be in ``asked``; few others pass, none is lost.
+
+    Every asked form sets one of ``FORM_BITS`` bits, which every task gets to read, so most of
+    the other forms are dropped where they are made, before they are moved or sorted.
+    """
+    bit = F.pmod(F.col("form"), F.lit(FORM_BITS))
+    bits = (asked.select(bit.alias("_bit")).withColumn("_block", F.bitmap_bucket_number("_bit"))
+            .repartition("_block").groupBy("_block")
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits")))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (forms.withColumn("_block", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "_block")
+            .filter(F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1)
+            .select(*forms.columns))
 
 
 def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -189,16 +208,18 @@ def similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Two such texts become equal when each loses at most two characters, so both
     sides are joined on their shortened forms and the pairs found are measured.
     Forms grow with the square of a text's length; texts with no partner of
-    about their length, such as remarks among serials, are left out first.
+    about their length, such as remarks among serials, are left out first. The
+    forms are many times larger than the texts, so they are joined by sorting
+    and never sent whole to every task. ``left`` is best the smaller side.
     """
     lengths = right.select(F.length("b").alias("size")).distinct()
     near = F.explode(F.sequence(F.length("a") - MAX_EDITS, F.length("a") + MAX_EDITS))
     fitting = left.select("a", near.alias("size")).join(lengths, "size", "left_semi")
-    a = fitting.select("a").distinct().select("a", F.explode(_shortened("a")).alias("form"))
-    b = right.distinct().select("b", F.explode(_shortened("b")).alias("form"))
-    return (a.join(b, "form").select("a", "b").distinct()
-            .withColumn("edits", F.levenshtein("a", "b").cast("bigint"))
-            .filter(F.col("edits") <= MAX_EDITS))
+    a = _shortened(cut_lineage(fitting.select("a").distinct()), "a")
+    b = _shared_forms(_shortened(right.distinct(), "b"), a)
+    return (a.join(b.hint("merge"), "form")
+            .select("a", "b", F.levenshtein("a", "b").cast("bigint").alias("edits"))
+            .filter(F.col("edits") <= MAX_EDITS).distinct())
 
 
 def serial_corrections(feed: DataFrame, t: Tables) -> DataFrame:

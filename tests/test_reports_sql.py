@@ -60,3 +60,15 @@ def test_matches_reference_sql(spark, request, scale, name):
     cols, expected = duck_rows(duck(folder), sql)
     assert df.columns == cols
     assert spark_rows(df) == expected
+
+
+def test_similar_texts_joins_their_forms_by_sorting(spark, capsys):
+    """However small Spark guesses the texts' shortened forms to be, they aren't broadcast."""
+    # Serials made up for this test.
+    left = spark.createDataFrame([("ab12cd",), ("zzzzzz",), ("q",)], "a string")
+    right = spark.createDataFrame([("ab12cd",), ("b12cde",), ("ab1cdxy",), ("xa12cdy",), ("ab12",)], "b string")
+    pairs = planning.similar_texts(left, right)
+    pairs.explain()
+    assert "SortMergeJoin [form" in capsys.readouterr().out
+    assert sorted(map(tuple, pairs.collect())) == [
+        ("ab12cd", "ab12", 2), ("ab12cd", "ab12cd", 0), ("ab12cd", "b12cde", 2)]
