@@ -316,17 +316,21 @@ def lookup(t: Tables, terms: DataFrame) -> DataFrame:
     """Resolve search terms (column ``term``): as a PO first, then a serial, else not found."""
     terms = (terms.select("term").filter(F.col("term").isNotNull())
              .filter(F.length(strip_ws(F.col("term"))) > 0).distinct())
-    # Only the PO rows named by a term are grouped, and groups are only counted.
-    po_rows = _po_rows(t).join(terms.select(F.col("term").alias("po_number")), "po_number",
-                               "left_semi")
-    po_groups = (po_rows.join(t.products.select("product_id", "part_number", "product_name"),
-                              "product_id")
-                 .select("po_number", "part_number", "product_name",
-                         F.to_date("serial_assigned_at").alias("_d")).distinct()
+    # Groups are counted before they meet the terms: a PO such as that of all returns holds very
+    # many units, which a join by PO would sort in one task.
+    po_groups = (_po_rows(t).select("po_number", "product_id",
+                                    F.to_date("serial_assigned_at").alias("_d")).distinct()
+                 .join(t.products.select("product_id", "part_number", "product_name"), "product_id")
+                 .select("po_number", "part_number", "product_name", "_d").distinct()
                  .groupBy(F.col("po_number").alias("term"))
                  .agg(F.count(F.lit(1)).alias("_groups")))
-    serials = _unit_by_serial(t, terms.select(F.col("term").alias("serial_number"))).select(
-        F.col("serial_number").alias("term"), F.lit(True).alias("_serial"))
+    # Whether a unit holds the term is all that is asked, so no unit's details are carried along.
+    serials = (t.inventory_units.select(serial_key(F.col("serial_number"), t.rules).alias("term"),
+                                        "product_id")
+               .filter(F.col("term").isNotNull())
+               .join(terms, "term", "left_semi")
+               .join(t.products.select("product_id"), "product_id", "left_semi")
+               .select("term").distinct().withColumn("_serial", F.lit(True)))
     return (terms.join(po_groups, "term", "left").join(serials, "term", "left")
             .select("term",
                     F.when(F.col("_groups").isNotNull(), F.lit("po"))
