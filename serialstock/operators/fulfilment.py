@@ -307,7 +307,8 @@ def post_sales(accepted: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
            .select("order_id", "serial_number", F.col("_f.sku_code").alias("sku"),
                    F.col("_f.shipped_local").alias("event_time"),
                    (F.col("_f._slot_start") + F.col("_f.position")).alias("_slot")))
-    new = with_slot_ids(new, F.col("_slot"), t.inventory_log, "log_id")
+    # The new rows go to the log, the units and the result, so they are found once.
+    new = cut_lineage(with_slot_ids(new, F.col("_slot"), t.inventory_log, "log_id"))
     log_rows = new.select("log_id", "sku", "serial_number", "order_id", "event_time")
     log = t.inventory_log.unionByName(log_rows)
     units = mark_sold_by_serial(t, new.select("serial_number"))

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from serialstock.operators import fulfilment
 from serialstock.operators import lifecycle as lc
 from serialstock.sources.schemas import TABLE_SCHEMAS
 from serialstock.sources.tables import Tables
@@ -340,3 +341,14 @@ def test_decided_sales_are_stored(spark, tables, capsys):
                                 "request_seq long, serial_number string, order_id string")
     assert_stored(lc.mark_sold(tables, req).status, capsys)
     assert_stored(lc.log_sales(tables, req, NOW).status, capsys)
+
+
+def test_posted_sales_are_stored(spark, tables, capsys):
+    accepted = spark.createDataFrame(
+        [(1, "WEB-7", 1, ["AB0000001"], [("A-1", 1)], T0, 0)],
+        "_ord long, number string, n_serials long, serials array<string>, "
+        "lines array<struct<sku_code: string, expected: long>>, shipped_local timestamp_ntz, "
+        "_slot_start long")
+    posted, _ = fulfilment.post_sales(accepted, tables)
+    assert_stored(posted, capsys)
+    assert [r.serial_number for r in posted.collect()] == ["AB0000001"]
