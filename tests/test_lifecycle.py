@@ -352,3 +352,9 @@ def test_posted_sales_are_stored(spark, tables, capsys):
     posted, _ = fulfilment.post_sales(accepted, tables)
     assert_stored(posted, capsys)
     assert [r.serial_number for r in posted.collect()] == ["AB0000001"]
+
+
+def test_decided_scans_are_stored(spark, tables, capsys):
+    scans = spark.createDataFrame([(1, 3, "AB0000009", 3, False)], "request_seq long, unit_id long, "
+                                  "serial string, user_id long, confirm_return boolean")
+    assert_stored(lc.scan_intake(tables, scans, NOW).status, capsys)
