@@ -358,3 +358,8 @@ def test_decided_scans_are_stored(spark, tables, capsys):
     scans = spark.createDataFrame([(1, 3, "AB0000009", 3, False)], "request_seq long, unit_id long, "
                                   "serial string, user_id long, confirm_return boolean")
     assert_stored(lc.scan_intake(tables, scans, NOW).status, capsys)
+
+
+def test_decided_returns_are_stored(spark, tables, capsys):
+    req = spark.createDataFrame([(1, "AB0000002", 5)], "request_seq long, serial string, unit_id long")
+    assert_stored(lc.process_returns(tables, req, NOW).status, capsys)
