@@ -363,3 +363,9 @@ def test_decided_scans_are_stored(spark, tables, capsys):
 def test_decided_returns_are_stored(spark, tables, capsys):
     req = spark.createDataFrame([(1, "AB0000002", 5)], "request_seq long, serial string, unit_id long")
     assert_stored(lc.process_returns(tables, req, NOW).status, capsys)
+
+
+def test_decided_manual_orders_are_stored(spark, tables, capsys):
+    req = spark.createDataFrame([(1, "MAN-1", 1, ["AB0000001"])], "request_seq long, order_id string, "
+                                "product_id long, serials array<string>")
+    assert_stored(lc.manual_orders_serialized(tables, req, NOW).status, capsys)
