@@ -28,7 +28,7 @@ from serialstock.functions.ordinals import prefix_scan, with_slot_ids
 from serialstock.functions.text import serial_key
 from serialstock.functions.time import day_start_instant, local_to_instant, ts_literal
 from serialstock.rules import Rules
-from serialstock.sources.feed import with_order_shape, with_ship_times
+from serialstock.sources.feed import with_counts, with_order_shape, with_ship_times
 from serialstock.sources.tables import Tables
 
 REJECTED_FOR_REVIEW = ("count_mismatch", "serial_not_found", "serial_sold")
@@ -43,11 +43,13 @@ def prepare_feed(feed: DataFrame, rules: Rules) -> DataFrame:
     row order of the scan); it only tells equal documents apart. Apply this right
     after reading.
     """
+    return with_order_shape(_landed(feed, rules), rules)
+
+
+def _landed(feed: DataFrame, rules: Rules) -> DataFrame:
     if "landed_seq" not in feed.columns:
         feed = feed.withColumn("landed_seq", F.monotonically_increasing_id())
-    if "shipped_instant" not in feed.columns:
-        feed = with_ship_times(feed, rules)
-    return with_order_shape(feed, rules)
+    return feed if "shipped_instant" in feed.columns else with_ship_times(feed, rules)
 
 
 def select_shipped(feed: DataFrame, now: str | datetime, rules: Rules) -> DataFrame:
@@ -217,8 +219,11 @@ def validate_serials(feed: DataFrame, t: Tables, now: str | datetime) -> DataFra
     screened = (docs.filter(F.col("outcome") == F.lit("kept"))
                 .join(logged, "number", "left_anti")
                 .filter(~F.col("has_null_sku"))
-                .filter(F.col("n_serials") == F.col("expected")))
-    ordered = _ordered(screened)
+                .filter(F.col("n_serials") == F.col("expected"))
+                .select("number", "shipped_instant", "employee_notes", "allocations", "landed_seq",
+                        "serials", "n_serials", "n_lines"))
+    # Every step of the screening reads the numbered documents, so they are stored once.
+    ordered = cut_lineage(_ordered(screened).select("_ord", "number", "serials", "n_serials"))
     verdict = cut_lineage(screen_orders(ordered, t))
     return (ordered.join(verdict, "_ord")
             .select("number",
@@ -253,18 +258,24 @@ def order_statuses(feed: DataFrame, t: Tables, now: str | datetime,
     serial counts) before screening.
     """
     rules = t.rules
-    docs = select_shipped(prepare_feed(feed, rules), now, rules)
+    # Documents are put in order as they landed, and only then get their serials and lines.
+    docs = with_order_shape(_ordered(with_counts(_landed(feed, rules))), rules)
+    docs = select_shipped(docs, now, rules)
     if reshape is not None:
         docs = reshape(docs)
-    docs = _ordered(docs)
-    logged = skip_processed(docs, t).filter("processed").select(
+    logged = skip_processed(feed, t).filter("processed").select(
         "number", F.lit(True).alias("_logged"))
-    docs = docs.join(logged, "number", "left")
+    # The numbered documents are stored once. All decisions are made on a few short columns,
+    # and only the finished status is joined to the whole documents.
+    docs = cut_lineage(docs.drop("employee_notes", "allocations"))
     kept = F.col("outcome") == F.lit("kept")
-    candidates = docs.filter(kept & F.col("_logged").isNull() & ~F.col("has_null_sku")
-                             & (F.col("n_serials") == F.col("expected")))
+    brief = docs.select("_ord", "number", "outcome", "n_serials", "expected", "has_null_sku").join(
+        logged, "number", "left")
+    candidates = cut_lineage(
+        docs.filter(kept & ~F.col("has_null_sku") & (F.col("n_serials") == F.col("expected")))
+        .select("_ord", "number", "serials", "n_serials").join(logged, "number", "left_anti"))
     # Documents that only need the number check also take part in it.
-    in_play = docs.filter(kept & F.col("_logged").isNull())
+    in_play = brief.filter(kept & F.col("_logged").isNull())
     verdict = cut_lineage(screen_orders(candidates, t))
     holders = (candidates.join(verdict.filter(~F.col("number_taken")
                                               & F.col("fail_reason").isNull()), "_ord")
@@ -281,10 +292,10 @@ def order_statuses(feed: DataFrame, t: Tables, now: str | datetime,
               .when(F.col("n_serials") != F.col("expected"), F.lit("count_mismatch"))
               .when(F.col("fail_reason").isNotNull(), F.col("fail_reason"))
               .otherwise(F.lit("accepted")))
-    return (docs.join(verdict.select("_ord", "fail_reason"), "_ord", "left")
-            .join(late_taken, "_ord", "left")
-            .withColumn("status", status)
-            .drop("fail_reason", "_taken_late", "_logged"))
+    decided = (brief.join(verdict.select("_ord", "fail_reason"), "_ord", "left")
+               .join(late_taken, "_ord", "left")
+               .select("_ord", status.alias("status")))
+    return docs.join(decided, "_ord")
 
 
 def post_sales(accepted: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:

@@ -63,23 +63,27 @@ def split_usable(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feed.filter(F.col("usable")), feed.filter(~F.col("usable"))
 
 
+def _filled_notes() -> Column:
+    notes = F.coalesce(F.col("employee_notes"),
+                       F.array().cast(ORDER_FEED_SCHEMA["employee_notes"].dataType))
+    return F.filter(notes, lambda n: n["text"].isNotNull() & (n["text"] != F.lit("")))
+
+
 def note_serials(rules: Rules = DEFAULT_RULES) -> Column:
     """Scanned serials of a document: non-empty note texts, stripped, in scan order.
 
     A note of only white space passes the emptiness test and yields ''.
     """
-    notes = F.coalesce(F.col("employee_notes"),
-                       F.array().cast(ORDER_FEED_SCHEMA["employee_notes"].dataType))
-    kept = F.filter(notes, lambda n: n["text"].isNotNull() & (n["text"] != F.lit("")))
-    return F.transform(kept, lambda n: strip_ws(n["text"]))
+    return F.transform(_filled_notes(), lambda n: strip_ws(n["text"]))
+
+
+def _items() -> Column:
+    allocations = F.coalesce(F.col("allocations"), F.array())
+    return F.flatten(F.transform(allocations, lambda a: F.coalesce(a["line_items"], F.array())))
 
 
 def order_lines(rules: Rules = DEFAULT_RULES) -> Column:
     """Line items across all allocations, in order, with bundle flags and serials expected."""
-    allocations = F.coalesce(F.col("allocations"), F.array())
-    nested = F.transform(allocations,
-                         lambda a: F.coalesce(a["line_items"], F.array()))
-    flat = F.flatten(nested)
 
     def line(item: Column) -> Column:
         sku = item["sellable"]["sku_code"]
@@ -89,7 +93,13 @@ def order_lines(rules: Rules = DEFAULT_RULES) -> Column:
             sku.alias("sku_code"), qty.alias("quantity"), b512.alias("is_512"),
             is_1tb_bundle(sku, rules).alias("is_1tb"),
             F.when(b512, qty * 2).otherwise(qty).alias("expected"))
-    return F.transform(flat, line)
+    return F.transform(_items(), line)
+
+
+def with_counts(feed: DataFrame) -> DataFrame:
+    """Add ``n_serials`` and ``n_lines`` alone, where the rest of the shape isn't needed yet."""
+    return (feed.withColumn("n_serials", F.size(_filled_notes()).cast("bigint"))
+                .withColumn("n_lines", F.size(_items()).cast("bigint")))
 
 
 def with_order_shape(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

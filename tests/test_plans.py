@@ -5,7 +5,10 @@ import io
 
 import pytest
 
-from serialstock.plans import fulfilment, reports
+from serialstock.operators import fulfilment as stages
+from serialstock.plans import defaults, fulfilment, reports
+from serialstock.sources.feed import read_order_feed
+from serialstock.sources.tables import load_tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -56,3 +59,9 @@ def test_monthly_report_pushes_period_filter_to_log_scan(spark, small):
     log_scans = [block for block in text.split("\n\n") if "inventory_log" in block
                  and "PushedFilters" in block]
     assert any("event_time" in b[b.index("PushedFilters"):].splitlines()[0] for b in log_scans)
+
+
+def test_order_statuses_read_the_numbered_documents_from_storage(spark, small):
+    feed = read_order_feed(spark, f"{small}/order_feed.parquet")
+    text = plan_text(stages.order_statuses(feed, load_tables(spark, small), defaults.AS_OF))
+    assert "Window" not in text
