@@ -6,9 +6,10 @@ import io
 import pytest
 
 from serialstock.operators import fulfilment as stages
-from serialstock.plans import defaults, fulfilment, reports
+from serialstock.plans import defaults, fulfilment, intake, reports
 from serialstock.sources.feed import read_order_feed
 from serialstock.sources.tables import load_tables
+from serialstock.streaming.state import BatchState
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -65,3 +66,12 @@ def test_order_statuses_read_the_numbered_documents_from_storage(spark, small):
     feed = read_order_feed(spark, f"{small}/order_feed.parquet")
     text = plan_text(stages.order_statuses(feed, load_tables(spark, small), defaults.AS_OF))
     assert "Window" not in text
+
+
+def test_scan_stream_stores_changes_without_reading_the_other_units(spark, small, tmp_path):
+    state = BatchState(spark, small, str(tmp_path), ("inventory_units",), ("unit_returns",))
+    done = lifecycle.scan_intake(state.tables_before(0), intake.read_scans(spark, small),
+                                 defaults.BATCH_TIME)
+    changes = state._changes(done.tables, "inventory_units", 0)
+    assert not changes.isEmpty()
+    assert "inventory_units.parquet" not in plan_text(changes)
