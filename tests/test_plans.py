@@ -6,6 +6,7 @@ import io
 import pytest
 
 from serialstock.operators import fulfilment as stages
+from serialstock.operators import lifecycle
 from serialstock.plans import defaults, fulfilment, intake, reports
 from serialstock.sources.feed import read_order_feed
 from serialstock.sources.tables import load_tables
@@ -75,3 +76,16 @@ def test_scan_stream_stores_changes_without_reading_the_other_units(spark, small
     changes = state._changes(done.tables, "inventory_units", 0)
     assert not changes.isEmpty()
     assert "inventory_units.parquet" not in plan_text(changes)
+
+
+def test_unit_patches_do_not_sort_the_unit_table(spark, small):
+    t = load_tables(spark, small)
+    requests = t.unit_returns.selectExpr("return_id AS request_seq", "original_unit_id AS unit_id",
+                                         "sn_prefix", "po_number")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(lifecycle.update_unit_meta(t, requests).tables.inventory_units)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" in text
