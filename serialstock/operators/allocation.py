@@ -54,16 +54,17 @@ def _intervals(demand: DataFrame) -> DataFrame:
 
 
 def allocate_fifo(demand: DataFrame, t: Tables, ssd_id: int | None = None,
-                  log_sku: str | None = None) -> FifoResult:
+                  log_sku: str | None = None, supply: DataFrame | None = None) -> FifoResult:
     """Give each demand the oldest unsold SSD units, in demand order; fill may be partial.
 
     ``demand``: demand_id, order_id, quantity, _ord (unique order), event_time.
     Allocated units are logged under ``log_sku`` at the demand's time and sold.
+    ``supply`` replaces what ``ssd_supply`` finds in ``t``.
     """
     rules = t.rules
     ssd_id = rules.ssd_1tb_id if ssd_id is None else ssd_id
     log_sku = log_sku or rules.ssd_log_sku
-    supply = ssd_supply(t, ssd_id)
+    supply = ssd_supply(t, ssd_id) if supply is None else supply
     total = supply.count()
     d = _intervals(demand)
     filled = F.least(F.col("_end"), F.lit(total)) - F.col("_start")

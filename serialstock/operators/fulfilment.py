@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.functions.claims import settle_claims
@@ -337,6 +337,29 @@ def mark_sold_by_serial(t: Tables, serials: DataFrame) -> DataFrame:
             .drop("_sold_now"))
 
 
+def mark_sold_once(t: Tables, serials: DataFrame, units: DataFrame) -> DataFrame:
+    """Units with one of the ``serials`` and the given ``units`` (unit_id, serial_number) become sold.
+
+    Both are matched by serial, so the unit table is moved once. Far fewer serials than units are
+    given, so these are looked up in memory and the units need not be sorted.
+    """
+    def key() -> Column:
+        return serial_key(F.col("serial_number"), t.rules)
+
+    hits = (serials.select(key().alias("_hit"), F.lit(None).cast("bigint").alias("_unit"))
+            .unionByName(units.select(key().alias("_hit"), F.col("unit_id").alias("_unit")))
+            .filter(F.col("_hit").isNotNull()).groupBy("_hit")
+            .agg(F.bool_or(F.col("_unit").isNull()).alias("_any"),
+                 F.collect_set("_unit").alias("_units")))
+    columns = t.inventory_units.columns
+    named = t.inventory_units.filter(key().isNotNull()).withColumn("_key", key())
+    sold_now = F.col("_any") | F.array_contains("_units", F.col("unit_id"))
+    return (named.join(hits.hint("shuffle_hash"), F.col("_key") == F.col("_hit"), "left")
+            .withColumn("sold", F.when(sold_now, F.lit(True)).otherwise(F.col("sold")))
+            .select(columns)
+            .unionByName(t.inventory_units.filter(key().isNull())))
+
+
 def enqueue_reviews(rejected: DataFrame, t: Tables) -> tuple[DataFrame, Tables]:
     """One review per distinct (order, lower-cased SKU) of rejected documents, unless present.
 

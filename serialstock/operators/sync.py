@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialstock.operators.allocation import (
-    allocate_fifo, allocate_soft, oldest_unit_supply, spread_over_supply,
+    allocate_fifo, allocate_soft, oldest_unit_supply, spread_over_supply, ssd_supply,
 )
 from serialstock.operators.fulfilment import (
-    REJECTED_FOR_REVIEW, SyncResult, component_demand, enqueue_reviews, order_statuses,
-    post_sales,
+    REJECTED_FOR_REVIEW, SyncResult, component_demand, enqueue_reviews,
+    mark_sold_by_serial, mark_sold_once, order_statuses, post_sales,
 )
 from serialstock.functions.lineage import cut_lineage
 from serialstock.sources.tables import Tables
@@ -36,6 +36,18 @@ def _empty(spark, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _supply_after(t: Tables, posted: DataFrame) -> DataFrame:
+    """1 TB SSD units left in ``t`` once the ``posted`` serials are sold.
+
+    Only units of SSD products are matched with the serials, not the whole unit table.
+    """
+    products = t.products.filter(F.col("ssd_id") == F.lit(t.rules.ssd_1tb_id)).select("product_id")
+    ssds = t.with_tables(inventory_units=t.inventory_units.join(products, "product_id", "left_semi")
+                         .select(t.inventory_units.columns))
+    sold = mark_sold_by_serial(ssds, posted.select("serial_number"))
+    return ssd_supply(ssds.with_tables(inventory_units=sold), t.rules.ssd_1tb_id)
+
+
 def sync_orders(feed: DataFrame, t: Tables, now: str | datetime,
                 half_serial: bool = False) -> SyncResult:
     """Apply one batch of feed documents; every document gets a status.
@@ -59,15 +71,17 @@ def sync_orders(feed: DataFrame, t: Tables, now: str | datetime,
     if demand.isEmpty():
         fifo_rows, soft_rows, final = _empty(spark, FIFO_ROWS), _empty(spark, SOFT_ROWS), t2
     else:
-        fifo = allocate_fifo(demand, t2)
+        fifo = allocate_fifo(demand, t2, supply=_supply_after(t, posted))
+        after = fifo.tables.with_tables(inventory_units=mark_sold_once(
+            t, posted.select("serial_number"), fifo.allocations))
         rest = cut_lineage(fifo.remaining.filter(F.col("remaining") > 0)
                            .select("demand_id", "order_id", F.col("remaining").alias("quantity"),
                                    "_ord", "event_time"))
-        fifo_rows, final = fifo.allocations, fifo.tables
+        fifo_rows, final = fifo.allocations, after
         if rest.isEmpty():
             soft_rows = _empty(spark, SOFT_ROWS)
         else:
-            soft = allocate_soft(rest, fifo.tables)
+            soft = allocate_soft(rest, after)
             soft_rows, final = soft.allocations, soft.tables
     if half_serial:
         halves = (accepted.filter(F.col("half_serial"))

@@ -251,6 +251,22 @@ def test_half_serial_fallback_places_one_ssd_per_item(spark, tables, tmp_path):
     assert [tuple(r) for r in out.collect()] == [("WEB-20", 11, 1)]
 
 
+def test_selling_a_unit_leaves_others_with_its_serial(spark, tables):
+    from serialstock.operators.fulfilment import mark_sold_once
+    units = spark.createDataFrame(
+        [(31, 11, "TW0000031", None, 3, "4500000001", None, False, False),
+         (32, 11, "TW0000031", None, 3, "4500000001", None, False, False),
+         (33, 11, "TW0000033", None, 3, "4500000001", None, False, False),
+         (34, 11, "TW0000033", None, 3, "4500000001", None, False, False),
+         (35, 11, "NOSER", None, 3, "4500000001", None, False, False)],
+        tables.inventory_units.schema)
+    serials = spark.createDataFrame([("TW0000033",), ("NOSER",)], "serial_number string")
+    named = spark.createDataFrame([(31, "TW0000031")], "unit_id long, serial_number string")
+    out = mark_sold_once(tables.with_tables(inventory_units=units), serials, named)
+    assert {r["unit_id"]: r["sold"] for r in out.collect()} == {
+        31: True, 32: False, 33: True, 34: True, 35: False}
+
+
 def test_soft_shortfall_becomes_a_review_with_metadata(spark, tables):
     from serialstock.operators.allocation import allocate_soft
     demand = spark.createDataFrame([(1, "WEB-7", 5, 1, T0)],

@@ -7,6 +7,7 @@ import pytest
 
 from serialstock.operators import fulfilment as stages
 from serialstock.operators import lifecycle
+from serialstock.operators.sync import sync_orders
 from serialstock.plans import defaults, fulfilment, intake, reports
 from serialstock.sources.feed import read_order_feed
 from serialstock.sources.tables import load_tables
@@ -69,6 +70,15 @@ def test_order_statuses_read_the_numbered_documents_from_storage(spark, small):
     assert "Window" not in text
 
 
+def test_order_sync_moves_the_unit_table_once(spark, small):
+    feed = read_order_feed(spark, f"{small}/order_feed.parquet")
+    result = sync_orders(feed, load_tables(spark, small), defaults.AS_OF)
+    assert not result.fifo.isEmpty()
+    text = plan_text(result.tables.inventory_units)
+    # One scan for units with a real serial and one for the placeholders, which aren't moved.
+    assert text.count("inventory_units.parquet") == 2
+
+
 def test_scan_stream_stores_changes_without_reading_the_other_units(spark, small, tmp_path):
     state = BatchState(spark, small, str(tmp_path), ("inventory_units",), ("unit_returns",))
     done = lifecycle.scan_intake(state.tables_before(0), intake.read_scans(spark, small),
