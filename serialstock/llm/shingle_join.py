@@ -1,13 +1,17 @@
 """Near copies of texts, by the exact Jaccard similarity of their sets of word shingles.
 
-Similar texts are put into groups first, and a token-group matrix tells which groups hold a
-shingle at all. A text is compared with the texts of another group only if enough of its
-shingles occur in the union of that group's sets.
+Most shingles occur in one text only, and a set can only be similar to others if nearly all
+of its shingles occur elsewhere, in sets of about its size. Sets for which this fails are left
+out, step by step, before any two sets are compared.
+
+The remaining sets are put into groups around those with the fewest shingles of their own. A
+token-group matrix then tells which groups share a rare shingle, and only sets of such groups
+are compared further.
 
 Two sets that are similar enough share a number of shingles among the first of each, in any
 order common to all sets. Shingles of passages that very many texts share come last in that
-order, so texts rarely meet because of them. How often a shingle occurs is only known
-roughly, in a table of fixed size; this moves the work, never the result.
+order. How often a shingle occurs is only known roughly at first, in a table of fixed size;
+this moves the work, never the result.
 """
 
 from __future__ import annotations
@@ -22,14 +26,11 @@ from pyspark.sql import functions as F
 
 from serialstock.llm.components import connected_components
 from serialstock.llm.texts import ROW, mixed, read_table, small_batches, stored, word_hashes
-from serialstock.session import shuffle_partitions
 
 SHINGLE, PERCENT = 4, 85
 TABLE_BITS = 27  # the table of frequent shingles has 2**27 places
 RANGES = 1024  # pieces in which that table is added up
 EXTRA = 5  # percent of a set by which its first shingles are more than needed to share one
-SIZE_STEP = 1.005  # sets of one size class differ in size by less than this factor
-UNION = 50_000  # shingles of the sets whose union is compared at once
 STEP = 0x9E3779B97F4A7C15
 
 
@@ -116,7 +117,9 @@ def _set_key(found: np.ndarray) -> bytes:
 
 
 def _starts(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each text's set: its key, size, and first shingles, of which ``rare`` are not frequent.
+    """Each text's set: its key, size, and first shingles. Of these, ``frequent`` ones are only counted.
+
+    Copies of a set in one task have no ``start``, so that many copies are not many rows later.
 
     A set similar to another lacks at most 100 - ``percent`` of its own shingles there, so it
     shares all but that many of its first ones.
@@ -124,23 +127,26 @@ def _starts(docs: DataFrame, size: int, percent: int) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(frequent_places(docs, size))
 
     def run(batches: Iterator) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
-            keys, rare, starts = [], [], []
+            keys, others, starts = [], [], []
             for _, found in batch:
                 frequent = bits_at(table.value, _places(found))
                 n = len(found)
                 length = n - -(-percent * n // 100) + 1 + EXTRA * n // 100 if n else 0
-                first = np.concatenate([found[~frequent], found[frequent]])[:length]
+                first = found[~frequent][:length]
                 keys.append(_set_key(found))
-                rare.append(min(int((~frequent).sum()), length))
-                starts.append(first.view(np.int64))
+                others.append(length - len(first))
+                starts.append(first.view(np.int64) if keys[-1] not in sent else [])
+                sent.add(keys[-1])
+            sent = sent if len(sent) < 100_000 else set()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc_id for doc_id, _ in batch], pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array([len(found) for _, found in batch], pa.int64()), pa.array(rare, pa.int64()),
+                 pa.array([len(found) for _, found in batch], pa.int64()), pa.array(others, pa.int64()),
                  pa.array(starts, pa.list_(pa.int64()))],
-                names=["doc_id", "set_key", "n", "rare", "start"])
+                names=["doc_id", "set_key", "n", "frequent", "start"])
 
-    return _map_sets(docs, size, run, "doc_id long, set_key binary, n long, rare long, start array<long>")
+    return _map_sets(docs, size, run, "doc_id long, set_key binary, n long, frequent long, start array<long>")
 
 
 def _sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
@@ -170,7 +176,8 @@ def _sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
                 names=["set_key", "tokens"])
 
     found = _map_sets(docs, size, run, "set_key binary, tokens array<long>")
-    return (found.join(wanted, "set_key").groupBy("node").agg(F.any_value("tokens").alias("tokens"))
+    return (found.join(wanted, "set_key").groupBy("set_key")
+            .agg(F.any_value("node").alias("node"), F.any_value("tokens").alias("tokens"))
             .select("node", F.size("tokens").cast("long").alias("n"), "tokens"))
 
 
@@ -179,12 +186,12 @@ def _common(a: str, b: str) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) whose sets are similar."""
+    """Those of the ``pairs`` (a, b, and any other columns) whose sets are similar."""
     sides = [sets.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("tokens").alias(f"set_{s}"))
              for s in ("a", "b")]
     return (pairs.join(sides[0], "a").join(sides[1], "b")
             .where(_common("set_a", "set_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-            .select("a", "b"))
+            .select(*pairs.columns))
 
 
 def _least_shared(n: str, percent: int) -> Column:
@@ -192,103 +199,88 @@ def _least_shared(n: str, percent: int) -> Column:
     return 1 + F.floor(F.col(n) * (EXTRA * percent) / 10_000)
 
 
-def _size_class(n: Column) -> Column:
-    return F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)))
+def _largest(common: Column, percent: int) -> Column:
+    """Size of the largest set similar to one of size ``n``, if they have at most ``common`` shingles in common."""
+    return F.floor(common * (100 + percent) / percent) - F.col("n")
 
 
-def _shared_with(n: str, size_class: str, percent: int) -> Column:
-    """As ``_least_shared``, for similar sets of one size class: the closer in size, the more.
+def _wanted(texts: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """(node, set_key) of the sets that share enough of their first shingles with others.
 
-    Similar sets of sizes a and b have (a + b) * percent / (100 + percent) shingles in common, so
-    each lacks few of the other's first ones.
+    Frequent shingles count as shared without a look. A set whose copies have ``starts`` first
+    shingles in several rows is counted as often.
     """
-    low = F.ceil(F.pow(F.lit(SIZE_STEP), F.col(size_class)) * (1 - 1e-9))
-    high = F.ceil(F.pow(F.lit(SIZE_STEP), F.col(size_class) + 1) * (1 + 1e-9)) - 1
+    together = Window.partitionBy("token")
+    shared = (texts.select(F.xxhash64("set_key").alias("key"), F.explode("start").alias("token"))
+              .select("key", (F.min("key").over(together) < F.max("key").over(together)).alias("others"))
+              .where("others").groupBy("key").agg(F.count(F.lit(1)).alias("shared")))
+    return (keys.withColumn("key", F.xxhash64("set_key")).join(shared, "key", "left")
+            .where(F.coalesce("shared", F.lit(0))
+                   >= (_least_shared("n", percent) - F.col("frequent")) * F.greatest("starts", F.lit(1)))
+            .select("node", "set_key"))
 
-    def spare(size: Column, other: Column) -> Column:
-        common = F.ceil((size + other) * percent / (100 + percent))
-        return common - F.ceil(size * percent / 100) + 1 + F.floor(size * EXTRA / 100)
 
-    rounding = F.when(low < high, 2).otherwise(0)
-    return F.greatest(_least_shared(n, percent), F.least(
-        spare(F.col(n), low), spare(high, F.col(n)) - rounding))
+def _recurring(sets: DataFrame) -> DataFrame:
+    """(node, n, token, holders): shingles that sets of fitting size may have too, and how many sets do.
 
+    ``most`` is the size of the largest set that can be similar to a set.
+    """
+    together = Window.partitionBy("token")
+    return (sets.select("node", "n", "most", F.explode("tokens").alias("token"))
+            .select("*", F.count(F.lit(1)).over(together).alias("holders"),
+                    F.min("n").over(together).alias("least_n"), F.max("most").over(together).alias("top_most"))
+            .where("holders > 1 and least_n <= most and n <= top_most")
+            .select("node", "n", "token", "holders"))
 
-def _fits(a: str, b: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
+def _narrowed(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` that can still be similar to another, by how many of their shingles recur."""
+    common = _recurring(sets).groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+    return stored(sets.drop("most").join(common, "node")
+                  .select("node", "n", "tokens", _largest(F.col("common"), percent).alias("most"))
+                  .where(F.col("most") * 100 >= F.col("n") * percent), "narrowed-sets")
 
-def _meetings(nodes: DataFrame) -> DataFrame:
-    """(token, node, n, hub, hub_n) for the first shingles that several sets have.
 
-    The hub is the smallest node that has the shingle. Frequent shingles are dealt over many
-    tasks, each with its own hub.
-    """
-    lanes = shuffle_partitions(nodes.sparkSession)
-    lane = F.when(F.col("place") < F.col("rare"), -1).otherwise(F.pmod("node", F.lit(lanes)))
-    together = Window.partitionBy("token", "lane")
-    return (nodes.select("node", "n", "rare", F.posexplode("start").alias("place", "token"))
-            .select("token", "node", "n", lane.alias("lane"))
-            .withColumn("hub", F.min(F.struct("node", "n")).over(together))
-            .withColumn("others", F.count(F.lit(1)).over(together) > 1)
-            .where("others or lane >= 0")
-            .select("token", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")))
-
-
-def _hub_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets and the hubs they often meet, and of hubs and the smallest of them."""
-    hubs = meetings.select("token", F.col("hub").alias("node"), F.col("hub_n").alias("n")).distinct()
-    top = hubs.groupBy("token").agg(F.min(F.struct("node", "n")).alias("top"))
-    return (meetings.union(hubs.join(top, "token").select("token", "node", "n", "top.node", "top.n"))
-            .where((F.col("node") != F.col("hub")) & _fits("n", "hub_n", percent))
-            .groupBy(F.col("node").alias("a"), F.col("hub").alias("b"), "n").agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= _least_shared("n", percent)).select("a", "b"))
-
-
-def _links_between(meetings: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between groups: a set of one is similar to a set of the other.
-
-    Of two groups, the sets of the smaller one are compared with the larger one.
+def _firsts(sets: DataFrame, percent: int) -> DataFrame:
+    """(token, node, n, own, reach): the rarest recurring shingles of each set.
+
+    Two similar sets have one of these in common, and neither is larger than the other's
+    ``reach`` there. ``own`` is the share of a set's shingles that don't recur.
     """
-    size = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    ranked = groups.join(size, "group").select("node", F.struct("members", "group").alias("group"))
-    listed = meetings.select("token", "node", "n").join(ranked, "node")
-    # Only shingles of several groups matter, and only sets that share enough of them with some size.
-    several = (listed.groupBy("token")
-               .agg(F.min("group").alias("first"), F.max("group").alias("last"),
-                    F.collect_set(_size_class(F.col("n"))).alias("classes"))
-               .where("first < last").select("token", "classes"))
-    near = [_size_class(F.col("n") * factor) for factor in (percent / 100.001, 100.001 / percent)]
-    asked = listed.join(several, "token").withColumn("asked", F.explode(F.filter(
-        "classes", lambda c: c.between(*near)))).drop("classes")
-    able = (asked.groupBy("node", "n", "asked").agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= _shared_with("n", "asked", percent)).select("node", "asked"))
-    asked = stored(asked.join(able, ["node", "asked"]), "shingle-asked")
-    matrix = asked.select("token", _size_class(F.col("n")).alias("asked"),
-                          F.col("group").alias("other")).distinct()
-    queries = stored(asked.join(matrix, ["token", "asked"]).where("group < other")
-                     .groupBy("node", "n", "group", "other", "asked").agg(F.count(F.lit(1)).alias("shared"))
-                     .where(F.col("shared") >= _shared_with("n", "asked", percent))
-                     .select("node", "group", "other").distinct(), "shingle-queries")
-    members = (sets.join(ranked.withColumnRenamed("group", "other"), "node")
-               .join(queries.select("other").distinct(), "other", "left_semi"))
-    blocks = members.groupBy("other").agg(F.ceil(F.sum("n") / UNION).alias("blocks"))
-    members = (members.join(blocks, "other")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-               .select("other", "block", F.col("n").alias("n_b"), F.col("tokens").alias("set_b")))
-    unions = members.groupBy("other", "block").agg(
-        F.array_distinct(F.flatten(F.collect_list("set_b"))).alias("union"),
-        F.min("n_b").alias("least"), F.max("n_b").alias("most"))
-    whole = sets.select("node", "n", "tokens")
-    opened = (queries.join(whole, "node").join(unions, "other")
-              .where((F.col("n") * 100 >= F.col("least") * percent)
-                     & (F.col("most") * 100 >= F.col("n") * percent))
-              .where(_common("tokens", "union") * 100 >= F.col("n") * percent)
-              .select("node", "group", "other", "block"))
-    return (opened.join(whole, "node").join(members, ["other", "block"])
-            .where(_common("tokens", "set_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
-            .select(F.col("group.group").alias("a"), F.col("other.group").alias("b")).distinct())
+    each = Window.partitionBy("node")
+    place = F.row_number().over(each.orderBy("holders", "token")) - 1
+    return (_recurring(sets).select("*", place.alias("place"), F.count(F.lit(1)).over(each).alias("common"))
+            .select("token", "node", "n", (1 - F.col("common") / F.col("n")).alias("own"),
+                    _largest(F.col("common") - F.col("place"), percent).alias("reach"))
+            .where(F.col("reach") * 100 >= F.col("n") * percent))
+
+
+def _hub_pairs(firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets and their hubs: of the sets with a shingle, the one with the fewest of its own."""
+    hub = F.min(F.struct("own", "node", "n")).over(Window.partitionBy("token"))
+    return (firsts.select("node", "n", hub.alias("hub"))
+            .where((F.col("node") != F.col("hub.node"))
+                   & (F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent))
+            .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct())
+
+
+def _links_between(firsts: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups: a set of one is similar to a set of the other."""
+    listed = stored(firsts.join(groups, "node").select("token", "group", "node", "n", "reach"), "grouped-shingles")
+    matrix = listed.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    one, other = (matrix.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("group", "least", "most")))
+                  for s in ("a", "b"))
+    near = (one.join(other, "token")
+            .where("group_a < group_b and least_a <= most_b and least_b <= most_a")
+            .select("token", "group_a", "group_b", "least_b", "most_b"))
+    one, other = (listed.select("token", F.col("node").alias(s),
+                                *(F.col(c).alias(f"{c}_{s}") for c in ("group", "n", "reach")))
+                  for s in ("a", "b"))
+    pairs = (near.join(one, ["token", "group_a"]).where("n_a <= most_b and least_b <= reach_a")
+             .join(other, ["token", "group_b"])
+             .where("n_a <= reach_b and n_b <= reach_a")
+             .select("a", "b", "group_a", "group_b").distinct())
+    return _similar(pairs, sets, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
 
 
 def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -307,19 +299,17 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     texts = stored(_starts(docs, size, percent).withColumn(ROW, F.monotonically_increasing_id()),
                    "shingle-starts")
     keys = texts.where("n > 0").groupBy("set_key").agg(
-        F.min(ROW).alias("node"), F.min("doc_id").alias("first_id"))
+        F.min(ROW).alias("node"), F.min("doc_id").alias("first_id"), F.any_value("n").alias("n"),
+        F.any_value("frequent").alias("frequent"), F.count_if(F.size("start") > 0).alias("starts"))
     keys = stored(keys, "shingle-sets")
-    nodes = texts.join(keys.select("node"), F.col(ROW) == F.col("node"), "left_semi")
-    meetings = stored(_meetings(nodes.withColumnRenamed(ROW, "node")), "shingle-meetings")
-    often = (meetings.groupBy("node", "n").agg(F.count(F.lit(1)).alias("shared"))
-             .where(F.col("shared") >= _least_shared("n", percent)))
-    wanted = stored(keys.join(often, "node", "left_semi").select("node", "set_key"), "wanted-sets")
-    meetings = meetings.join(wanted, "node", "left_semi").select(*meetings.columns)
-    sets = stored(_sets(docs, size, wanted), "whole-sets")
-    reached = connected_components(_similar(_hub_pairs(meetings, percent), sets, percent))
+    wanted = stored(_wanted(texts, keys, percent), "wanted-sets")
+    sets = stored(_sets(docs, size, wanted).withColumn("most", _largest(F.col("n"), percent)), "whole-sets")
+    sets = _narrowed(sets, percent)
+    firsts = stored(_firsts(sets, percent), "first-shingles")
+    reached = connected_components(_similar(_hub_pairs(firsts, percent), sets, percent))
     groups = stored(sets.select("node").join(reached, "node", "left").select(
         "node", F.coalesce("component", "node").alias("group")), "shingle-groups")
-    joined = connected_components(_links_between(meetings, sets, groups, percent))
+    joined = connected_components(_links_between(firsts, sets, groups, percent))
     classes = (groups.join(joined.withColumnRenamed("node", "group"), "group", "left")
                .select("node", F.coalesce("component", "group").alias("class")))
     named = keys.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))

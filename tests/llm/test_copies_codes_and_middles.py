@@ -69,6 +69,21 @@ def test_frequent_shingles_are_dealt_over_tasks_without_losing_links(spark, monk
     assert [found[i] for i in range(45)] == [least for _, least in linked_by_hand(texts)]
 
 
+def test_near_copies_with_many_shingles_of_their_own_are_not_compared(spark, monkeypatch):
+    compared, similar = [], shingle_join._similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "_similar", counted)
+    texts = [" ".join(edited(prose(9, 200), seed, 8)) for seed in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in shingle_join.similar_texts(docs).collect()}
+    assert [found[i] for i in range(60)] == [least for _, least in linked_by_hand(texts)]
+    assert sum(compared) == 0
+
+
 def test_similar_texts_with_null_and_repeated_ids(spark):
     text = " ".join(prose(3))
     docs = spark.createDataFrame([(None, text), (7, text), (7, text), (None, "alone here"), (8, None)],
